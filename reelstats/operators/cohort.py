@@ -61,5 +61,5 @@ def require_known_users(rows: DataFrame, known_flag: str = "user_known",
     The check sits in a filter, so column pruning cannot drop it and any
     action over the result runs it.
     """
-    message = F.concat(F.lit("unknown user id: "), F.col(id_column).cast("string"))
+    message = F.concat(F.lit("unknown user id: '"), F.col(id_column).cast("string"), F.lit("'"))
     return rows.filter(F.assert_true(F.col(known_flag), message).isNull())
