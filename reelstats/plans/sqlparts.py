@@ -9,10 +9,12 @@ SELECT user_id, gender, age, updated_at FROM (
   FROM users) WHERE rn = 1
 """
 
-# Distinct events of the feed: each event_id once, at its earliest arrival.
+# Distinct events of the feed: each event_id once, as its earliest copy (ties
+# in arrival time: smallest user, movie, rating with null first, event time).
 FEED_EVENTS_SQL = """
-SELECT event_id, arg_min(user_id, arrival_ts) AS user_id, arg_min(movie_id, arrival_ts) AS movie_id,
-       arg_min(rating, arrival_ts) AS rating, arg_min(event_ts, arrival_ts) AS event_ts,
-       min(arrival_ts) AS arrival_ts, count(*) AS n_deliveries
-FROM rating_feed GROUP BY event_id
+SELECT event_id, user_id, movie_id, rating, event_ts, arrival_ts, n_deliveries FROM (
+  SELECT *, row_number() OVER w AS rn, count(*) OVER (PARTITION BY event_id) AS n_deliveries
+  FROM rating_feed
+  WINDOW w AS (PARTITION BY event_id ORDER BY arrival_ts, user_id, movie_id, rating NULLS FIRST, event_ts))
+WHERE rn = 1
 """

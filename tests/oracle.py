@@ -27,7 +27,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return None
-        return float(f"{v:.9g}")
+        return v
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
@@ -40,7 +40,11 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            x = float(f"{x:.9g}")
+        return (x is None, str(type(x)), x if x is not None else 0)
+    return tuple(k(x) for x in row)
 
 
 def rows_of_spark(df):
