@@ -58,3 +58,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder path under the shared folder."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
+
+
+def ensure_checkpointing(spark: SparkSession) -> None:
+    """Point ``DataFrame.checkpoint()`` at the shared folder if nothing else has."""
+    path = shared_dir(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{path}/checkpoints")
