@@ -7,13 +7,14 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # White space for folding: Unicode white space plus the ASCII separators
 # U+001C..U+001F, the same set Python's str.split() breaks on.
 WHITESPACE_RUN = r"[\p{IsWhite_Space}\x1c-\x1f]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def nfc(texts: pd.Series) -> pd.Series:
     """Unicode NFC composition (Spark SQL has no built-in for it)."""
     return texts.map(lambda t: unicodedata.normalize("NFC", t) if isinstance(t, str) else None)

@@ -27,7 +27,9 @@ from reelstats.operators.ranking import top_k, top_k_per_group
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL
 from reelstats.sources.tables import read_movies, read_ratings, read_users
 
-BY_MEAN = [F.col("avg_rating").desc(), F.col("movie_id").asc()]
+def by_mean():
+    """Mean descending, then movie id ascending: a total order over movies."""
+    return [F.col("avg_rating").desc(), F.col("movie_id").asc()]
 
 
 def movie_means(ratings: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ FROM ({COHORT_RATINGS_SQL}) GROUP BY movie_id
 def cohort_top_k_query(spark: SparkSession, folder: str, gender: str = "F", k: int = 10) -> DataFrame:
     """The k best movies by cohort mean, ranked 1..k, before any title lookup."""
     means = cohort_movie_means_query(spark, folder, gender)
-    return top_k(means, k, BY_MEAN).select("movie_id", "avg_rating", F.col("rank").cast("int"))
+    return top_k(means, k, by_mean()).select("movie_id", "avg_rating", F.col("rank").cast("int"))
 
 
 COHORT_TOP_K_SQL = f"""
@@ -94,7 +96,7 @@ FROM ({COHORT_MOVIE_MEANS_SQL}) ORDER BY avg_rating DESC, movie_id LIMIT 10
 
 def top_rated_movies(spark: SparkSession, folder: str, gender: str = "F", k: int = 10) -> DataFrame:
     """The flagship: the k movies the cohort rates highest, with titles."""
-    best = top_k(cohort_movie_means_query(spark, folder, gender), k, BY_MEAN)
+    best = top_k(cohort_movie_means_query(spark, folder, gender), k, by_mean())
     titled = join_titles(best, read_movies(spark, folder))
     return titled.orderBy("rank").select("movie_id", "title", "avg_rating")
 
@@ -109,7 +111,7 @@ def top_rated_movies_min_votes(spark: SparkSession, folder: str, gender: str = "
                                k: int = 10, min_votes: int = 20) -> DataFrame:
     """As :func:`top_rated_movies`, among movies with at least ``min_votes`` cohort ratings."""
     means = cohort_movie_means_query(spark, folder, gender).filter(F.col("n_ratings") >= min_votes)
-    titled = join_titles(top_k(means, k, BY_MEAN), read_movies(spark, folder))
+    titled = join_titles(top_k(means, k, by_mean()), read_movies(spark, folder))
     return titled.orderBy("rank").select("movie_id", "title", "avg_rating", "n_ratings")
 
 
@@ -127,7 +129,7 @@ def top_rated_movies_by_cohort(spark: SparkSession, folder: str, k: int = 5) ->
     joined = rated(read_ratings(spark, folder)).join(profiles, "user_id")
     means = joined.groupBy("gender", "age", "movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
-    best = top_k_per_group(means, ["gender", "age"], k, BY_MEAN)
+    best = top_k_per_group(means, ["gender", "age"], k, by_mean())
     return best.select("gender", "age", F.col("rank").cast("int"), "movie_id", "avg_rating", "n_ratings")
 
 

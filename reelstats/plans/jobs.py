@@ -33,7 +33,8 @@ from reelstats.sources.delimited import (parse_movie_lines, parse_rating_lines,
                                          read_text_lines, valid_rows)
 from reelstats.sources.tsv import read_tsv, write_tsv
 
-TEXT_BY_MEAN = [F.col("avg_rating").desc(), F.col("movie_id").asc()]
+def text_by_mean():
+    return [F.col("avg_rating").desc(), F.col("movie_id").asc()]
 
 STAGE1 = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("movie_id", T.StringType()),
                        T.StructField("rating", T.DoubleType())])
@@ -104,7 +105,7 @@ def cohort_top_movies_job(spark: SparkSession, users_path: str, ratings_path: st
     """
     users = read_user_file(spark, users_path, min_fields=2)
     joined = text_cohort_ratings(users, read_rating_file(spark, ratings_path), gender)
-    best = top_k(text_means(joined), k, TEXT_BY_MEAN)
+    best = top_k(text_means(joined), k, text_by_mean())
     result = titled(best, read_movie_file(spark, movies_path)).checkpoint()
     write_top_report(result, out_path)
     return result
@@ -186,8 +187,8 @@ def cohort_top_movies_staged_job(spark: SparkSession, users_path: str, ratings_p
     s2 = _run_stage(spark, s2_dir, stage2)
 
     def stage3(path):
-        best = top_k(read_tsv(spark, s2, STAGE2), k, TEXT_BY_MEAN, rank_col=None)
-        write_tsv(best.coalesce(1).orderBy(*TEXT_BY_MEAN), path)
+        best = top_k(read_tsv(spark, s2, STAGE2), k, text_by_mean(), rank_col=None)
+        write_tsv(best.coalesce(1).orderBy(*text_by_mean()), path)
 
     s3 = _run_stage(spark, s3_dir, stage3)
 

@@ -9,7 +9,7 @@ from reelstats.operators.cohort import rated
 from reelstats.operators.profiles import user_history
 from reelstats.operators.ranking import global_dense_rank, global_row_number
 from reelstats.operators.running import running_totals
-from reelstats.plans.cohort import BY_MEAN, movie_means
+from reelstats.plans.cohort import by_mean, movie_means
 from reelstats.sources.tables import read_ratings, read_users
 
 
@@ -98,7 +98,7 @@ FROM ratings WHERE rating IS NOT NULL GROUP BY movie_id
 def movie_mean_rank(spark: SparkSession, folder: str) -> DataFrame:
     """Every rated movie with its mean, dense rank of the mean, and row rank."""
     means = movie_means(rated(read_ratings(spark, folder)))
-    numbered = global_row_number(means, BY_MEAN, "row_rank")
+    numbered = global_row_number(means, by_mean(), "row_rank")
     ranked = global_dense_rank(numbered, "avg_rating", descending=True, name="dense_rank")
     return ranked.select("movie_id", "avg_rating", "n_ratings", "dense_rank", "row_rank")
 

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from reelstats.functions.timeparts import months_between_starts, utc_day, utc_month
 from reelstats.operators.ranking import top_k_per_group
-from reelstats.plans.cohort import BY_MEAN
+from reelstats.plans.cohort import by_mean
 from reelstats.session import fresh_dir
 from reelstats.sources.tables import RATINGS, read_ratings
 
@@ -61,7 +61,7 @@ def monthly_top_movies(spark: SparkSession, folder: str, k: int = 3, min_votes:
     means = (rows.withColumn("month", utc_month(F.col("ts"))).groupBy("month", "movie_id")
              .agg(F.avg("rating").alias("avg_rating"), F.count(F.lit(1)).alias("n_ratings"))
              .filter(F.col("n_ratings") >= min_votes))
-    best = top_k_per_group(means, ["month"], k, BY_MEAN)
+    best = top_k_per_group(means, ["month"], k, by_mean())
     return best.select("month", F.col("rank").cast("int"), "movie_id", "avg_rating", "n_ratings")
 
 
