@@ -1,8 +1,11 @@
 """Approximate answers from mergeable sketches (bounded memory per group).
 
-HyperLogLog++ for distinct counts and Greenwald-Khanna summaries for
-quantiles both combine partial sketches map-side, so a group holding a
-third of all rows ships one sketch per partition, never its rows.
+Distinct counts use Apache DataSketches HLL sketches: small groups are kept
+as exact coupon lists, large ones switch to HLL registers (relative
+standard error about 0.8% at the default size). Quantiles use
+Greenwald-Khanna summaries. Both combine partial sketches map-side, so a
+group holding a third of all rows ships one sketch per partition, never its
+rows, and sketches can be stored and merged later.
 """
 
 from __future__ import annotations
@@ -14,9 +17,14 @@ from reelstats.functions.timeparts import utc_day, utc_month
 from reelstats.operators.cohort import rated
 from reelstats.sources.tables import read_feed, read_ratings
 
-# Relative standard deviation of the distinct-count sketches: 1% keeps a
-# 5% bound at five standard deviations.
-DISTINCT_RSD = 0.01
+
+def approx_distinct(col: str) -> F.Column:
+    """Estimated number of distinct non-null values of ``col``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))
+
+# log2 of the HLL register count: 2^14 registers, about 0.8% relative
+# standard error, so a 5% bound sits at six standard errors.
+HLL_LG_K = 14
 # Quantile summary accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 2000
 
@@ -24,14 +32,14 @@ QUANTILE_ACCURACY = 2000
 def approx_distinct_raters_by_movie(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie: estimated number of distinct raters."""
     return read_ratings(spark, folder).groupBy("movie_id").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("n_users_est"))
+        approx_distinct("user_id").alias("n_users_est"))
 
 
 def approx_distinct_raters_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC month: estimated number of distinct raters."""
     timed = read_ratings(spark, folder).filter(F.col("ts").isNotNull())
     return timed.groupBy(utc_month(F.col("ts")).alias("month")).agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("n_users_est"))
+        approx_distinct("user_id").alias("n_users_est"))
 
 
 def approx_feed_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,8 +49,8 @@ def approx_feed_distinct_events(spark: SparkSession, folder: str) -> DataFrame:
     distinct-event estimate.
     """
     return read_feed(spark, folder).groupBy(utc_day(F.col("event_ts")).alias("day")).agg(
-        F.approx_count_distinct("event_id", DISTINCT_RSD).alias("n_events_est"),
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("n_users_est"))
+        approx_distinct("event_id").alias("n_events_est"),
+        approx_distinct("user_id").alias("n_users_est"))
 
 
 def approx_rating_quantiles_by_movie(spark: SparkSession, folder: str) -> DataFrame:

@@ -31,3 +31,8 @@ def spark():
 @pytest.fixture
 def scratch(tmp_path):
     return str(tmp_path)
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    return spark
