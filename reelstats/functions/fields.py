@@ -23,7 +23,7 @@ MAX_EPOCH_SECONDS = 253402300799
 
 def strip_trailing_cr(line: Column) -> Column:
     """Drop exactly one carriage return at the very end of the line."""
-    return F.regexp_replace(line, "\r\\z", "")
+    return F.when(line.endswith("\r"), line.substr(F.lit(1), F.length(line) - 1)).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -31,10 +31,31 @@ def split_fields(line: Column) -> Column:
     return F.split(strip_trailing_cr(line), FIELD_SEPARATOR, -1)
 
 
-def field_count(fields: Column) -> Column:
-    """Number of fields once trailing empty fields are dropped (0 for a blank line)."""
-    from_end = F.array_position(F.transform(F.reverse(fields), lambda x: x != F.lit("")), True)
-    return F.when(from_end == 0, F.lit(0)).otherwise(F.size(fields) - from_end + 1).cast("int")
+def trailing_colons(text: Column) -> Column:
+    """Length of the run of ``:`` that ends the text."""
+    return F.length(text) - F.length(F.rtrim(text, F.lit(":")))
+
+
+def field_count_of(n_pieces: Column, text_length: Column, colons: Column) -> Column:
+    """Number of fields once trailing empty fields are dropped.
+
+    Splitting runs left to right, so a text ending in a run of ``colons``
+    colons ends in ``colons // 2`` separators and, when the run is odd, a
+    final ``:`` field. Trailing empty fields therefore exist only when the
+    run is even, and there are ``colons / 2`` of them -- unless the text
+    holds nothing else, in which case every field is empty. ``n_pieces`` is
+    the size of the full split (trailing empties kept).
+    """
+    return (F.when(text_length == 0, F.lit(0))
+            .when(colons % 2 == 1, n_pieces)
+            .when(colons == text_length, F.lit(0))
+            .otherwise(n_pieces - F.floor(colons / 2))).cast("int")
+
+
+def field_count(line: Column) -> Column:
+    """Number of fields of a raw line once trailing empty fields are dropped."""
+    text = strip_trailing_cr(line)
+    return field_count_of(F.size(F.split(text, FIELD_SEPARATOR, -1)), F.length(text), trailing_colons(text))
 
 
 def field(fields: Column, position: int) -> Column:
@@ -51,11 +72,19 @@ def decimal_value(text: Column) -> Column:
     return F.when(is_decimal(text), text.try_cast("double"))
 
 
+def whole_value(text: Column) -> Column:
+    """The value of a whole number (optional sign, digits only), else null."""
+    return F.when(F.coalesce(text.rlike(WHOLE_PATTERN), F.lit(False)), text.try_cast("bigint"))
+
+
+def seconds_ts(secs: Column) -> Column:
+    """A UTC timestamp from epoch seconds within the four-digit-year range, else null."""
+    return F.when(F.abs(secs) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
+
+
 def epoch_seconds_ts(text: Column) -> Column:
     """A UTC timestamp from whole epoch seconds, else null."""
-    secs = F.when(F.coalesce(text.rlike(WHOLE_PATTERN), F.lit(False)), text.try_cast("bigint"))
-    in_range = F.abs(secs) <= F.lit(MAX_EPOCH_SECONDS)
-    return F.when(in_range, F.timestamp_seconds(secs))
+    return seconds_ts(whole_value(text))
 
 
 def trim_control(text: Column) -> Column:

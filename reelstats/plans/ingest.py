@@ -1,9 +1,11 @@
 """Loading raw ``::``-delimited exports into typed tables with a quarantine.
 
-Each ingest parses every line once into typed fields plus a rejection
-reason, then writes the valid rows as the typed table and the malformed
-lines (line_id, raw text, reason) as the quarantine table. Every input line
-lands in exactly one of the two. Ids stay verbatim text: ``07`` is not ``7``.
+Each ingest is one scan, one parse and one write: every line is parsed once
+into typed fields plus a rejection reason, and written to exactly one of two
+partitions of the output folder -- ``table=<kind>`` holds the valid rows
+(the typed table), ``table=quarantine`` the malformed lines with their
+line_id, raw text and reason. Readers take a partition folder with its own
+declared columns. Ids stay verbatim text: ``07`` is not ``7``.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import types as T
 
 from reelstats.functions.fields import trim_control
 from reelstats.session import fresh_dir
-from reelstats.sources.delimited import (malformed_rows, parse_movie_lines, parse_rating_lines,
-                                         parse_user_lines, valid_rows)
+from reelstats.sources import fs
+from reelstats.sources.delimited import parse_movie_lines, parse_rating_lines, parse_user_lines, valid_rows
 from reelstats.sources.tables import read_lines
 
 USER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -35,26 +37,50 @@ PARSERS = {
 }
 
 
-def ingest_lines(lines: DataFrame, kind: str, table_path: str, quarantine_path: str) -> None:
-    """Parse ``(line_id, line)`` rows of kind users/ratings/movies and write both tables."""
+QUARANTINE_TABLE = "quarantine"
+
+
+def ingest_lines(lines: DataFrame, kind: str, out_dir: str) -> None:
+    """Parse ``(line_id, line)`` rows of kind users/ratings/movies into both tables.
+
+    Valid rows keep their typed fields and drop the raw text; malformed rows
+    keep the raw text and reason and leave the typed fields null. Fails if
+    ``out_dir`` exists.
+    """
     parse, schema = PARSERS[kind]
     parsed = parse(lines)
-    valid_rows(parsed, schema.fieldNames()).write.mode("errorifexists").parquet(table_path)
-    malformed_rows(parsed).write.mode("errorifexists").parquet(quarantine_path)
+    ok = F.col("reason").isNull()
+    typed = [F.when(ok, F.col(c)).alias(c) for c in schema.fieldNames() if c != "line_id"]
+    rows = parsed.select("line_id", *typed,
+                         F.when(~ok, F.col("line")).alias("line"), "reason",
+                         F.when(ok, F.lit(kind)).otherwise(F.lit(QUARANTINE_TABLE)).alias("table"))
+    rows.write.mode("errorifexists").partitionBy("table").parquet(out_dir)
+
+
+def table_folder(out_dir: str, name: str) -> str:
+    return f"{out_dir.rstrip('/')}/table={name}"
+
+
+def read_ingested(spark: SparkSession, kind: str, out_dir: str) -> DataFrame:
+    """The typed table of an ingest (empty when no line was valid)."""
+    return _read_part(spark, table_folder(out_dir, kind), PARSERS[kind][1])
 
 
-def read_ingested(spark: SparkSession, kind: str, table_path: str) -> DataFrame:
-    return spark.read.schema(PARSERS[kind][1]).parquet(table_path)
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The malformed lines of an ingest: line_id, raw line, reason."""
+    return _read_part(spark, table_folder(out_dir, QUARANTINE_TABLE), QUARANTINE)
 
 
-def read_quarantine(spark: SparkSession, quarantine_path: str) -> DataFrame:
-    return spark.read.schema(QUARANTINE).parquet(quarantine_path)
+def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    if not fs.exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def _ingest_query(spark: SparkSession, folder: str, table: str, kind: str, out_dir: str | None) -> DataFrame:
     out = out_dir or fresh_dir(spark, f"ingest-{kind}")
-    ingest_lines(read_lines(spark, folder, table), kind, f"{out}/{kind}", f"{out}/{kind}_quarantine")
-    return read_ingested(spark, kind, f"{out}/{kind}")
+    ingest_lines(read_lines(spark, folder, table), kind, out)
+    return read_ingested(spark, kind, out)
 
 
 def ingest_user_lines(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:

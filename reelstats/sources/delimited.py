@@ -12,17 +12,39 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.functions.fields import (decimal_value, epoch_seconds_ts, field,
-                                        field_count, split_fields)
+from reelstats.functions.fields import (FIELD_SEPARATOR, decimal_value, field, field_count_of,
+                                        seconds_ts, strip_trailing_cr, trailing_colons, whole_value)
 
 REASON_BLANK = "blank line"
 REASON_SHORT = "too few fields"
 REASON_RATING = "rating is not a finite decimal number"
 
 
+def spread(lines: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input has fewer partitions.
+
+    Parsing is CPU-bound; an input stored as a few large row groups would
+    otherwise be parsed by a few tasks. The partition count is known at
+    planning time, so on a large, naturally split input this adds nothing.
+    """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        return lines.repartition(cores, "line_id")
+    return lines
+
+
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return (lines.withColumn("_f", split_fields(F.col("line")))
-            .withColumn("_n", field_count(F.col("_f"))))
+    """Lines with ``_f`` (all pieces) and ``_n`` (field count).
+
+    Staged projections keep every costly expression to one evaluation per
+    row: Spark does not merge a projection into the next one when that would
+    repeat a non-trivial expression.
+    """
+    text = spread(lines).select("line_id", "line", strip_trailing_cr(F.col("line")).alias("_t"))
+    pieces = text.select("line_id", "line", F.split(F.col("_t"), FIELD_SEPARATOR, -1).alias("_f"),
+                         F.length(F.col("_t")).alias("_len"), trailing_colons(F.col("_t")).alias("_c"))
+    return pieces.select("line_id", "line", "_f",
+                         field_count_of(F.size(F.col("_f")), F.col("_len"), F.col("_c")).alias("_n"))
 
 
 def _short_reason(n: Column, needed: int) -> Column:
@@ -52,17 +74,18 @@ def parse_rating_lines(lines: DataFrame) -> DataFrame:
     The rating must be a finite decimal number; the time is null when the
     fourth field is absent or not a whole number.
     """
-    f = _with_fields(lines)
-    rating_text = field(F.col("_f"), 3)
-    rating = decimal_value(rating_text)
+    f = _with_fields(lines).select(
+        "line_id", "line", "_f", "_n",
+        F.when(F.col("_n") >= 3, decimal_value(field(F.col("_f"), 3))).alias("rating"),
+        F.when(F.col("_n") >= 4, whole_value(field(F.col("_f"), 4))).alias("_secs"))
     return f.select(
         "line_id", "line",
         field(F.col("_f"), 1).alias("user_id"),
         field(F.col("_f"), 2).alias("movie_id"),
-        F.when(F.col("_n") >= 3, rating).alias("rating"),
-        F.when(F.col("_n") >= 4, epoch_seconds_ts(field(F.col("_f"), 4))).alias("ts"),
+        "rating",
+        seconds_ts(F.col("_secs")).alias("ts"),
         F.coalesce(_short_reason(F.col("_n"), 3),
-                   F.when(rating.isNull(), F.lit(REASON_RATING))).alias("reason"),
+                   F.when(F.col("rating").isNull(), F.lit(REASON_RATING))).alias("reason"),
     )
 
 
@@ -77,12 +100,23 @@ def parse_movie_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def _keep_where(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """Rows meeting ``condition``, as a zero-or-one-element generator.
+
+    A plain filter on the parsed reason would be pushed below the parsing
+    projections (they are deterministic) and re-run the whole parse inside
+    the scan; a generator keeps the parse to one evaluation per line.
+    """
+    one = F.array(F.struct(*[F.col(c) for c in columns]))
+    return parsed.select(F.inline(F.when(condition, one)))
+
+
 def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
-    return parsed.filter(F.col("reason").isNull()).select(*columns)
+    return _keep_where(parsed, F.col("reason").isNull(), columns)
 
 
 def malformed_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select("line_id", "line", "reason")
+    return _keep_where(parsed, F.col("reason").isNotNull(), ["line_id", "line", "reason"])
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -139,3 +139,18 @@ def test_text_round_trip_numbers_lines(spark, tmp_path):
 def test_empty_inputs(spark, tmp_path):
     users, ratings, movies = (write_text(tmp_path, n, []) for n in ("u", "r", "m"))
     assert jobs.cohort_top_movies_job(spark, users, ratings, movies, str(tmp_path / "o")).count() == 0
+
+
+def test_ingest_puts_every_line_in_one_table(spark, tmp_path):
+    from reelstats.plans.ingest import ingest_lines, read_ingested, read_quarantine
+    lines = spark.createDataFrame(
+        [(1, "1::30::4.5::1600000000"), (2, "1::30::x"), (3, ""), (4, "7::07::04"), (5, "2::9::5::1::extra")],
+        "line_id long, line string")
+    out = str(tmp_path / "ingest")
+    ingest_lines(lines, "ratings", out)
+    good = {r.line_id: r for r in read_ingested(spark, "ratings", out).collect()}
+    bad = {r.line_id: r for r in read_quarantine(spark, out).collect()}
+    assert set(good) == {1, 4, 5} and set(bad) == {2, 3}
+    assert bad[2].line == "1::30::x" and bad[2].reason and good[4].movie_id == "07"
+    with pytest.raises(Exception):
+        ingest_lines(lines, "ratings", out)

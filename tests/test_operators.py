@@ -45,18 +45,24 @@ def test_running_totals_with_heavy_key(spark):
     assert len(got) == len({(r[0], r[1]) for r in rows})
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(st.sampled_from(["a", "", "7", " x ", "4.5", ":", "\r"]), max_size=6))
-def test_field_count_drops_trailing_empty_fields(spark_session_for_hypothesis, parts):
-    line = "::".join(parts)
-    row = spark_session_for_hypothesis.createDataFrame([(line,)], "line string").select(
-        field_count(split_fields(F.col("line"))).alias("n"), split_fields(F.col("line")).alias("f")).first()
+def _python_fields(line):
     body = line[:-1] if line.endswith("\r") else line
     pieces = body.split("::")
     while pieces and pieces[-1] == "":
         pieces.pop()
-    assert row.n == len(pieces)
-    assert row.f[:row.n] == pieces
+    return pieces
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a", "", "7", " x ", ":", "::", ":::", "\r"]), max_size=7)
+                .map("".join), min_size=1, max_size=40))
+def test_field_count_drops_trailing_empty_fields(spark_session_for_hypothesis, lines):
+    df = spark_session_for_hypothesis.createDataFrame([(x,) for x in lines], "line string")
+    rows = df.select("line", field_count(F.col("line")).alias("n"), split_fields(F.col("line")).alias("f")).collect()
+    for row in rows:
+        want = _python_fields(row.line)
+        assert row.n == len(want), row.line
+        assert row.f[:row.n] == want
 
 
 def test_trim_control_and_fields(spark):
