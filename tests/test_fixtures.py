@@ -1,9 +1,8 @@
 """Small hand-built cases for the flagship and the profile lookup.
 
-The ratings and genders of the first case are the worked example of the
-original two-question job: female users 2 and 3 rate movie 30 with 4 and 2,
-a mean of 3. The other rows are made up to pin down duplicates, orphans,
-ties, cut-offs and formatting.
+The first case is the small worked example of the flagship question:
+female users 2 and 3 rate movie 30 with 4 and 2, a mean of 3. All rows are
+made up to pin down duplicates, orphans, ties, cut-offs and formatting.
 """
 
 import datetime as dt
