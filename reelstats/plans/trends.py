@@ -25,7 +25,7 @@ def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MONTHLY_RATING_TREND_SQL = """
-SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n_rows,
+SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*) AS n_rows,
        count(DISTINCT user_id) AS n_users, avg(rating) AS avg_rating
 FROM ratings WHERE ts IS NOT NULL GROUP BY 1
 """
@@ -38,7 +38,7 @@ def movie_monthly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 MOVIE_MONTHLY_COUNTS_SQL = """
-SELECT movie_id, CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n_rows, avg(rating) AS avg_rating
+SELECT movie_id, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*) AS n_rows, avg(rating) AS avg_rating
 FROM ratings WHERE ts IS NOT NULL GROUP BY 1, 2
 """
 
@@ -50,7 +50,7 @@ def daily_active_raters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 DAILY_ACTIVE_RATERS_SQL = """
-SELECT CAST(ts AS DATE) AS day, count(DISTINCT user_id) AS n_users, count(*) AS n_rows
+SELECT CAST(timezone('UTC', ts) AS DATE) AS day, count(DISTINCT user_id) AS n_users, count(*) AS n_rows
 FROM ratings WHERE ts IS NOT NULL GROUP BY 1
 """
 
@@ -68,7 +68,7 @@ def monthly_top_movies(spark: SparkSession, folder: str, k: int = 3, min_votes:
 MONTHLY_TOP_MOVIES_SQL = """
 SELECT month, CAST(rank AS INTEGER) AS rank, movie_id, avg_rating, n_ratings FROM (
   SELECT *, row_number() OVER (PARTITION BY month ORDER BY avg_rating DESC, movie_id) AS rank
-  FROM (SELECT CAST(date_trunc('month', ts) AS DATE) AS month, movie_id,
+  FROM (SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, movie_id,
                avg(rating) AS avg_rating, count(*) AS n_ratings
         FROM ratings WHERE ts IS NOT NULL AND rating IS NOT NULL GROUP BY 1, 2
         HAVING count(*) >= 10))
@@ -87,7 +87,7 @@ def rater_retention(spark: SparkSession, folder: str) -> DataFrame:
 
 
 RATER_RETENTION_SQL = """
-WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', ts) AS DATE) AS month
+WITH active AS (SELECT DISTINCT user_id, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month
                 FROM ratings WHERE ts IS NOT NULL),
      first AS (SELECT user_id, min(month) AS first_month FROM active GROUP BY user_id)
 SELECT f.first_month,
@@ -139,5 +139,5 @@ def export_ratings_by_month(spark: SparkSession, folder: str, out_path: str | No
 
 
 EXPORT_RATINGS_BY_MONTH_SQL = """
-SELECT CAST(date_trunc('month', ts) AS DATE) AS month, count(*) AS n_rows FROM ratings GROUP BY 1
+SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*) AS n_rows FROM ratings GROUP BY 1
 """

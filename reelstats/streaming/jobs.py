@@ -405,7 +405,7 @@ FROM ({FEED_EVENTS_SQL}) WHERE epoch_us(arrival_ts) - epoch_us(event_ts) > CAST(
 """
 
 FEED_ARRIVAL_LAG_STATS_SQL = f"""
-SELECT CAST(arrival_ts AS DATE) AS day, count(*) AS n_events,
+SELECT CAST(timezone('UTC', arrival_ts) AS DATE) AS day, count(*) AS n_events,
        avg((epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6) AS avg_lag_seconds,
        max((epoch_us(arrival_ts) - epoch_us(event_ts)) / 1e6) AS max_lag_seconds,
        count(CASE WHEN epoch_us(arrival_ts) - epoch_us(event_ts) > CAST(3600000000 AS BIGINT) THEN 1 END) AS n_late
@@ -418,7 +418,7 @@ FROM ({FEED_EVENTS_SQL}) WHERE rating IS NOT NULL GROUP BY movie_id
 """
 
 FEED_DAILY_COUNTS_SQL = f"""
-SELECT CAST(event_ts AS DATE) AS day, count(*) AS n_events, count(DISTINCT user_id) AS n_users,
+SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, count(*) AS n_events, count(DISTINCT user_id) AS n_users,
        avg(rating) AS avg_rating
 FROM ({FEED_EVENTS_SQL}) GROUP BY 1
 """
