@@ -43,17 +43,20 @@ STAGE2 = T.StructType([T.StructField("movie_id", T.StringType()), T.StructField(
 
 # ------------------------------------------------------------ readers
 
-def read_user_file(spark: SparkSession, path: str, min_fields: int = 3) -> DataFrame:
-    lines = read_text_lines(spark, path)
+def read_user_file(spark: SparkSession, path: str, min_fields: int = 3, numbered: bool = True) -> DataFrame:
+    """Valid user lines; ``numbered`` gives file-order line ids (needed for last-wins)."""
+    lines = read_text_lines(spark, path, numbered)
     return valid_rows(parse_user_lines(lines, min_fields), ["line_id", "user_id", "gender", "age"])
 
 
 def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
-    return valid_rows(parse_rating_lines(read_text_lines(spark, path)), ["user_id", "movie_id", "rating"])
+    lines = read_text_lines(spark, path, numbered=False)
+    return valid_rows(parse_rating_lines(lines), ["user_id", "movie_id", "rating"])
 
 
 def read_movie_file(spark: SparkSession, path: str) -> DataFrame:
-    return valid_rows(parse_movie_lines(read_text_lines(spark, path)), ["movie_id", "title"])
+    lines = read_text_lines(spark, path, numbered=False)
+    return valid_rows(parse_movie_lines(lines), ["movie_id", "title"])
 
 
 # ------------------------------------------------------------ steps
@@ -103,7 +106,7 @@ def cohort_top_movies_job(spark: SparkSession, users_path: str, ratings_path: st
     The cut happens before titles are joined, inside ties if need be
     (ties broken by movie id as text).
     """
-    users = read_user_file(spark, users_path, min_fields=2)
+    users = read_user_file(spark, users_path, min_fields=2, numbered=False)
     joined = text_cohort_ratings(users, read_rating_file(spark, ratings_path), gender)
     best = top_k(text_means(joined), k, text_by_mean())
     result = titled(best, read_movie_file(spark, movies_path)).checkpoint()
@@ -176,7 +179,7 @@ def cohort_top_movies_staged_job(spark: SparkSession, users_path: str, ratings_p
     s1_dir, s2_dir, s3_dir = stage_dirs
 
     def stage1(path):
-        users = read_user_file(spark, users_path, min_fields=2)
+        users = read_user_file(spark, users_path, min_fields=2, numbered=False)
         write_tsv(text_cohort_ratings(users, read_rating_file(spark, ratings_path), gender), path)
 
     s1 = _run_stage(spark, s1_dir, stage1)

@@ -43,11 +43,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written stage tables.
 
     Taken from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    (a local run or a test) is a fresh local folder made and recorded there,
-    so that every later call in the session agrees.
+    in local mode (a local run or a test) is a fresh local folder made and
+    recorded there, so that every later call in the session agrees. On a
+    cluster an unset folder is an error: a machine-local folder would not be
+    visible to other executors and would not survive losing one.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="reelstats-")
         spark.conf.set(CHECKPOINT_CONF, path)
         spark.sparkContext.setCheckpointDir(path)

@@ -119,15 +119,19 @@ def malformed_rows(parsed: DataFrame) -> DataFrame:
     return _keep_where(parsed, F.col("reason").isNotNull(), ["line_id", "line", "reason"])
 
 
-def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as ``(line_id, line)`` with 1-based line numbers.
-
-    Lines are numbered in file order: files by path, then by position in the
-    file, so "the last line wins" rules can be applied after a distributed
-    read. Numbering costs one small aggregate over the input splits (one row
-    per split) and no shuffle of the lines themselves. Bytes that are not
-    valid UTF-8 are replaced by U+FFFD.
+def read_text_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """Read text files as ``(line_id, line)``.
+
+    With ``numbered`` the ids are 1-based line numbers in file order (files
+    by path, then position in the file), so "the last line wins" rules can
+    be applied after a distributed read. Numbering costs one small aggregate
+    over the input splits (one row per split) and no shuffle of the lines.
+    Without it the ids are unique but not consecutive, and no extra pass is
+    made. Bytes that are not valid UTF-8 are replaced by U+FFFD.
     """
+    if not numbered:
+        return (spark.read.option("lineSep", "\n").text(path)
+                .select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line")))
     raw = (spark.read.option("lineSep", "\n").text(path)
            .select(F.col("value").alias("line"),
                    F.col("_metadata.file_path").alias("_file"),
