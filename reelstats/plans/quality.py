@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.text import title_key
@@ -146,9 +146,9 @@ WHERE rn = 1 AND rating IS NOT NULL
 
 def rating_value_distribution(spark: SparkSession, folder: str) -> DataFrame:
     """How many rows carry each rating value (null included) and their share."""
-    counts = read_ratings(spark, folder).groupBy("rating").agg(F.count(F.lit(1)).alias("n_rows"))
-    # One row per distinct rating value: a small table, so one window over it is cheap.
-    total = F.sum("n_rows").over(Window.partitionBy())
+    ratings = read_ratings(spark, folder)
+    total = ratings.select(F.count(F.lit(1))).scalar()
+    counts = ratings.groupBy("rating").agg(F.count(F.lit(1)).alias("n_rows"))
     return counts.select("rating", "n_rows", (F.col("n_rows") / total).alias("share"))
 
 

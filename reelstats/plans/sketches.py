@@ -10,7 +10,7 @@ rows, and sketches can be stored and merged later.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstats.functions.timeparts import utc_day, utc_month
@@ -65,11 +65,10 @@ def approx_rating_quantiles_by_movie(spark: SparkSession, folder: str) -> DataFr
 def approx_frequent_movies(spark: SparkSession, folder: str, min_share: float = 0.01) -> DataFrame:
     """Movies drawing at least ``min_share`` of all ratings rows, with their counts.
 
-    Per-movie counts are combined map-side; the share needs the grand total,
-    taken as a window over the per-movie counts (one row per movie).
+    Per-movie counts are combined map-side; the grand total is a scalar
+    subquery (one partial count per partition), so no task sees all movies.
     """
-    counts = read_ratings(spark, folder).groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
-    total = F.sum("n_rows_est").over(Window.partitionBy())
-    return (counts.withColumn("_total", total)
-            .filter(F.col("n_rows_est") >= F.lit(min_share) * F.col("_total"))
-            .select("movie_id", "n_rows_est"))
+    ratings = read_ratings(spark, folder)
+    total = ratings.select(F.count(F.lit(1))).scalar()
+    counts = ratings.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n_rows_est"))
+    return counts.filter(F.col("n_rows_est") >= F.lit(min_share) * total)
