@@ -34,11 +34,21 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, order: list[Co
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
+def range_partitions(df: DataFrame, order: list) -> DataFrame:
+    """Range-partition ``df`` by ``order`` into a fixed number of partitions, tagged ``_pid``.
+
+    The partition count is explicit, so adaptive execution never coalesces
+    this shuffle and every consumer sees the same partition ids.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+
+
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:
     """Number all rows 1..n in ``order`` (a total order) across partitions."""
-    ranged = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    ranged = range_partitions(df, order)
     local = ranged.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    counts = local.groupBy("_pid").agg(F.max("_local").alias("_n"))
     # One row per partition: bounded by the partition count, safe to broadcast.
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

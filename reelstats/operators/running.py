@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.operators.ranking import range_partitions
+
 
 def running_totals(df: DataFrame, key: str, order: str, sums: dict[str, str]) -> DataFrame:
     """Per (key, order value): cumulative sums over rows of the key with order <= it.
@@ -25,13 +27,15 @@ def running_totals(df: DataFrame, key: str, order: str, sums: dict[str, str]) ->
     as in a RANGE window. Returns one row per distinct (key, order value).
     """
     step = df.groupBy(key, order).agg(*[F.sum(src).alias(out) for out, src in sums.items()])
-    ranged = step.repartitionByRange(key, order).withColumn("_pid", F.spark_partition_id())
+    ranged = range_partitions(step, [key, order])
     inside = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("_pid", key)
     local = ranged.select(key, order, "_pid",
-                          *[F.sum(out).over(inside).alias(out) for out in sums])
-    slices = ranged.groupBy("_pid", key).agg(*[F.sum(out).alias(out) for out in sums])
+                          *[F.sum(out).over(inside).alias(out) for out in sums],
+                          *[F.sum(out).over(whole).alias(f"_slice_{out}") for out in sums])
+    slices = local.groupBy("_pid", key).agg(*[F.max(f"_slice_{out}").alias(out) for out in sums])
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = slices.select("_pid", key, *[F.coalesce(F.sum(out).over(earlier), F.lit(0))
                                            .alias(f"_off_{out}") for out in sums])
-    joined = local.join(offsets, ["_pid", key])
+    joined = local.drop(*[f"_slice_{out}" for out in sums]).join(offsets, ["_pid", key])
     return joined.select(key, order, *[(F.col(out) + F.col(f"_off_{out}")).alias(out) for out in sums])

@@ -70,3 +70,33 @@ def test_trim_control_and_fields(spark):
         trim_control(F.col("a")).alias("t"), field(split_fields(F.col("b")), 3).alias("f3"),
         field(split_fields(F.col("b")), 9).alias("f9")).first()
     assert (row.t, row.f3, row.f9) == ("12", "", None)
+
+
+def test_ranks_and_running_totals_under_partition_coalescing(spark):
+    """Many small shuffle partitions that adaptive execution coalesces unevenly."""
+    conf = {"spark.sql.shuffle.partitions": "61", "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1"}
+    old = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        rnd = random.Random(9)
+        rows = [(7 if rnd.random() < 0.4 else rnd.randint(1, 30), rnd.randint(0, 400), 1, float(rnd.randint(1, 5)))
+                for _ in range(6000)]
+        df = spark.createDataFrame(rows, "k long, t long, one int, x double").repartition(9)
+        got = {(r.k, r.t): (r.n, r.s) for r in running_totals(df, "k", "t", {"n": "one", "s": "x"}).collect()}
+        by_key = {}
+        for k, t, _, x in rows:
+            by_key.setdefault(k, []).append((t, x))
+        for (k, t), (n, s) in got.items():
+            mine = [x for tt, x in by_key[k] if tt <= t]
+            assert n == len(mine) and abs(s - sum(mine)) < 1e-9
+        numbered = global_row_number(df, [F.col("k"), F.col("t"), F.col("x"), F.col("one")], "n")
+        ns = sorted(r.n for r in numbered.select("n").collect())
+        assert ns == list(range(1, len(rows) + 1))
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
