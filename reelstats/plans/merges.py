@@ -1,27 +1,22 @@
 """Keeping derived tables current by merging batches into them.
 
 No transactional table format is assumed, so a table is a folder of
-versions, copy-on-write: ``<table>/version=<n>_batch=<id>``. A merge reads
-the newest committed version, combines it with the batch (an upsert: an
+committed versions, copy-on-write (:mod:`reelstats.sources.versions`). A
+merge reads the newest version, combines it with the batch (an upsert: an
 outer join or a union plus a per-key winner), and writes the next version.
-A version counts once Spark's commit marker is in it, so a merge cut short
-leaves the previous version current. The batch id is part of the version
-name: merging a batch that is already in the table does nothing, so a
-rerun never counts a batch twice.
+A merge cut short leaves the previous version current. The batch id names
+the version: merging a batch that is already in the table does nothing, so
+a rerun never counts a batch twice.
 """
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.operators.profiles import current_profiles
-from reelstats.sources import fs
-
-_VERSION = re.compile(r"version=(\d+)_batch=(.+)$")
+from reelstats.sources import versions
 
 MOVIE_AGGREGATES = T.StructType([T.StructField("movie_id", T.LongType()),
                                  T.StructField("n_ratings", T.LongType()),
@@ -31,31 +26,17 @@ CURRENT_USERS = T.StructType([T.StructField("user_id", T.LongType()), T.StructFi
                               T.StructField("updated_at", T.TimestampType())])
 
 
-def _committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
-    found = []
-    for path in fs.subfolders(spark, table_dir):
-        m = _VERSION.search(path)
-        if m and fs.is_committed(spark, path):
-            found.append((int(m.group(1)), m.group(2), path))
-    return sorted(found)
-
-
 def _write_version(spark: SparkSession, df: DataFrame, table_dir: str, batch_id: str) -> bool:
     """Write ``df`` as the next version unless ``batch_id`` is already merged."""
-    versions = _committed_versions(spark, table_dir)
-    if any(b == batch_id for _, b, _ in versions):
+    if versions.has_tag(spark, table_dir, batch_id):
         return False
-    number = versions[-1][0] + 1 if versions else 0
-    df.write.mode("errorifexists").parquet(f"{table_dir.rstrip('/')}/version={number}_batch={batch_id}")
+    versions.write_version(spark, df, table_dir, batch_id)
     return True
 
 
 def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """The newest committed version of a merged table."""
-    versions = _committed_versions(spark, table_dir)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(versions[-1][2])
+    return versions.read_latest(spark, table_dir, schema)
 
 
 # ------------------------------------------------------------ movie aggregates

@@ -9,6 +9,7 @@ from reelstats.functions.text import title_key
 from reelstats.operators.cohort import rated
 from reelstats.sources.tables import RATINGS, read_movies, read_ratings, read_users
 from reelstats.session import fresh_dir
+from reelstats.sources import versions
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,16 +125,16 @@ def latest_ratings_of(ratings: DataFrame) -> DataFrame:
             .filter(F.col("rating").isNotNull()))
 
 
-def write_latest_ratings(ratings: DataFrame, path: str) -> None:
-    """Write the current ratings table (replacing any earlier version at ``path``)."""
-    latest_ratings_of(ratings).write.mode("overwrite").parquet(path)
+def write_latest_ratings(spark: SparkSession, ratings: DataFrame, table_dir: str) -> None:
+    """Write the current ratings table as a new committed version, replacing the previous one."""
+    versions.write_version(spark, latest_ratings_of(ratings), table_dir)
 
 
 def latest_ratings(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """The current ratings table, written to ``out_path`` and read back."""
     path = out_path or fresh_dir(spark, "latest-ratings")
-    write_latest_ratings(read_ratings(spark, folder), path)
-    return spark.read.schema(RATINGS).parquet(path)
+    write_latest_ratings(spark, read_ratings(spark, folder), path)
+    return versions.read_latest(spark, path, RATINGS)
 
 
 LATEST_RATINGS_SQL = """

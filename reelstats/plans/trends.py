@@ -10,6 +10,7 @@ from reelstats.functions.timeparts import months_between_starts, utc_day, utc_mo
 from reelstats.operators.ranking import top_k_per_group
 from reelstats.plans.cohort import by_mean
 from reelstats.session import fresh_dir
+from reelstats.sources import versions
 from reelstats.sources.tables import RATINGS, read_ratings
 
 
@@ -105,19 +106,21 @@ def _fingerprint(df: DataFrame) -> DataFrame:
                   F.sum(F.hash(*cols).cast("decimal(38,0)")).alias("h2"))
 
 
-def write_ratings_by_month(ratings: DataFrame, path: str) -> None:
+BY_MONTH = T.StructType(RATINGS.fields + [T.StructField("month", T.DateType())])
+
+
+def write_ratings_by_month(spark: SparkSession, ratings: DataFrame, table_dir: str) -> None:
     """Write ratings as a Parquet table partitioned by UTC month (null ts: null partition).
 
-    The write replaces the whole table, so a rerun never appends twice.
+    Each run writes a new committed version of the table, which replaces the
+    previous one for readers, so a rerun never appends twice.
     """
-    (ratings.withColumn("month", utc_month(F.col("ts")))
-     .repartition("month")
-     .write.mode("overwrite").partitionBy("month").parquet(path))
+    by_month = ratings.withColumn("month", utc_month(F.col("ts"))).repartition("month")
+    versions.write_version(spark, by_month, table_dir, partition_by=["month"])
 
 
-def read_ratings_by_month(spark: SparkSession, path: str) -> DataFrame:
-    schema = T.StructType(RATINGS.fields + [T.StructField("month", T.DateType())])
-    return spark.read.schema(schema).parquet(path)
+def read_ratings_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
+    return versions.read_latest(spark, table_dir, BY_MONTH)
 
 
 def export_ratings_by_month(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -129,7 +132,7 @@ def export_ratings_by_month(spark: SparkSession, folder: str, out_path: str | No
     """
     path = out_path or fresh_dir(spark, "ratings-by-month")
     ratings = read_ratings(spark, folder)
-    write_ratings_by_month(ratings, path)
+    write_ratings_by_month(spark, ratings, path)
     back = read_ratings_by_month(spark, path)
     want = _fingerprint(ratings).first()
     got = _fingerprint(back.select(*RATINGS.fieldNames())).first()

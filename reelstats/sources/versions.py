@@ -1,0 +1,61 @@
+"""Tables kept as committed versions: replace or merge without deleting files.
+
+A table folder holds ``version=<n>_batch=<tag>`` subfolders. A version
+counts once Spark's commit marker is in it, so a write cut short leaves the
+previous version current, and readers always take the newest committed
+version. Replacing a table writes the next version; old versions stay until
+an operator retires them. The tag names what the version applied, so a
+batch can be merged at most once.
+"""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from reelstats.sources import fs
+
+_VERSION = re.compile(r"version=(\d+)_batch=([^/]+)$")
+
+
+def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
+    """(number, tag, path) of each committed version, oldest first."""
+    found = []
+    for path in fs.subfolders(spark, table_dir):
+        m = _VERSION.search(path.rstrip("/"))
+        if m and fs.is_committed(spark, path):
+            found.append((int(m.group(1)), m.group(2), path))
+    return sorted(found)
+
+
+def has_tag(spark: SparkSession, table_dir: str, tag: str) -> bool:
+    return any(t == tag for _, t, _ in committed_versions(spark, table_dir))
+
+
+def write_version(spark: SparkSession, df: DataFrame, table_dir: str, tag: str | None = None,
+                  partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as the next version of the table and return its folder."""
+    versions = committed_versions(spark, table_dir)
+    number = versions[-1][0] + 1 if versions else 0
+    path = f"{table_dir.rstrip('/')}/version={number}_batch={tag or uuid.uuid4().hex[:12]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path
+
+
+def latest_path(spark: SparkSession, table_dir: str) -> str | None:
+    versions = committed_versions(spark, table_dir)
+    return versions[-1][2] if versions else None
+
+
+def read_latest(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """The newest committed version (empty with ``schema`` when there is none)."""
+    path = latest_path(spark, table_dir)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

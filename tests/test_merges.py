@@ -33,3 +33,19 @@ def test_user_updates_merge_in_place(spark, tmp_path):
     merges.merge_user_updates(spark, table, users.filter(~cut), "late")
     assert rows_of_spark(merges.read_current_users(spark, table)) == once
     assert once == rows_of_spark(current_profiles(users))
+
+
+def test_rewrites_replace_without_deleting(spark, tmp_path):
+    from reelstats.plans import quality, trends
+    from reelstats.sources import versions
+    folder = data_dir("odd")
+    table = str(tmp_path / "latest")
+    ratings = spark.read.schema(RATINGS).parquet(f"{folder}/ratings.parquet")
+    quality.write_latest_ratings(spark, ratings, table)
+    quality.write_latest_ratings(spark, ratings, table)
+    assert len(versions.committed_versions(spark, table)) == 2
+    assert versions.read_latest(spark, table, RATINGS).count() == quality.latest_ratings_of(ratings).count()
+    months = str(tmp_path / "months")
+    trends.write_ratings_by_month(spark, ratings, months)
+    trends.write_ratings_by_month(spark, ratings, months)
+    assert trends.read_ratings_by_month(spark, months).count() == ratings.count()
