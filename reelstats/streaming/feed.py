@@ -113,6 +113,22 @@ def run_to_batch_table(stream: DataFrame, checkpoint_dir: str,
     return writer.start()
 
 
+def last_committed_batch(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
+    """Folder of the newest committed batch (optionally only batches before ``before``)."""
+    best = None
+    for batch_dir in fs.subfolders(spark, table_dir):
+        name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
+        if not name.startswith(f"{BATCH}="):
+            continue
+        number = int(name.split("=", 1)[1])
+        if before is not None and number >= before:
+            continue
+        attempt = _committed_attempt(spark, batch_dir)
+        if attempt is not None and (best is None or number > best[0]):
+            best = (number, attempt)
+    return best[1] if best else None
+
+
 def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
                      latest_by: list[str] | None = None, keep_batch: bool = False) -> DataFrame:
     """Committed rows of a batch table; with ``latest_by``, the newest row per key.

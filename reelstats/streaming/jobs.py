@@ -29,7 +29,7 @@ from reelstats.operators.ranking import top_k
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL, FEED_EVENTS_SQL
 from reelstats.session import fresh_dir
 from reelstats.sources.tables import read_users
-from reelstats.streaming.feed import (BATCH, event_deliveries, new_events, open_feed,
+from reelstats.streaming.feed import (event_deliveries, last_committed_batch, new_events, open_feed,
                                       read_batch_table, run_to_batch_table, write_batch)
 
 LATE_AFTER_SECONDS = 3600
@@ -116,9 +116,15 @@ def _run_partials(spark: SparkSession, source: str, checkpoint_dir: str, tables:
     stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_events(batch)
-        for table_dir, partial in tables.items():
-            write_batch(spark, partial(fresh), table_dir, batch_id)
+        # Several tables read the same micro-batch: keep it, so the stateful
+        # aggregation behind it runs once.
+        fresh = new_events(batch).persist() if len(tables) > 1 else new_events(batch)
+        try:
+            for table_dir, partial in tables.items():
+                write_batch(spark, partial(fresh), table_dir, batch_id)
+        finally:
+            if len(tables) > 1:
+                fresh.unpersist()
 
     run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
 
@@ -325,18 +331,27 @@ def run_feed_cohort_top_movies(spark: SparkSession, source: str, users_folder: s
                                max_files_per_trigger: int | None = None) -> None:
     """Keep the cohort's top-k ranking current as distinct events arrive.
 
-    Each batch adds its per-movie partial sums for cohort events, then the
-    ranking is recomputed from all partial sums (one row per movie and
-    batch) and recorded for that batch.
+    Each batch records the running per-movie sums (the previous batch's
+    sums plus its own cohort events; one row per movie) and the ranking
+    computed from them. A batch therefore costs work proportional to the
+    number of movies, however long the stream has run, and a replayed batch
+    rebuilds the same sums from the same predecessor.
     """
     profiles_path = _profiles_snapshot(spark, users_folder, table_dir)
-    partials_dir, ranking_dir = f"{table_dir}/partials", f"{table_dir}/ranking"
+    totals_dir, ranking_dir = f"{table_dir}/totals", f"{table_dir}/ranking"
     stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cohort = cohort_users(spark.read.parquet(profiles_path), gender).select("user_id")
-        write_batch(spark, _movie_partial(new_events(batch).join(cohort, "user_id")), partials_dir, batch_id)
-        write_batch(spark, _rank(read_feed_movie_means(spark, partials_dir), k), ranking_dir, batch_id)
+        fresh = _movie_partial(new_events(batch).join(cohort, "user_id"))
+        previous = last_committed_batch(spark, totals_dir, before=batch_id)
+        if previous is not None:
+            fresh = fresh.unionByName(spark.read.schema(MOVIE_PARTIAL).parquet(previous))
+        totals = fresh.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+        write_batch(spark, totals, totals_dir, batch_id)
+        current = spark.read.schema(MOVIE_PARTIAL).parquet(last_committed_batch(spark, totals_dir))
+        means = current.select("movie_id", (F.col("s") / F.col("n")).alias("avg_rating"))
+        write_batch(spark, _rank(means, k), ranking_dir, batch_id)
 
     run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
 
@@ -348,9 +363,10 @@ def _rank(means: DataFrame, k: int) -> DataFrame:
 
 def read_feed_cohort_top_movies(spark: SparkSession, table_dir: str) -> DataFrame:
     """The ranking recorded by the latest committed batch."""
-    ranking = read_batch_table(spark, f"{table_dir}/ranking", RANKING, keep_batch=True)
-    last = ranking.agg(F.max(BATCH).alias("_last"))
-    return F.broadcast(last).join(ranking, F.col(BATCH) == F.col("_last")).select(*RANKING.fieldNames())
+    last = last_committed_batch(spark, f"{table_dir}/ranking")
+    if last is None:
+        return spark.createDataFrame([], RANKING)
+    return spark.read.schema(RANKING).parquet(last)
 
 
 def feed_cohort_top_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
