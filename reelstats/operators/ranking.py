@@ -7,9 +7,10 @@
   k rows per input partition.
 * :func:`global_row_number` / :func:`global_dense_rank` -- ranks over a whole
   table. A plain unpartitioned window would pull every row into a single
-  task; here the table is range-partitioned by the sort order, each
-  partition numbers its own rows, and a table of per-partition counts (one
-  row per partition) supplies the offsets.
+  task; here the table is range-partitioned by the sort order (materialised
+  once, see :func:`range_partitions`), each partition numbers its own rows,
+  and a table of per-partition counts (one row per partition) supplies the
+  offsets.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelstats.session import ensure_checkpointing
+
 
 def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str | None = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` (a total order), with a 1-based rank."""
@@ -35,13 +38,18 @@ def top_k_per_group(df: DataFrame, group_cols: list[str], k: int, order: list[Co
 
 
 def range_partitions(df: DataFrame, order: list) -> DataFrame:
-    """Range-partition ``df`` by ``order`` into a fixed number of partitions, tagged ``_pid``.
+    """Range-partition ``df`` by ``order``, tag each row with its partition ``_pid``, materialise.
 
-    The partition count is explicit, so adaptive execution never coalesces
-    this shuffle and every consumer sees the same partition ids.
+    Range bounds come from sampling, and a sample can differ between two
+    evaluations of the same plan (shuffle fetch order varies), so the tagged
+    rows are checkpointed into the shared folder once: every consumer then
+    reads the same partition ids, and a lost executor recomputes nothing
+    upstream. The partition count is explicit, so adaptive execution does
+    not coalesce the shuffle.
     """
+    ensure_checkpointing(df.sparkSession)
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
+    return df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint()
 
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "row_number") -> DataFrame:

@@ -4,9 +4,10 @@ A window partitioned by the key alone would put a hot key -- say one movie
 holding a third of all ratings -- into a single task. Instead:
 
 1. rows are pre-aggregated per (key, order value) with map-side combine;
-2. the pre-aggregated rows are range-partitioned on (key, order value), so a
-   hot key is spread over several partitions, and prefix sums are taken
-   inside each (partition, key) slice;
+2. the pre-aggregated rows are range-partitioned on (key, order value) and
+   materialised once with their partition ids, so a hot key is spread over
+   several partitions, and prefix sums are taken inside each (partition,
+   key) slice;
 3. per (partition, key) totals -- at most one row per key plus one per
    partition -- give each slice the sum of all earlier slices of its key.
 """

@@ -100,3 +100,13 @@ def test_ranks_and_running_totals_under_partition_coalescing(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_global_row_number_over_a_shuffled_aggregate(spark):
+    """Numbering the output of an aggregation, whose row order varies between evaluations."""
+    from tests.conftest import data_dir
+    ratings = spark.read.parquet(f"{data_dir('sf0.1')}/ratings.parquet")
+    means = ratings.filter("rating is not null").groupBy("movie_id").agg(F.avg("rating").alias("m"))
+    got = {r.movie_id: r.n for r in global_row_number(means, [F.col("m").desc(), F.col("movie_id")], "n").collect()}
+    want = sorted(((r.movie_id, r.m) for r in means.collect()), key=lambda x: (-x[1], x[0]))
+    assert got == {mid: i + 1 for i, (mid, _) in enumerate(want)}

@@ -55,7 +55,6 @@ def test_no_single_partition_stage(spark, folder, query):
 
 def test_running_totals_split_heavy_movies(spark, folder):
     text = plan(stats.running_movie_mean(spark, folder))
-    assert "rangepartitioning(movie_id" in text and "REPARTITION_BY_NUM" in text
     assert "hashpartitioning(_pid" in text
 
 
