@@ -154,3 +154,19 @@ def test_ingest_puts_every_line_in_one_table(spark, tmp_path):
     assert bad[2].line == "1::30::x" and bad[2].reason and good[4].movie_id == "07"
     with pytest.raises(Exception):
         ingest_lines(lines, "ratings", out)
+
+
+def test_command_line(spark, files, tmp_path):
+    from reelstats.__main__ import main
+    users, ratings, movies = files
+    out = str(tmp_path / "cli-report")
+    assert main(["top-movies", "--users", users, "--ratings", ratings, "--movies", movies, "--out", out, "-k", "2"]) == 0
+    assert read_lines_of(out) == ["5.0\tHundred"]
+    result = str(tmp_path / "cli-query")
+    assert main(["query", "cohort_top_k", "--folder", data_dir_for_cli(), "--out", result]) == 0
+    assert spark.read.parquet(result).count() == 10
+
+
+def data_dir_for_cli():
+    from tests.conftest import data_dir
+    return data_dir("sf0.001")
