@@ -63,7 +63,9 @@ WHERE bad_gender OR bad_age
 
 def inactive_users(spark: SparkSession, folder: str) -> DataFrame:
     """Users with a profile but no ratings row at all (a null rating still counts)."""
-    raters = read_ratings(spark, folder).select("user_id")
+    # Distinct first: combined map-side, so at most one row per user and
+    # partition is shuffled, not one per rating.
+    raters = read_ratings(spark, folder).select("user_id").distinct()
     profiles = P.current_profiles(read_users(spark, folder))
     return profiles.join(raters, "user_id", "left_anti").select("user_id", "gender", "age")
 

@@ -34,7 +34,7 @@ WHERE unknown_user OR unknown_movie
 
 def unrated_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogue movies with no non-null rating, and how many distinct titles each has."""
-    rated_ids = rated(read_ratings(spark, folder)).select("movie_id")
+    rated_ids = rated(read_ratings(spark, folder)).select("movie_id").distinct()
     catalogue = read_movies(spark, folder).groupBy("movie_id").agg(
         F.count_distinct("title").alias("n_titles"))
     return catalogue.join(rated_ids, "movie_id", "left_anti")
