@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from reelstats.functions.fields import trim_control
 from reelstats.session import fresh_dir
 from reelstats.sources import fs
-from reelstats.sources.delimited import parse_movie_lines, parse_rating_lines, parse_user_lines, valid_rows
+from reelstats.sources.delimited import (parse_movie_lines, parse_rating_lines, parse_user_lines, spread,
+                                         valid_rows)
 from reelstats.sources.tables import read_lines
 
 USER_ROWS = T.StructType([T.StructField("line_id", T.LongType()), T.StructField("user_id", T.StringType()),
@@ -79,7 +80,7 @@ def _read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 def _ingest_query(spark: SparkSession, folder: str, table: str, kind: str, out_dir: str | None) -> DataFrame:
     out = out_dir or fresh_dir(spark, f"ingest-{kind}")
-    ingest_lines(read_lines(spark, folder, table), kind, out)
+    ingest_lines(spread(read_lines(spark, folder, table)), kind, out)
     return read_ingested(spark, kind, out)
 
 
@@ -112,7 +113,7 @@ def current_users_of_lines(lines: DataFrame) -> DataFrame:
 
 def current_users_from_lines(spark: SparkSession, folder: str) -> DataFrame:
     """One current record per user from the raw users lines."""
-    return current_users_of_lines(read_lines(spark, folder, "user_lines"))
+    return current_users_of_lines(spread(read_lines(spark, folder, "user_lines")))
 
 
 # Reference statements for the line parsers, over the raw-line tables.

@@ -21,11 +21,12 @@ REASON_RATING = "rating is not a finite decimal number"
 
 
 def spread(lines: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input has fewer partitions.
+    """Spread a scanned line table over the cluster's cores when it has fewer partitions.
 
-    Parsing is CPU-bound; an input stored as a few large row groups would
-    otherwise be parsed by a few tasks. The partition count is known at
-    planning time, so on a large, naturally split input this adds nothing.
+    Parsing is CPU-bound; a table stored as a few large row groups would
+    otherwise be parsed by a few tasks. For a plain scan the partition count
+    is known at planning time, so on a large, naturally split input this
+    adds nothing. (Text files need no spreading: they split by bytes.)
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() < cores:
@@ -40,7 +41,7 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     row: Spark does not merge a projection into the next one when that would
     repeat a non-trivial expression.
     """
-    text = spread(lines).select("line_id", "line", strip_trailing_cr(F.col("line")).alias("_t"))
+    text = lines.select("line_id", "line", strip_trailing_cr(F.col("line")).alias("_t"))
     pieces = text.select("line_id", "line", F.split(F.col("_t"), FIELD_SEPARATOR, -1).alias("_f"),
                          F.length(F.col("_t")).alias("_len"), trailing_colons(F.col("_t")).alias("_c"))
     return pieces.select("line_id", "line", "_f",
