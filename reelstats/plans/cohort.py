@@ -27,6 +27,7 @@ from reelstats.operators.ranking import top_k, top_k_per_group
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL
 from reelstats.sources.tables import read_movies, read_ratings, read_users
 
+
 def by_mean():
     """Mean descending, then movie id ascending: a total order over movies."""
     return [F.col("avg_rating").desc(), F.col("movie_id").asc()]

@@ -33,14 +33,17 @@ from reelstats.sources.delimited import (parse_movie_lines, parse_rating_lines,
                                          read_text_lines, valid_rows)
 from reelstats.sources.tsv import read_tsv, write_tsv
 
-def text_by_mean():
-    return [F.col("avg_rating").desc(), F.col("movie_id").asc()]
-
 STAGE1 = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("movie_id", T.StringType()),
                        T.StructField("rating", T.DoubleType())])
 STAGE2 = T.StructType([T.StructField("movie_id", T.StringType()), T.StructField("avg_rating", T.DoubleType())])
 
 
+
+def text_by_mean():
+    """Mean descending, then movie id ascending as text."""
+    return [F.col("avg_rating").desc(), F.col("movie_id").asc()]
+
+
 # ------------------------------------------------------------ readers
 
 def read_user_file(spark: SparkSession, path: str, min_fields: int = 3, numbered: bool = True) -> DataFrame:
