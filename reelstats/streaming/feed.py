@@ -129,15 +129,42 @@ def last_committed_batch(spark: SparkSession, table_dir: str, before: int | None
     return best[1] if best else None
 
 
+SNAPSHOT = "snapshot_through"
+
+
+def _batch_number(path: str, prefix: str) -> int | None:
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    if not name.startswith(f"{prefix}="):
+        return None
+    return int(name.split("=", 1)[1])
+
+
+def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
+    """(last batch folded in, folder) of the newest committed snapshot, if any."""
+    best = None
+    for folder in fs.subfolders(spark, table_dir):
+        number = _batch_number(folder, SNAPSHOT)
+        if number is None:
+            continue
+        attempt = _committed_attempt(spark, folder)
+        if attempt is not None and (best is None or number > best[0]):
+            best = (number, attempt)
+    return best
+
+
 def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
                      latest_by: list[str] | None = None, keep_batch: bool = False) -> DataFrame:
     """Committed rows of a batch table; with ``latest_by``, the newest row per key.
 
+    Rows folded into the newest snapshot are read from it (tagged with the
+    last batch it holds); later batches are read from their own folders.
     ``keep_batch`` adds the ``batch_id`` column of each row.
     """
+    snapshot = latest_snapshot(spark, table_dir)
     paths = []
     for batch_dir in fs.subfolders(spark, table_dir):
-        if not batch_dir.rsplit("/", 1)[-1].startswith(f"{BATCH}="):
+        number = _batch_number(batch_dir, BATCH)
+        if number is None or (snapshot is not None and number <= snapshot[0]):
             continue
         attempt = _committed_attempt(spark, batch_dir)
         if attempt is not None:
@@ -148,7 +175,29 @@ def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
         rows = spark.createDataFrame([], full)
     else:
         rows = spark.read.schema(full).option("basePath", table_dir).parquet(*paths)
+    if snapshot is not None:
+        folded = (spark.read.schema(schema).parquet(snapshot[1])
+                  .withColumn(BATCH, F.lit(snapshot[0]).cast("bigint"))
+                  .withColumn(ATTEMPT, F.lit(None).cast("string")))
+        rows = folded.unionByName(rows)
     if latest_by:
         newest = F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in latest_by]), BATCH)
         rows = rows.groupBy(*latest_by).agg(newest.alias("_r")).select(*latest_by, "_r.*")
     return rows.select(*schema.fieldNames(), *([BATCH] if keep_batch and not latest_by else []))
+
+
+def compact_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
+                        combine: Callable[[DataFrame], DataFrame], through_batch: int) -> None:
+    """Fold every committed batch up to ``through_batch`` into a snapshot.
+
+    ``combine`` must map rows of ``schema`` to rows of ``schema`` such that
+    combining the snapshot with later rows gives what combining everything
+    would (sums, maxima, distinct sets, newest-per-key). Earlier folders are
+    left in place; readers skip what the newest snapshot already holds.
+    """
+    folder = f"{table_dir.rstrip('/')}/{SNAPSHOT}={through_batch}"
+    if _committed_attempt(spark, folder) is not None:
+        return
+    rows = read_batch_table(spark, table_dir, schema, keep_batch=True).filter(F.col(BATCH) <= through_batch)
+    combine(rows.drop(BATCH)).select(*schema.fieldNames()) \
+        .write.mode("errorifexists").parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")

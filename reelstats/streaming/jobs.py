@@ -29,8 +29,8 @@ from reelstats.operators.ranking import top_k
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL, FEED_EVENTS_SQL
 from reelstats.session import fresh_dir
 from reelstats.sources.tables import read_users
-from reelstats.streaming.feed import (event_deliveries, last_committed_batch, new_events, open_feed,
-                                      read_batch_table, run_to_batch_table, write_batch)
+from reelstats.streaming.feed import (compact_batch_table, event_deliveries, last_committed_batch, new_events,
+                                      open_feed, read_batch_table, run_to_batch_table, write_batch)
 
 LATE_AFTER_SECONDS = 3600
 
@@ -110,9 +110,18 @@ def feed_arrival_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
 
 # ------------------------------------------------------------ partial aggregates
 
+COMPACT_EVERY = 50
+
+
 def _run_partials(spark: SparkSession, source: str, checkpoint_dir: str, tables: dict,
-                  max_files_per_trigger: int | None = None) -> None:
-    """Stream events; write ``partial(new events of the batch)`` for each ``{table_dir: partial}``."""
+                  max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
+    """Stream events; write ``partial(new events of the batch)`` for each table.
+
+    ``tables`` maps a table folder to ``(partial, schema, combine)``. Every
+    ``compact_every`` batches the table's partial rows are folded into a
+    snapshot with ``combine``, so reads stay proportional to the number of
+    keys rather than to the age of the stream.
+    """
     stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -120,8 +129,10 @@ def _run_partials(spark: SparkSession, source: str, checkpoint_dir: str, tables:
         # aggregation behind it runs once.
         fresh = new_events(batch).persist() if len(tables) > 1 else new_events(batch)
         try:
-            for table_dir, partial in tables.items():
+            for table_dir, (partial, schema, combine) in tables.items():
                 write_batch(spark, partial(fresh), table_dir, batch_id)
+                if compact_every and (batch_id + 1) % compact_every == 0:
+                    compact_batch_table(spark, table_dir, schema, combine, batch_id)
         finally:
             if len(tables) > 1:
                 fresh.unpersist()
@@ -129,6 +140,17 @@ def _run_partials(spark: SparkSession, source: str, checkpoint_dir: str, tables:
     run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
 
 
+def _sums(keys: list[str], columns: dict[str, str]):
+    """A combine function: per key, the sum (or max) of each partial column."""
+    def combine(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[getattr(F, how)(c).alias(c) for c, how in columns.items()])
+    return combine
+
+
+def _distinct(rows: DataFrame) -> DataFrame:
+    return rows.distinct()
+
+
 MOVIE_PARTIAL = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("n", T.LongType()),
                               T.StructField("s", T.DoubleType())])
 
@@ -139,8 +161,9 @@ def _movie_partial(batch: DataFrame) -> DataFrame:
 
 
 def run_feed_movie_means(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = None) -> None:
-    _run_partials(spark, source, checkpoint_dir, {table_dir: _movie_partial}, max_files_per_trigger)
+                         max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
+    tables = {table_dir: (_movie_partial, MOVIE_PARTIAL, _sums(["movie_id"], {"n": "sum", "s": "sum"}))}
+    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
 
 
 def read_feed_movie_means(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -162,7 +185,7 @@ DAY_USERS = T.StructType([T.StructField("day", T.DateType()), T.StructField("use
 
 
 def run_feed_daily_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None) -> None:
+                          max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     def counts(batch):
         return batch.groupBy(utc_day(F.col("event_ts")).alias("day")).agg(
             F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
@@ -171,8 +194,10 @@ def run_feed_daily_counts(spark: SparkSession, source: str, table_dir: str, chec
     def users(batch):
         return batch.select(utc_day(F.col("event_ts")).alias("day"), "user_id").distinct()
 
-    _run_partials(spark, source, checkpoint_dir,
-                  {f"{table_dir}/counts": counts, f"{table_dir}/users": users}, max_files_per_trigger)
+    tables = {f"{table_dir}/counts": (counts, DAY_PARTIAL,
+                                      _sums(["day"], {"n_events": "sum", "n_rated": "sum", "s": "sum"})),
+              f"{table_dir}/users": (users, DAY_USERS, _distinct)}
+    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
 
 
 def read_feed_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -196,12 +221,14 @@ HOUR_PARTIAL = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 
 def run_feed_hourly_movie_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                                 max_files_per_trigger: int | None = None) -> None:
+                                 max_files_per_trigger: int | None = None,
+                                 compact_every: int = COMPACT_EVERY) -> None:
     def counts(batch):
         return batch.groupBy(utc_hour_start(F.col("event_ts")).alias("window_start"), "movie_id").agg(
             F.count(F.lit(1)).alias("n"))
 
-    _run_partials(spark, source, checkpoint_dir, {table_dir: counts}, max_files_per_trigger)
+    tables = {table_dir: (counts, HOUR_PARTIAL, _sums(["window_start", "movie_id"], {"n": "sum"}))}
+    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
 
 
 def read_feed_hourly_movie_counts(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -222,7 +249,7 @@ USER_MOVIES = T.StructType([T.StructField("user_id", T.LongType()), T.StructFiel
 
 
 def run_feed_user_activity(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int | None = None) -> None:
+                           max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     def counts(batch):
         return batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
                                             F.max("event_ts").alias("last_event_ts"))
@@ -230,8 +257,10 @@ def run_feed_user_activity(spark: SparkSession, source: str, table_dir: str, che
     def movies(batch):
         return batch.select("user_id", "movie_id").distinct()
 
-    _run_partials(spark, source, checkpoint_dir,
-                  {f"{table_dir}/counts": counts, f"{table_dir}/movies": movies}, max_files_per_trigger)
+    tables = {f"{table_dir}/counts": (counts, USER_PARTIAL,
+                                      _sums(["user_id"], {"n": "sum", "last_event_ts": "max"})),
+              f"{table_dir}/movies": (movies, USER_MOVIES, _distinct)}
+    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
 
 
 def read_feed_user_activity(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -260,22 +289,24 @@ def _newest_rating():
     return F.max(F.struct("event_ts", "event_id", "rating"))
 
 
+def _newest_per_pair(rows: DataFrame) -> DataFrame:
+    best = rows.groupBy("user_id", "movie_id").agg(_newest_rating().alias("_w"))
+    return best.select("user_id", "movie_id", "_w.rating", "_w.event_ts", "_w.event_id")
+
+
 def run_feed_upsert_ratings(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None) -> None:
+                            max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
     """Merge each batch's newest rating per (user, movie) into the current table."""
     def newest(batch):
-        best = batch.filter(F.col("rating").isNotNull()).groupBy("user_id", "movie_id").agg(
-            _newest_rating().alias("_w"))
-        return best.select("user_id", "movie_id", "_w.rating", "_w.event_ts", "_w.event_id")
+        return _newest_per_pair(batch.filter(F.col("rating").isNotNull()))
 
-    _run_partials(spark, source, checkpoint_dir, {table_dir: newest}, max_files_per_trigger)
+    tables = {table_dir: (newest, CURRENT_RATING, _newest_per_pair)}
+    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
 
 
 def read_feed_upsert_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
     """Current ratings: per pair the latest event_ts, ties by larger event_id, whatever arrived last."""
-    parts = read_batch_table(spark, table_dir, CURRENT_RATING)
-    best = parts.groupBy("user_id", "movie_id").agg(_newest_rating().alias("_w"))
-    return best.select("user_id", "movie_id", "_w.rating", "_w.event_ts", "_w.event_id")
+    return _newest_per_pair(read_batch_table(spark, table_dir, CURRENT_RATING))
 
 
 def feed_upsert_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -73,6 +73,22 @@ def test_incremental_runs_with_restarts(spark, feed_env, tmp_path, name, run, re
     assert_same(read(spark, table), duck(str(tables)), sql)
 
 
+COMPACTING = [r for r in RUNS if r[0] not in ("feed_dedupe_events", "feed_late_events")]
+
+
+@pytest.mark.parametrize("name,run,read,sql", COMPACTING, ids=[r[0] for r in COMPACTING])
+def test_compacted_tables_read_the_same(spark, feed_env, tmp_path, name, run, read, sql):
+    import os
+    feed_dir, tables, land = feed_env
+    table, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for i in range(len(FILES)):
+        land(i)
+        run(spark, f"{feed_dir}/*", table, cp, max_files_per_trigger=1, compact_every=2)
+    folders = [f for root, dirs, _ in os.walk(table) for f in dirs if f.startswith("snapshot_through=")]
+    assert folders, "a snapshot was written"
+    assert_same(read(spark, table), duck(str(tables)), sql)
+
+
 def test_alerts_and_cohort_ranking_incremental(spark, feed_env, tmp_path):
     feed_dir, tables, land = feed_env
     con = duck(str(tables))
