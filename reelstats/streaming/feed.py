@@ -187,17 +187,25 @@ def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
 
 
 def compact_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
-                        combine: Callable[[DataFrame], DataFrame], through_batch: int) -> None:
+                        combine: Callable[[DataFrame], DataFrame] | None, through_batch: int,
+                        latest_by: list[str] | None = None) -> None:
     """Fold every committed batch up to ``through_batch`` into a snapshot.
 
     ``combine`` must map rows of ``schema`` to rows of ``schema`` such that
     combining the snapshot with later rows gives what combining everything
-    would (sums, maxima, distinct sets, newest-per-key). Earlier folders are
-    left in place; readers skip what the newest snapshot already holds.
+    would (sums, maxima, distinct sets). With ``latest_by`` the snapshot
+    holds the newest row per key instead; with neither, it just gathers the
+    rows. Earlier folders are left in place; readers skip what the newest
+    snapshot already holds.
     """
     folder = f"{table_dir.rstrip('/')}/{SNAPSHOT}={through_batch}"
     if _committed_attempt(spark, folder) is not None:
         return
     rows = read_batch_table(spark, table_dir, schema, keep_batch=True).filter(F.col(BATCH) <= through_batch)
-    combine(rows.drop(BATCH)).select(*schema.fieldNames()) \
+    if latest_by:
+        newest = F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in latest_by]), BATCH)
+        rows = rows.groupBy(*latest_by).agg(newest.alias("_r")).select(*latest_by, "_r.*")
+    else:
+        rows = rows.drop(BATCH)
+    (combine(rows) if combine else rows).select(*schema.fieldNames()) \
         .write.mode("errorifexists").parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")

@@ -59,12 +59,22 @@ def _profiles_snapshot(spark: SparkSession, users_folder: str, table_dir: str) -
 
 # ------------------------------------------------------------ distinct events
 
+def _writer(spark: SparkSession, table_dir: str, schema: T.StructType, compact_every: int,
+            latest_by: list[str] | None = None):
+    """A micro-batch handler: write the batch, fold older batches every ``compact_every``."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(spark, batch, table_dir, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            compact_batch_table(spark, table_dir, schema, None, batch_id, latest_by)
+    return handle
+
+
 def run_feed_events(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int | None = None) -> None:
+                    max_files_per_trigger: int | None = None, compact_every: int = 50) -> None:
     """Record each event with its earliest copy, earliest arrival and delivery count."""
     stream = event_deliveries(open_feed(spark, source, max_files_per_trigger)).drop("is_new")
-    run_to_batch_table(stream, checkpoint_dir,
-                       lambda df, b: write_batch(spark, df, table_dir, b), output_mode="update")
+    run_to_batch_table(stream, checkpoint_dir, _writer(spark, table_dir, EVENTS, compact_every, ["event_id"]),
+                       output_mode="update")
 
 
 def read_feed_events(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -325,17 +335,18 @@ ALERT = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("us
 
 def run_feed_high_rating_alerts(spark: SparkSession, source: str, users_folder: str, table_dir: str,
                                 checkpoint_dir: str, movie_id: int = 7, min_rating: float = 4.0,
-                                max_files_per_trigger: int | None = None) -> None:
+                                max_files_per_trigger: int | None = None, compact_every: int = 50) -> None:
     """Append an alert per distinct event rating ``movie_id`` at least ``min_rating``."""
     profiles_path = _profiles_snapshot(spark, users_folder, table_dir)
     stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
 
+    write = _writer(spark, table_dir, ALERT, compact_every)
+
     def handle(batch: DataFrame, batch_id: int) -> None:
         hits = new_events(batch).filter((F.col("movie_id") == F.lit(movie_id).cast("bigint"))
                                         & (F.col("rating") >= F.lit(float(min_rating))))
         profiles = spark.read.parquet(profiles_path).select("user_id", "gender", "age")
-        alerts = hits.join(profiles, "user_id").select(*ALERT.fieldNames())
-        write_batch(spark, alerts, table_dir, batch_id)
+        write(hits.join(profiles, "user_id").select(*ALERT.fieldNames()), batch_id)
 
     run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
 
@@ -415,7 +426,7 @@ WINDOW_COUNT = T.StructType([T.StructField("window_start", T.TimestampType()),
 
 def run_feed_windowed_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
                              watermark: str = "1 day", window: str = "1 hour",
-                             max_files_per_trigger: int | None = None) -> None:
+                             max_files_per_trigger: int | None = None, compact_every: int = 50) -> None:
     """Hourly counts per movie, each emitted once when the watermark closes its hour.
 
     Events older than the watermark (latest event time seen minus
@@ -427,7 +438,7 @@ def run_feed_windowed_counts(spark: SparkSession, source: str, table_dir: str, c
               .groupBy(F.window("event_ts", window).alias("_w"), "movie_id")
               .agg(F.count(F.lit(1)).alias("n_events"))
               .select(F.col("_w.start").alias("window_start"), "movie_id", "n_events"))
-    run_to_batch_table(counts, checkpoint_dir, lambda df, b: write_batch(spark, df, table_dir, b))
+    run_to_batch_table(counts, checkpoint_dir, _writer(spark, table_dir, WINDOW_COUNT, compact_every))
 
 
 def read_feed_windowed_counts(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_incremental_runs_with_restarts(spark, feed_env, tmp_path, name, run, re
     assert_same(read(spark, table), duck(str(tables)), sql)
 
 
-COMPACTING = [r for r in RUNS if r[0] not in ("feed_dedupe_events", "feed_late_events")]
+COMPACTING = RUNS
 
 
 @pytest.mark.parametrize("name,run,read,sql", COMPACTING, ids=[r[0] for r in COMPACTING])
@@ -95,7 +95,7 @@ def test_alerts_and_cohort_ranking_incremental(spark, feed_env, tmp_path):
     for i in range(len(FILES)):
         land(i)
         J.run_feed_high_rating_alerts(spark, f"{feed_dir}/*", str(tables), str(tmp_path / "alerts"),
-                                      str(tmp_path / "cp1"), max_files_per_trigger=1)
+                                      str(tmp_path / "cp1"), max_files_per_trigger=1, compact_every=2)
         J.run_feed_cohort_top_movies(spark, f"{feed_dir}/*", str(tables), str(tmp_path / "rank"),
                                      str(tmp_path / "cp2"), max_files_per_trigger=1)
     assert_same(J.read_feed_high_rating_alerts(spark, str(tmp_path / "alerts")), con,
