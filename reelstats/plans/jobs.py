@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from reelstats.functions.fields import trim_control
 from reelstats.operators.cohort import require_known_users
 from reelstats.operators.ranking import top_k
-from reelstats.session import shared_dir
+from reelstats.session import ensure_checkpointing, shared_dir
 from reelstats.sources import fs
 from reelstats.sources.delimited import (parse_movie_lines, parse_rating_lines, parse_user_lines,
                                          read_text_lines, valid_rows)
@@ -109,6 +109,7 @@ def cohort_top_movies_job(spark: SparkSession, users_path: str, ratings_path: st
     The cut happens before titles are joined, inside ties if need be
     (ties broken by movie id as text).
     """
+    ensure_checkpointing(spark)
     users = read_user_file(spark, users_path, min_fields=2, numbered=False)
     joined = text_cohort_ratings(users, read_rating_file(spark, ratings_path), gender)
     best = top_k(text_means(joined), k, text_by_mean())
@@ -131,6 +132,7 @@ def high_raters_job(spark: SparkSession, users_path: str, ratings_path: str, out
     A qualifying rating whose (untrimmed) user id matches no user key fails
     the job with that id, before the report is written.
     """
+    ensure_checkpointing(spark)
     ratings = read_rating_file(spark, ratings_path)
     hits = ratings.filter((F.col("movie_id") == F.lit(str(movie_id)))
                           & (F.col("rating") >= F.lit(float(min_rating))))

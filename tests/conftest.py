@@ -12,18 +12,22 @@ def data_dir(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="reelstats-test-")
     session = (SparkSession.builder.master("local[8]").appName("reelstats-tests")
                .config("spark.ui.enabled", "false")
                .config("spark.sql.shuffle.partitions", "8")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", scratch)
                .config("spark.sql.streaming.stateStore.providerClass",
                        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(scratch)
+    # Use the configured shared folder; only when none is configured, a scratch one.
+    folder = session.conf.get("spark.checkpoint.dir", None)
+    if not folder:
+        folder = tempfile.mkdtemp(prefix="reelstats-test-")
+        session.conf.set("spark.checkpoint.dir", folder)
+    if not session.sparkContext.getCheckpointDir():
+        session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
 
