@@ -9,7 +9,7 @@ from reelstats.sources.tables import read_feed, read_ratings
 from tests.conftest import data_dir
 
 
-@pytest.fixture(params=["sf0.01", "odd"])
+@pytest.fixture(params=["sf0.01", "sf0.1", "odd"])
 def folder(request):
     return data_dir(request.param)
 
@@ -54,7 +54,7 @@ def test_quartiles_within_rank_error(spark, folder):
             ranks = [i + 1 for i, x in enumerate(v) if x == got]
             assert ranks, (row.movie_id, got)
             slack = max(1.0, 0.01 * n)
-            assert min(abs(r - q * n) for r in ranks) <= slack + 1, (row.movie_id, q, got)
+            assert min(abs(r - q * n) for r in ranks) <= slack, (row.movie_id, q, got)
 
 
 def test_frequent_movies(spark, folder):
