@@ -30,7 +30,7 @@ from reelstats.operators.ranking import top_k
 from reelstats.session import ensure_checkpointing, shared_dir
 from reelstats.sources import fs
 from reelstats.sources.delimited import (parse_movie_lines, parse_rating_lines, parse_user_lines,
-                                         read_text_lines, valid_rows)
+                                         read_text_lines, valid_rows, with_id_type)
 from reelstats.sources.tsv import read_tsv, write_tsv
 
 STAGE1 = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("movie_id", T.StringType()),
@@ -46,20 +46,25 @@ def text_by_mean():
 
 # ------------------------------------------------------------ readers
 
-def read_user_file(spark: SparkSession, path: str, min_fields: int = 3, numbered: bool = True) -> DataFrame:
+def read_user_file(spark: SparkSession, path: str, min_fields: int = 3, numbered: bool = True,
+                   id_type: str = "string", on_malformed: str = "skip") -> DataFrame:
     """Valid user lines; ``numbered`` gives file-order line ids (needed for last-wins)."""
-    lines = read_text_lines(spark, path, numbered)
-    return valid_rows(parse_user_lines(lines, min_fields), ["line_id", "user_id", "gender", "age"])
+    parsed = with_id_type(parse_user_lines(read_text_lines(spark, path, numbered), min_fields),
+                          ["user_id"], id_type)
+    return valid_rows(parsed, ["line_id", "user_id", "gender", "age"], on_malformed)
 
 
-def read_rating_file(spark: SparkSession, path: str) -> DataFrame:
-    lines = read_text_lines(spark, path, numbered=False)
-    return valid_rows(parse_rating_lines(lines), ["user_id", "movie_id", "rating"])
+def read_rating_file(spark: SparkSession, path: str, id_type: str = "string",
+                     on_malformed: str = "skip") -> DataFrame:
+    parsed = with_id_type(parse_rating_lines(read_text_lines(spark, path, numbered=False)),
+                          ["user_id", "movie_id"], id_type)
+    return valid_rows(parsed, ["user_id", "movie_id", "rating"], on_malformed)
 
 
-def read_movie_file(spark: SparkSession, path: str) -> DataFrame:
-    lines = read_text_lines(spark, path, numbered=False)
-    return valid_rows(parse_movie_lines(lines), ["movie_id", "title"])
+def read_movie_file(spark: SparkSession, path: str, id_type: str = "string",
+                    on_malformed: str = "skip") -> DataFrame:
+    parsed = with_id_type(parse_movie_lines(read_text_lines(spark, path, numbered=False)), ["movie_id"], id_type)
+    return valid_rows(parsed, ["movie_id", "title"], on_malformed)
 
 
 # ------------------------------------------------------------ steps
@@ -103,17 +108,20 @@ def write_high_raters_report(result: DataFrame, path: str) -> None:
 # ------------------------------------------------------------ jobs
 
 def cohort_top_movies_job(spark: SparkSession, users_path: str, ratings_path: str, movies_path: str,
-                          out_path: str, gender: str = "F", k: int = 10) -> DataFrame:
+                          out_path: str, gender: str = "F", k: int = 10, id_type: str = "string",
+                          on_malformed: str = "skip") -> DataFrame:
     """The k movies the cohort rates highest, with titles; writes the report folder.
 
-    The cut happens before titles are joined, inside ties if need be
-    (ties broken by movie id as text).
+    The cut happens before titles are joined, inside ties if need be (ties
+    broken by movie id: as text by default, numerically with
+    ``id_type='bigint'``). Malformed lines are skipped, or fail the job with
+    ``on_malformed='error'``.
     """
     ensure_checkpointing(spark)
-    users = read_user_file(spark, users_path, min_fields=2, numbered=False)
-    joined = text_cohort_ratings(users, read_rating_file(spark, ratings_path), gender)
+    users = read_user_file(spark, users_path, 2, False, id_type, on_malformed)
+    joined = text_cohort_ratings(users, read_rating_file(spark, ratings_path, id_type, on_malformed), gender)
     best = top_k(text_means(joined), k, text_by_mean())
-    result = titled(best, read_movie_file(spark, movies_path)).checkpoint()
+    result = titled(best, read_movie_file(spark, movies_path, id_type, on_malformed)).checkpoint()
     write_top_report(result, out_path)
     return result
 

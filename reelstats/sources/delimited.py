@@ -112,7 +112,33 @@ def _keep_where(parsed: DataFrame, condition: Column, columns: list[str]) -> Dat
     return parsed.select(F.inline(F.when(condition, one)))
 
 
-def valid_rows(parsed: DataFrame, columns: list[str]) -> DataFrame:
+REASON_ID = "id is not a whole number"
+
+
+def with_id_type(parsed: DataFrame, id_columns: list[str], id_type: str = "string") -> DataFrame:
+    """Keep ids as text (``'07'`` is not ``'7'``) or read them as bigint.
+
+    With ``bigint`` an id that is not a whole number makes its line malformed.
+    """
+    if id_type == "string":
+        return parsed
+    if id_type != "bigint":
+        raise ValueError(f"id_type must be 'string' or 'bigint', not {id_type!r}")
+    out = parsed
+    bad = F.lit(False)
+    for c in id_columns:
+        out = out.withColumn(c, F.when(F.col(c).rlike(r"^[+-]?[0-9]+$"), F.col(c).try_cast("bigint")))
+        bad = bad | F.col(c).isNull()
+    return out.withColumn("reason", F.coalesce(F.col("reason"), F.when(bad, F.lit(REASON_ID))))
+
+
+def valid_rows(parsed: DataFrame, columns: list[str], on_malformed: str = "skip") -> DataFrame:
+    """The valid lines' columns; ``on_malformed='error'`` fails on the first malformed line."""
+    if on_malformed == "error":
+        message = F.concat(F.lit("malformed line '"), F.col("line"), F.lit("': "), F.col("reason"))
+        parsed = parsed.filter(F.assert_true(F.col("reason").isNull(), message).isNull())
+    elif on_malformed != "skip":
+        raise ValueError(f"on_malformed must be 'skip' or 'error', not {on_malformed!r}")
     return _keep_where(parsed, F.col("reason").isNull(), columns)
 
 

@@ -170,3 +170,20 @@ def test_command_line(spark, files, tmp_path):
 def data_dir_for_cli():
     from tests.conftest import data_dir
     return data_dir("sf0.001")
+
+
+def test_bigint_ids_cut_numerically(spark, files, tmp_path):
+    users, ratings, movies = files
+    rows = jobs.cohort_top_movies_job(spark, users, ratings, movies, str(tmp_path / "r"), k=2,
+                                      id_type="bigint").collect()
+    # As numbers, 9 < 77 < 100: the top two are 9 and the untitled 77.
+    assert [tuple(r) for r in rows] == [(9, "Nine", 5.0)]
+
+
+def test_malformed_lines_can_fail_the_job(spark, files, tmp_path):
+    users, ratings, movies = files
+    bad_movies = write_text(tmp_path, "bad_movies", MOVIES + ["7::"])
+    rows = jobs.cohort_top_movies_job(spark, users, ratings, bad_movies, str(tmp_path / "a")).collect()
+    assert len(rows) == 4
+    with pytest.raises(Exception, match="malformed line '7::': too few fields"):
+        jobs.cohort_top_movies_job(spark, users, ratings, bad_movies, str(tmp_path / "b"), on_malformed="error")
