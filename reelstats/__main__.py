@@ -48,6 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--out", required=True)
     p.add_argument("--gender", default="F")
     p.add_argument("-k", type=int, default=10)
+    p.add_argument("--id-type", choices=["string", "bigint"], default="string")
+    p.add_argument("--on-malformed", choices=["skip", "error"], default="skip")
 
     p = sub.add_parser("staged-top-movies", help="the same job through three restartable stage folders")
     p.add_argument("--users", required=True)
@@ -87,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
     from reelstats.plans import jobs
 
     if args.command == "top-movies":
-        jobs.cohort_top_movies_job(spark, args.users, args.ratings, args.movies, args.out, args.gender, args.k)
+        jobs.cohort_top_movies_job(spark, args.users, args.ratings, args.movies, args.out, args.gender, args.k,
+                                   args.id_type, args.on_malformed)
     elif args.command == "staged-top-movies":
         jobs.cohort_top_movies_staged_job(spark, args.users, args.ratings, args.movies, tuple(args.stages),
                                           args.out, args.gender, args.k)
