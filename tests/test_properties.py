@@ -31,3 +31,17 @@ def test_higher_threshold_never_adds_rows(spark):
     folder = data_dir("odd")
     counts = [cohort.high_raters(spark, folder, min_rating=t).count() for t in (3.0, 3.5, 4.0, 4.5, 5.0)]
     assert counts == sorted(counts, reverse=True)
+
+
+@pytest.mark.parametrize("query,sql", [(trends.daily_active_raters, trends.DAILY_ACTIVE_RATERS_SQL),
+                                       (trends.monthly_top_movies, trends.MONTHLY_TOP_MOVIES_SQL),
+                                       (trends.rater_retention, trends.RATER_RETENTION_SQL)])
+def test_calendar_buckets_ignore_the_session_time_zone(spark, query, sql):
+    from tests.oracle import assert_same, duck
+    folder = data_dir("sf0.01")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        assert_same(query(spark, folder), duck(folder), sql)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
