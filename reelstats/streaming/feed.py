@@ -6,8 +6,7 @@ Source
 
 Redeliveries
     An event is one ``event_id``; a redelivered copy repeats it later and
-    must count once, at its earliest arrival. Two stateful forms:
-
+    must count once, at its earliest arrival.
     :func:`event_deliveries` aggregates by event_id, keeping the earliest
     copy, its arrival time and the number of deliveries, and flags the
     micro-batch that first saw each event (:func:`new_events`). State holds
@@ -23,7 +22,8 @@ Sink
     ignored by readers. Progress lives in the query's checkpoint folder, so
     a restart resumes with no batch lost or counted twice.
     :func:`read_batch_table` returns the committed rows, optionally only the
-    latest version of each key.
+    latest version of each key. :func:`compact_batch_table` folds older
+    batches into a committed snapshot that readers start from.
 """
 
 from __future__ import annotations

@@ -11,9 +11,11 @@ Each job comes in two forms:
 Aggregating jobs record per-batch partial aggregates of the new distinct
 events (counts, sums, maxima, distinct pairs) and roll them up on read, so a
 batch costs work proportional to its own size and late events simply land
-in their own day, hour or movie whenever they arrive. The query functions
-named like the jobs run one over a folder's ``rating_feed`` table and
-return the result.
+in their own day, hour or movie whenever they arrive. Every
+``compact_every`` batches a table's rows are folded into a snapshot, so
+reads stay proportional to the number of keys. The query functions named
+like the jobs run one over a folder's ``rating_feed`` table and return the
+result.
 """
 
 from __future__ import annotations
