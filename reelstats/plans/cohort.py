@@ -44,6 +44,15 @@ def join_titles(best: DataFrame, movies: DataFrame) -> DataFrame:
     return F.broadcast(best).join(movies, "movie_id")
 
 
+def in_rank_order(ranked: DataFrame) -> DataFrame:
+    """A small ranked result in rank order: gathered into one partition and sorted there.
+
+    The rows are a top-k (a few per kept movie), so one partition is a
+    bounded gather and avoids the sampling pass of a global sort.
+    """
+    return ranked.repartition(1).sortWithinPartitions("rank", "title")
+
+
 def _cohort(spark: SparkSession, folder: str, gender: str) -> DataFrame:
     return cohort_users(current_profiles(read_users(spark, folder)), gender)
 
@@ -99,7 +108,7 @@ def top_rated_movies(spark: SparkSession, folder: str, gender: str = "F", k: int
     """The flagship: the k movies the cohort rates highest, with titles."""
     best = top_k(cohort_movie_means_query(spark, folder, gender), k, by_mean())
     titled = join_titles(best, read_movies(spark, folder))
-    return titled.orderBy("rank").select("movie_id", "title", "avg_rating")
+    return in_rank_order(titled).select("movie_id", "title", "avg_rating")
 
 
 TOP_RATED_MOVIES_SQL = f"""
@@ -113,7 +122,7 @@ def top_rated_movies_min_votes(spark: SparkSession, folder: str, gender: str = "
     """As :func:`top_rated_movies`, among movies with at least ``min_votes`` cohort ratings."""
     means = cohort_movie_means_query(spark, folder, gender).filter(F.col("n_ratings") >= min_votes)
     titled = join_titles(top_k(means, k, by_mean()), read_movies(spark, folder))
-    return titled.orderBy("rank").select("movie_id", "title", "avg_rating", "n_ratings")
+    return in_rank_order(titled).select("movie_id", "title", "avg_rating", "n_ratings")
 
 
 TOP_RATED_MOVIES_MIN_VOTES_SQL = f"""
