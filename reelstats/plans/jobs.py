@@ -87,7 +87,8 @@ def titled(best: DataFrame, movies: DataFrame) -> DataFrame:
 
 def write_top_report(result: DataFrame, path: str) -> None:
     """``mean<TAB>title`` lines in movie-id text order; the mean as single precision."""
-    lines = (result.orderBy("movie_id", "title")
+    # A top-k result: a few rows, so one sorted partition (one part file).
+    lines = (result.repartition(1).sortWithinPartitions("movie_id", "title")
              .select(F.concat(F.col("avg_rating").cast("float").cast("string"), F.lit("\t"),
                               F.col("title")).alias("value")))
     lines.write.mode("errorifexists").text(path)

@@ -22,7 +22,8 @@ def top_movies_lines(result: DataFrame) -> DataFrame:
     """Lines for a (movie_id, title, avg_rating) result, in movie-id order."""
     line = F.concat(F.col("avg_rating").cast("float").cast("string"), F.lit("\t"),
                     F.coalesce(F.col("title"), F.lit("")))
-    return result.orderBy("movie_id", "title").select(line.alias("line"))
+    # A top-k result: a few rows, so one sorted partition.
+    return result.repartition(1).sortWithinPartitions("movie_id", "title").select(line.alias("line"))
 
 
 def high_raters_lines(result: DataFrame) -> DataFrame:
