@@ -65,6 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--ratings", required=True)
     p.add_argument("--movie", default="7")
     p.add_argument("--min-rating", type=float, default=4.0)
+    p.add_argument("--on-missing", choices=["error", "drop"], default="error")
     p.add_argument("--out", required=True)
 
     p = sub.add_parser("ingest", help="raw lines into a typed table and a quarantine")
@@ -95,7 +96,8 @@ def main(argv: list[str] | None = None) -> int:
         jobs.cohort_top_movies_staged_job(spark, args.users, args.ratings, args.movies, tuple(args.stages),
                                           args.out, args.gender, args.k)
     elif args.command == "high-raters":
-        jobs.high_raters_job(spark, args.users, args.ratings, args.out, args.movie, args.min_rating)
+        jobs.high_raters_job(spark, args.users, args.ratings, args.out, args.movie, args.min_rating,
+                             args.on_missing)
     elif args.command == "ingest":
         from reelstats.plans.ingest import ingest_lines
         from reelstats.sources.delimited import read_text_lines

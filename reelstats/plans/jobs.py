@@ -135,20 +135,23 @@ def current_text_users(users: DataFrame) -> DataFrame:
 
 
 def high_raters_job(spark: SparkSession, users_path: str, ratings_path: str, out_path: str,
-                    movie_id: str = "7", min_rating: float = 4.0) -> DataFrame:
+                    movie_id: str = "7", min_rating: float = 4.0, on_missing: str = "error") -> DataFrame:
     """Every qualifying rating of one movie with the rater's id, gender and age.
 
     A qualifying rating whose (untrimmed) user id matches no user key fails
-    the job with that id, before the report is written.
+    the job with that id, before the report is written; with
+    ``on_missing='drop'`` such ratings are left out instead.
     """
+    if on_missing not in ("error", "drop"):
+        raise ValueError(f"on_missing must be 'error' or 'drop', not {on_missing!r}")
     ensure_checkpointing(spark)
     ratings = read_rating_file(spark, ratings_path)
     hits = ratings.filter((F.col("movie_id") == F.lit(str(movie_id)))
                           & (F.col("rating") >= F.lit(float(min_rating))))
     users = current_text_users(read_user_file(spark, users_path, min_fields=3))
-    joined = hits.join(users, hits.user_id == users._ukey, "left").withColumn(
-        "_known", F.col("_ukey").isNotNull())
-    checked = require_known_users(joined, "_known", "user_id")
+    how = "left" if on_missing == "error" else "inner"
+    joined = hits.join(users, hits.user_id == users._ukey, how).withColumn("_known", F.col("_ukey").isNotNull())
+    checked = require_known_users(joined, "_known", "user_id") if on_missing == "error" else joined
     result = checked.select(F.col("_ukey").alias("user_id"), "gender", "age", "rating").checkpoint()
     write_high_raters_report(result, out_path)
     return result

@@ -72,6 +72,9 @@ def test_high_raters_job_fails_on_unknown_user_and_writes_nothing(spark, files,
     with pytest.raises(Exception, match="unknown user id: '99'"):
         jobs.high_raters_job(spark, users, ratings, out, movie_id="40")
     assert not os.path.exists(out)
+    kept = jobs.high_raters_job(spark, users, ratings, out, movie_id="40", min_rating=3, on_missing="drop")
+    assert sorted(tuple(r) for r in kept.collect()) == [("1", "M", "25", 3.0)]
+    assert read_lines_of(out) == ["1M25\trat~3"]
 
 
 def test_staged_job_resumes(spark, files, tmp_path):
