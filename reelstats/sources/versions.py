@@ -1,9 +1,9 @@
 """Tables kept as committed versions: replace or merge without deleting files.
 
-A table folder holds ``version=<n>_batch=<tag>`` subfolders. A version
-counts once Spark's commit marker is in it, so a write cut short leaves the
-previous version current, and readers always take the newest committed
-version. Replacing a table writes the next version; old versions stay until
+A table folder holds ``version=<n>_batch=<tag>/attempt=<id>`` subfolders.
+A version counts once one of its attempts carries Spark's commit marker, so
+a write cut short leaves the previous version current (and a retry writes a
+fresh attempt), and readers always take the newest committed version. Replacing a table writes the next version; old versions stay until
 an operator retires them. The tag names what the version applied, so a
 batch can be merged at most once.
 """
@@ -21,13 +21,22 @@ from reelstats.sources import fs
 _VERSION = re.compile(r"version=(\d+)_batch=([^/]+)$")
 
 
+def _committed_attempt(spark: SparkSession, version_dir: str) -> str | None:
+    for attempt in fs.subfolders(spark, version_dir):
+        if fs.is_committed(spark, attempt):
+            return attempt
+    return None
+
+
 def committed_versions(spark: SparkSession, table_dir: str) -> list[tuple[int, str, str]]:
-    """(number, tag, path) of each committed version, oldest first."""
+    """(number, tag, data folder) of each committed version, oldest first."""
     found = []
     for path in fs.subfolders(spark, table_dir):
         m = _VERSION.search(path.rstrip("/"))
-        if m and fs.is_committed(spark, path):
-            found.append((int(m.group(1)), m.group(2), path))
+        if m:
+            attempt = _committed_attempt(spark, path)
+            if attempt is not None:
+                found.append((int(m.group(1)), m.group(2), attempt))
     return sorted(found)
 
 
@@ -40,7 +49,8 @@ def write_version(spark: SparkSession, df: DataFrame, table_dir: str, tag: str |
     """Write ``df`` as the next version of the table and return its folder."""
     versions = committed_versions(spark, table_dir)
     number = versions[-1][0] + 1 if versions else 0
-    path = f"{table_dir.rstrip('/')}/version={number}_batch={tag or uuid.uuid4().hex[:12]}"
+    path = (f"{table_dir.rstrip('/')}/version={number}_batch={tag or uuid.uuid4().hex[:12]}"
+            f"/attempt={uuid.uuid4().hex[:12]}")
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

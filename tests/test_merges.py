@@ -49,3 +49,16 @@ def test_rewrites_replace_without_deleting(spark, tmp_path):
     trends.write_ratings_by_month(spark, ratings, months)
     trends.write_ratings_by_month(spark, ratings, months)
     assert trends.read_ratings_by_month(spark, months).count() == ratings.count()
+
+
+def test_merge_retried_after_a_cut_short_write(spark, tmp_path):
+    import os
+    ratings = spark.read.schema(RATINGS).parquet(f"{data_dir('odd')}/ratings.parquet")
+    table = str(tmp_path / "agg")
+    merges.write_movie_aggregates(spark, ratings, table)
+    # A merge that died while writing: its folder exists but holds no commit marker.
+    os.makedirs(os.path.join(table, "version=1_batch=b1", "attempt=cut"))
+    assert merges.merge_movie_aggregates(spark, table, ratings, "b1")
+    got = {r.movie_id: r.n_ratings for r in merges.read_movie_aggregates(spark, table).collect()}
+    once = {r.movie_id: r.n_ratings for r in merges.movie_sums(ratings).collect()}
+    assert got == {k: 2 * v for k, v in once.items()}
