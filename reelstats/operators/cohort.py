@@ -1,9 +1,8 @@
 """Cohorts of users and the ratings joined to them.
 
-Joins are plain equi-joins; Spark picks broadcast or sort-merge from the
-sizes it measures at run time (adaptive execution), and splits skewed
-partitions of a sort-merge join (one heavy user may hold a large share of
-all ratings).
+Ratings join per-user tables with :func:`join_spreading_heavy_keys`: Spark
+still picks broadcast or sort-merge from measured sizes, and the ratings of
+a user holding a large share of all rows are spread over many tasks.
 """
 
 from __future__ import annotations
@@ -11,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelstats.operators.skew import join_spreading_heavy_keys
+
 
 def _literal_like(df: DataFrame, column: str, value) -> Column:
     """``value`` cast to the column's own type, so '030' never equals 30."""
@@ -33,7 +34,8 @@ def cohort_ratings(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
     A user listed several times in the cohort matches once per listing;
     ratings by users outside it never appear.
     """
-    return ratings.join(cohort.select("user_id"), "user_id").select("user_id", "movie_id", "rating")
+    needed = ratings.select("user_id", "movie_id", "rating")
+    return join_spreading_heavy_keys(needed, cohort.select("user_id"), "user_id")
 
 
 def high_ratings(ratings: DataFrame, movie_id, min_rating: float = 4.0) -> DataFrame:
@@ -50,7 +52,7 @@ def with_profiles(ratings: DataFrame, profiles: DataFrame, how: str = "left") ->
     (``how='inner'``).
     """
     prof = profiles.select("user_id", "gender", "age", F.lit(True).alias("user_known"))
-    joined = ratings.join(prof, "user_id", how)
+    joined = join_spreading_heavy_keys(ratings, prof, "user_id", how)
     return joined.withColumn("user_known", F.coalesce(F.col("user_known"), F.lit(False)))
 
 

@@ -24,6 +24,7 @@ from reelstats.operators.cohort import (cohort_ratings, cohort_users, high_ratin
                                         with_profiles)
 from reelstats.operators.profiles import current_profiles
 from reelstats.operators.ranking import top_k, top_k_per_group
+from reelstats.operators.skew import join_spreading_heavy_keys
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL
 from reelstats.sources.tables import read_movies, read_ratings, read_users
 
@@ -136,7 +137,8 @@ JOIN movies m ON b.movie_id = m.movie_id
 def top_rated_movies_by_cohort(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """For every (gender, age) group of current profiles, its k best movies."""
     profiles = current_profiles(read_users(spark, folder)).select("user_id", "gender", "age")
-    joined = rated(read_ratings(spark, folder)).join(profiles, "user_id")
+    ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
+    joined = join_spreading_heavy_keys(ratings, profiles, "user_id")
     means = joined.groupBy("gender", "age", "movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
     best = top_k_per_group(means, ["gender", "age"], k, by_mean())
@@ -159,7 +161,7 @@ def high_raters(spark: SparkSession, folder: str, movie_id=7, min_rating: float
     The movie and rating predicates reach the ratings scan; only the
     surviving rows meet the profile lookup. Raters unknown to ``users`` drop.
     """
-    hits = high_ratings(read_ratings(spark, folder), movie_id, min_rating)
+    hits = high_ratings(read_ratings(spark, folder), movie_id, min_rating).select("user_id", "rating")
     joined = with_profiles(hits, current_profiles(read_users(spark, folder)), how="inner")
     return joined.select("user_id", "gender", "age", "rating")
 
@@ -186,7 +188,8 @@ FROM ratings r LEFT JOIN ({CURRENT_PROFILES_SQL}) u ON r.user_id = u.user_id
 def gender_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie rated by both: female and male means, counts, and their gap."""
     profiles = current_profiles(read_users(spark, folder)).filter(F.col("gender").isin("F", "M"))
-    joined = rated(read_ratings(spark, folder)).join(profiles.select("user_id", "gender"), "user_id")
+    ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
+    joined = join_spreading_heavy_keys(ratings, profiles.select("user_id", "gender"), "user_id")
     is_f, is_m = F.col("gender") == "F", F.col("gender") == "M"
     per_movie = joined.groupBy("movie_id").agg(
         F.avg(F.when(is_f, F.col("rating"))).alias("f_avg"),
@@ -214,7 +217,8 @@ WHERE f_n > 0 AND m_n > 0
 def age_group_movie_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie and current age group of its raters: mean and count."""
     profiles = current_profiles(read_users(spark, folder)).select("user_id", "age")
-    joined = rated(read_ratings(spark, folder)).join(profiles, "user_id")
+    ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
+    joined = join_spreading_heavy_keys(ratings, profiles, "user_id")
     return joined.groupBy("movie_id", "age").agg(F.avg("rating").alias("avg_rating"),
                                                  F.count("rating").alias("n_ratings"))
 

@@ -9,6 +9,7 @@ from reelstats.operators.cohort import rated
 from reelstats.operators.profiles import user_history
 from reelstats.operators.ranking import global_dense_rank, global_row_number
 from reelstats.operators.running import running_totals
+from reelstats.operators.skew import join_spreading_heavy_keys
 from reelstats.plans.cohort import by_mean, movie_means
 from reelstats.sources.tables import read_ratings, read_users
 
@@ -114,9 +115,10 @@ FROM (SELECT movie_id, avg(rating) AS avg_rating, count(*) AS n_ratings
 
 def user_rating_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: mean of (rating - the movie's mean rating), and the number of ratings."""
-    ratings = rated(read_ratings(spark, folder))
+    ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
     means = movie_means(ratings).select("movie_id", F.col("avg_rating").alias("_movie_mean"))
-    dev = ratings.join(means, "movie_id").select("user_id", (F.col("rating") - F.col("_movie_mean")).alias("_d"))
+    joined = join_spreading_heavy_keys(ratings, means, "movie_id")
+    dev = joined.select("user_id", (F.col("rating") - F.col("_movie_mean")).alias("_d"))
     return dev.groupBy("user_id").agg(F.avg("_d").alias("bias"), F.count(F.lit(1)).alias("n_ratings"))
 
 

@@ -47,10 +47,22 @@ def test_shares_use_a_scalar_total_not_a_window(spark, folder, query):
     assert "Window" not in text and "Subquery" in text
 
 
+def simple_plan(df) -> str:
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
+
+
 @pytest.mark.parametrize("query", [stats.median_rating_by_movie, stats.running_movie_mean,
-                                   cohort.top_rated_movies_by_cohort, trends.monthly_top_movies])
-def test_no_single_partition_stage(spark, folder, query):
-    assert "SinglePartition" not in plan(query(spark, folder))
+                                   cohort.top_rated_movies_by_cohort, trends.monthly_top_movies,
+                                   cohort.ratings_with_users, stats.user_rating_bias])
+def test_single_partition_only_for_scalar_totals(spark, folder, query):
+    """Rows gather into one task only as one partial count per partition."""
+    lines = simple_plan(query(spark, folder)).splitlines()
+    for i, line in enumerate(lines):
+        if "Exchange SinglePartition" in line:
+            assert "HashAggregate(keys=[]" in lines[i + 1], "\n".join(lines[i - 1:i + 3])
 
 
 def test_running_totals_split_heavy_movies(spark, folder):
