@@ -35,6 +35,27 @@ def heavy_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) ->
     return counts.filter(F.col("_n") >= F.lit(min_share) * total).select(key)
 
 
+def salt_large_side(large: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
+    """Add ``_salt``: a row hash over ``salts`` for rows of heavy keys, else 0."""
+    tagged = large.join(hot, key, "left")
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in large.columns])
+    return tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
+                             .otherwise(F.lit(0)).cast("int")).drop("_hot")
+
+
+def replicate_small_side(small: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
+    """Add ``_salt``: every salt for rows of heavy keys, else 0 only."""
+    return (small.join(hot, key, "left")
+            .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
+                                           .otherwise(F.array(F.lit(0)))))
+            .drop("_hot"))
+
+
+def heavy_key_list(large: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+    """The heavy keys flagged ``_hot``, marked for broadcast (at most ``1 / min_share`` rows)."""
+    return F.broadcast(heavy_keys(large, key, min_share).withColumn("_hot", F.lit(True)))
+
+
 def join_spreading_heavy_keys(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
                               min_share: float = DEFAULT_MIN_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
     """``large.join(small, key, how)`` for a ``small`` side with one row per key.
@@ -42,13 +63,7 @@ def join_spreading_heavy_keys(large: DataFrame, small: DataFrame, key: str, how:
     ``how`` is one of inner, left, left_semi or left_anti (the large side is
     kept whole). Rows and their order of columns are those of the plain join.
     """
-    hot = F.broadcast(heavy_keys(large, key, min_share).withColumn("_hot", F.lit(True)))
-    tagged = large.join(hot, key, "left")
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in large.columns])
-    salted = tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
-                               .otherwise(F.lit(0)).cast("int")).drop("_hot")
-    spread = (small.join(hot, key, "left")
-              .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                             .otherwise(F.array(F.lit(0)))))
-              .drop("_hot"))
+    hot = heavy_key_list(large, key, min_share)
+    salted = salt_large_side(large, key, hot, salts)
+    spread = replicate_small_side(small, key, hot, salts)
     return salted.join(spread, [key, "_salt"], how).drop("_salt")

@@ -9,7 +9,8 @@ from reelstats.operators.cohort import rated
 from reelstats.operators.profiles import user_history
 from reelstats.operators.ranking import global_dense_rank, global_row_number
 from reelstats.operators.running import running_totals
-from reelstats.operators.skew import join_spreading_heavy_keys
+from reelstats.operators.skew import (DEFAULT_SALTS, heavy_key_list, join_spreading_heavy_keys,
+                                      replicate_small_side, salt_large_side)
 from reelstats.plans.cohort import by_mean, movie_means
 from reelstats.sources.tables import read_ratings, read_users
 
@@ -157,14 +158,18 @@ def ratings_with_user_as_of(spark: SparkSession, folder: str) -> DataFrame:
     rating; intervals of versions sharing one updated_at are empty except the
     last, so at most one matches.
     """
-    history = user_history(read_users(spark, folder)).select(
-        F.col("user_id").alias("_uid"), "gender", "age", "valid_from", "valid_to")
+    history = user_history(read_users(spark, folder)).select("user_id", "gender", "age", "valid_from", "valid_to")
     ratings = read_ratings(spark, folder)
-    cond = ((ratings.user_id == history._uid) & (ratings.ts >= history.valid_from)
-            & (history.valid_to.isNull() | (ratings.ts < history.valid_to)))
-    joined = ratings.join(history, cond, "left")
-    return joined.select("user_id", "movie_id", "rating", "ts", "gender", "age",
-                         F.col("_uid").isNotNull().alias("matched"))
+    # Heavy users' ratings are spread over salts; their versions are repeated per salt.
+    hot = heavy_key_list(ratings, "user_id")
+    salted = salt_large_side(ratings, "user_id", hot, DEFAULT_SALTS).alias("r")
+    versions = replicate_small_side(history, "user_id", hot, DEFAULT_SALTS).alias("h")
+    cond = ((F.col("r.user_id") == F.col("h.user_id")) & (F.col("r._salt") == F.col("h._salt"))
+            & (F.col("r.ts") >= F.col("h.valid_from"))
+            & (F.col("h.valid_to").isNull() | (F.col("r.ts") < F.col("h.valid_to"))))
+    joined = salted.join(versions, cond, "left")
+    return joined.select("r.user_id", "r.movie_id", "r.rating", "r.ts", "h.gender", "h.age",
+                         F.col("h.user_id").isNotNull().alias("matched"))
 
 
 RATINGS_WITH_USER_AS_OF_SQL = """
