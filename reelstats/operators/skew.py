@@ -58,10 +58,12 @@ def heavy_key_list(large: DataFrame, key: str, min_share: float = DEFAULT_MIN_SH
 
 def join_spreading_heavy_keys(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
                               min_share: float = DEFAULT_MIN_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """``large.join(small, key, how)`` for a ``small`` side with one row per key.
+    """The same rows as ``large.join(small, key, how)``, with heavy keys spread.
 
-    ``how`` is one of inner, left, left_semi or left_anti (the large side is
-    kept whole). Rows and their order of columns are those of the plain join.
+    ``how`` is one of inner, left, left_semi or left_anti. ``small`` may hold
+    several rows per key (each is repeated once per salt for a heavy key),
+    so multiplicities are those of the plain join; null keys match nothing,
+    as in the plain join.
     """
     hot = heavy_key_list(large, key, min_share)
     salted = salt_large_side(large, key, hot, salts)
