@@ -31,7 +31,8 @@ DEFAULT_SALTS = 64
 def heavy_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
     """Keys holding at least ``min_share`` of the rows (at most ``1 / min_share`` of them)."""
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = df.select(F.count(F.lit(1))).scalar()
+    # The total comes from the same per-key counts, so the large side is read once for both.
+    total = counts.select(F.sum("_n")).scalar()
     return counts.filter(F.col("_n") >= F.lit(min_share) * total).select(key)
 
 
