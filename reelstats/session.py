@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -23,17 +22,21 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "reelstats",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+def build_session(master: str | None = None, app_name: str = "reelstats",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
     """Create (or reuse) a session with the recommended settings.
 
-    On a cluster, pass the master through spark-submit instead and size
-    ``shuffle_partitions`` so one partition of the largest shuffle fits in
-    executor memory (roughly input bytes / 128 MB).
+    The master and the number of shuffle partitions are those submitted with
+    the application; pass them here only to override that. Without a submitted
+    master Spark itself runs locally on all cores. Size the shuffle partitions
+    so that one partition of the largest shuffle fits in executor memory
+    (roughly input bytes / 128 MB).
     """
-    builder = (SparkSession.builder.master(master).appName(app_name)
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.shuffle.partitions", str(shuffle_partitions)))
+    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    if master is not None:
+        builder = builder.master(master)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     return builder.getOrCreate()
@@ -42,19 +45,13 @@ def build_session(master: str = "local[*]", app_name: str = "reelstats",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written stage tables.
 
-    Taken from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    in local mode (a local run or a test) is a fresh local folder made and
-    recorded there, so that every later call in the session agrees. On a
-    cluster an unset folder is an error: a machine-local folder would not be
-    visible to other executors and would not survive losing one.
+    This is the setting ``spark.checkpoint.dir``, or else the folder given to
+    ``SparkContext.setCheckpointDir``. With neither there is no folder that
+    every executor is known to see, which is an error.
     """
-    path = spark.conf.get(CHECKPOINT_CONF, None)
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
-            raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder on shared storage")
-        path = tempfile.mkdtemp(prefix="reelstats-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
     return path.rstrip("/")
 
 
@@ -63,9 +60,7 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-
 def ensure_checkpointing(spark: SparkSession) -> None:
     """Point ``DataFrame.checkpoint()`` at the shared folder if nothing else has."""
-    path = shared_dir(spark)
     if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(f"{path}/checkpoints")
+        spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/checkpoints")

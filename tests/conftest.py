@@ -22,12 +22,8 @@ def spark():
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     # Use the configured shared folder; only when none is configured, a scratch one.
-    folder = session.conf.get("spark.checkpoint.dir", None)
-    if not folder:
-        folder = tempfile.mkdtemp(prefix="reelstats-test-")
-        session.conf.set("spark.checkpoint.dir", folder)
     if not session.sparkContext.getCheckpointDir():
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="reelstats-test-"))
     yield session
     session.stop()
 
