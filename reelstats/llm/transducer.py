@@ -4,8 +4,8 @@ Byte-pair encoding has two properties that make it a finite-state job. For
 every prefix of a piece there is exactly one last token, and a token may
 follow another one exactly if merging the bytes of the two gives those two
 tokens back. A state therefore holds only what later tokens can depend on: the
-bytes from the first place where a later token may still start, and the last
-token before each such place. Each move reads a byte and names the last token
+bytes from the first place where a later token may still start, and what the
+token before each such place could still merge with. Each move reads a byte and names the last token
 up to it. A token is settled, and emitted, once the ways back from all open
 places run through it; tokens are short, so that takes a bounded number of
 bytes. States and moves are made when a text first needs them and then reused.
@@ -33,7 +33,7 @@ class _State(dict):
     """Moves by byte, as (next state, id of the last token, its length), made when first asked for.
 
     ``places``: for each place where a later token may start, how far back it
-    is and the token before it.
+    is and the parts at the end of the token before it that may still matter.
     """
 
     __slots__ = ("machine", "text", "places")
@@ -52,7 +52,9 @@ class Transducer:
 
     def __init__(self, ranks: dict[bytes, int], max_states: int = MAX_STATES):
         self.ranks = ranks
-        self.starts = {token[:n] for token in ranks for n in range(len(token))}
+        self.starts: dict[bytes, int] = {}  # each proper start of a token, with the lowest rank it leads to
+        for token, rank in sorted(ranks.items(), key=lambda x: -x[1]):
+            self.starts.update(dict.fromkeys((token[:n] for n in range(len(token))), rank))
         self.max_states = max_states
         self.states: dict[tuple, _State] = {}
         self.edges: dict[bytes, tuple[list, list] | None] = {}
@@ -61,7 +63,7 @@ class Transducer:
         known = self.ranks.get(piece)
         if known is not None:
             return [known]
-        state, out, read = self._state(b"", ((0, None),)), [], []
+        state, out, read = self._state(b"", ((0, ()),)), [], []
         for start in range(0, len(piece), SETTLE_EVERY):
             if start:
                 settled = self._settled(read, state)
@@ -115,20 +117,23 @@ class Transducer:
             self.edges[token] = None if len(parts) > 1 else ([*left, (token, none)], [*right, (token, none)])
         return self.edges[token]
 
-    def _follows(self, first: bytes | None, second: bytes) -> bool:
+    def _follows(self, before: tuple, token: bytes) -> bool:
         """Whether no merge across the border comes before those inside the two tokens."""
-        if first is None:
-            return True
         ranks, none = self.ranks, len(self.ranks)
-        starts = self._edges(second)[0]
-        for a, ends_a in self._edges(first)[1]:
-            for b, ends_b in starts:
+        for a, ends_a in before:
+            for b, ends_b in self._edges(token)[0]:
                 rank = ranks.get(a + b, none)
                 # Of two equal merges the left one comes first.
                 if rank < ends_a and rank <= ends_b and rank != none:
                     return False
         return True
 
+    def _matters(self, before: tuple, since: bytes) -> tuple:
+        """Of the parts before a place, those that may merge with what starts there, given its bytes so far."""
+        starts, ranks, none = self.starts, self.ranks, len(self.ranks)
+        return tuple([(a, ends) for a, ends in before if starts.get(a + since, none) < ends
+                      or any(ranks.get(a + since[:n], none) < ends for n in range(1, len(since) + 1))])
+
     def _state(self, text: bytes, places: tuple) -> _State:
         state = self.states.get((text, places))
         if state is None:
@@ -141,13 +146,13 @@ class Transducer:
         text = state.text + bytes((byte,))
         size, ranks, starts = len(text) - 1, self.ranks, self.starts
         found, places = None, []
-        for back, previous in state.places:
+        for back, before in state.places:
             token = text[size - back:]
-            if found is None and token in ranks and self._edges(token) and self._follows(previous, token):
+            if found is None and token in ranks and self._edges(token) and self._follows(before, token):
                 found = token
             if token in starts:
-                places.append((back + 1, previous))
+                places.append((back + 1, self._matters(before, token)))
         if found is None:
             raise ValueError("the vocabulary lacks a single byte")
-        places.append((0, found))
+        places.append((0, self._matters(self._edges(found)[1], b"")))
         return self._state(text[size + 1 - places[0][0]:], tuple(places)), ranks[found], len(found)
