@@ -73,8 +73,9 @@ def drop_repeated_runs(df: DataFrame, key: str, text: str = "text", least: int =
     runs = repeated_runs(lines.select(F.struct("key", "row", "at").alias("place"), F.md5("line").alias("line")), least)
     parts, starts, ends = (free_name(df, name) for name in ("lines", "starts", "ends"))
     none = F.array().cast("array<int>")
-    cut = (rows.join(runs.select(F.col("row").alias(row), F.col("starts").alias(starts), F.col("ends").alias(ends)),
-                     row, "left")
+    found = runs.select(F.col("row").alias(row), F.col("starts").alias(starts), F.col("ends").alias(ends))
+    # Runs grow with the texts, so both sides are dealt out by row at every size.
+    cut = (rows.join(found.hint("merge"), row, "left")
            .withColumns({parts: split, starts: F.coalesce(starts, none), ends: F.coalesce(ends, none)}))
     # What stays lies between the end of one run and the start of the next.
     between = F.zip_with(F.concat(F.array(F.lit(0)), ends), F.concat(starts, F.array(F.size(parts))),
