@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 from typing import NamedTuple
 
@@ -16,8 +17,8 @@ HIDDEN = "script|style|noscript|template|title|textarea|iframe|svg|math|object|s
 
 # No part of a tag reaches far beyond the next "<", so bad markup takes no longer than good markup.
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <(?:{HIDDEN})\b[^>]*+(?:(?<=/)>|>.*?(?:</(?:{HIDDEN})\b[^>]*+>|\Z))
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<rest>(?:[^<>"']++|"[^"]{{0,9999}}+"|'[^']{{0,9999}}+')*+|[^<>]*+)> | <[!?/][^>]*+>""",
+    rf"""<!--.*?(?:-->|\Z) | <(?:{HIDDEN})\b[^<>]*+(?:(?<=/)>|>.*?(?:</(?:{HIDDEN})\b[^<>]*+>|\Z))
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>(?:[^<>"']++|"[^"]{{0,9999}}+"|'[^']{{0,9999}}+')*+|[^<>]*+)> | <[!?/][^<>]*+>""",
     re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")
@@ -25,7 +26,7 @@ _PARTS = re.compile(r"[a-z]+")
 
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]  # tags from the outside in, each followed by the words of its class, id and role
+    path: tuple[str, ...]  # tags from the outside in, each followed by the words of its class, id and role; none twice
     leaf: str
     link_chars: int
 
@@ -33,7 +34,8 @@ class Block(NamedTuple):
 def blocks(html: str) -> list[Block]:
     """The visible text of a page, block by block, with white space made single. Bad markup never fails."""
     out, parts, links = [], [], 0
-    open_tags: list[tuple[str, tuple[str, ...]]] = []
+    open_tags: list[tuple[str, tuple[str, ...]]] = [("", ())]
+    depth = Counter()
     in_link = False
 
     def close_block() -> None:
@@ -41,8 +43,8 @@ def blocks(html: str) -> list[Block]:
         if parts:
             text = " ".join("".join(parts).split())
             if text:
-                path = tuple(dict.fromkeys(name for _, names in open_tags for name in names))
-                out.append(Block(text, path, open_tags[-1][0] if open_tags else "", min(links, len(text))))
+                leaf, path = open_tags[-1]
+                out.append(Block(text, path, leaf, min(links, len(text))))
             parts.clear()
         links = 0
 
@@ -67,14 +69,19 @@ def blocks(html: str) -> list[Block]:
             close_block()
             in_link = False
             if found["end"]:
-                if any(tag == name for name, _ in open_tags):
-                    while open_tags.pop()[0] != tag:
-                        pass
+                while depth[tag]:
+                    ended = open_tags.pop()[0]
+                    depth[ended] -= 1
+                    if ended == tag:
+                        break
             elif tag not in EMPTY and not found["rest"].endswith("/"):
-                if open_tags and open_tags[-1][0] in ("p", "li") and tag in (open_tags[-1][0], "p"):
-                    open_tags.pop()  # a paragraph or item ends where the next one starts
+                if tag in ("p", "li") and open_tags[-1][0] == tag:
+                    depth[open_tags.pop()[0]] -= 1  # a paragraph or item ends where the next one starts
                 names = " ".join(x for groups in _NAMES.findall(found["rest"]) for x in groups).lower()
-                open_tags.append((tag, (tag, *_PARTS.findall(names))))
+                outer = open_tags[-1][1]
+                new = [name for name in dict.fromkeys((tag, *_PARTS.findall(names))) if name not in outer]
+                open_tags.append((tag, (*outer, *new) if new else outer))
+                depth[tag] += 1
     add(html[at:])
     close_block()
     return out

@@ -17,7 +17,7 @@ def test_blocks():
         ("i", ("div", "x", "ul", "li"), 0), ("j", ("div", "x"), 0)]
 
 
-@pytest.mark.parametrize("bad", ["<", '<a "', "<p>", "<script>", "<!--", '<div class="', "</div>", "&", "<b"])
+@pytest.mark.parametrize("bad", ["<", '<a "', "<p>", "<script>", "<!--", '<div class="', "</div>", "&", "<b", "<div>x", "<script ", "<!"])
 def test_bad_markup_takes_no_longer_than_good(bad):
     start = time.process_time()
     blocks(bad * 50_000)
