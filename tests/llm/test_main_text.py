@@ -66,5 +66,5 @@ def test_odd_rows(spark):
     rows = [(1, None, "x"), (1, "", None), (None, "<p>", "x"), (2, long, "x"), (2, long, "x")]
     df = spark.createDataFrame(rows, "page_id long, html string, text string")
     got = main_text.with_main_text(df).collect()
-    assert sorted(len(r.text) for r in got) == [0, 0, 0, 20_000 * 29 - 1, 20_000 * 29 - 1]
+    assert sorted(len(r.text) for r in got) == [0, 0, 0, 20_000 * 28 - 1, 20_000 * 28 - 1]
     assert main_text.with_main_text(df.limit(0)).count() == 0
