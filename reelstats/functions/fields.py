@@ -17,8 +17,8 @@ FIELD_SEPARATOR = "::"
 DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # A whole number of epoch seconds.
 WHOLE_PATTERN = r"^[+-]?[0-9]+$"
-# Largest epoch second that still renders as a four-digit year (9999-12-31).
-MAX_EPOCH_SECONDS = 253402300799
+# Largest epoch second that fits a timestamp, which counts microseconds in 64 bits.
+MAX_EPOCH_SECONDS = (2**63 - 1) // 1_000_000
 
 
 def strip_trailing_cr(line: Column) -> Column:
@@ -68,8 +68,9 @@ def is_decimal(text: Column) -> Column:
 
 
 def decimal_value(text: Column) -> Column:
-    """The double value of a finite decimal number, else null."""
-    return F.when(is_decimal(text), text.try_cast("double"))
+    """The double value of a decimal number, else null; also null where it is too large for a double."""
+    value = text.try_cast("double")
+    return F.when(is_decimal(text) & (F.abs(value) < F.lit(float("inf"))), value)
 
 
 def whole_value(text: Column) -> Column:
@@ -78,8 +79,8 @@ def whole_value(text: Column) -> Column:
 
 
 def seconds_ts(secs: Column) -> Column:
-    """A UTC timestamp from epoch seconds within the four-digit-year range, else null."""
-    return F.when(F.abs(secs) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
+    """A UTC timestamp from epoch seconds, null beyond what a timestamp can hold."""
+    return F.when(secs.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(secs))
 
 
 def epoch_seconds_ts(text: Column) -> Column:

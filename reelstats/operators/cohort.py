@@ -1,8 +1,8 @@
 """Cohorts of users and the ratings joined to them.
 
-Ratings join per-user tables with :func:`join_spreading_heavy_keys`: Spark
-still picks broadcast or sort-merge from measured sizes, and the ratings of
-a user holding a large share of all rows are spread over many tasks.
+Ratings join per-user tables with :func:`join_written`: Spark picks broadcast
+or sort-merge from measured sizes, and adaptive execution splits the ratings
+of a user who holds a large share of all rows.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelstats.operators.skew import join_spreading_heavy_keys
+from reelstats.operators.skew import join_written
 
 
 def _literal_like(df: DataFrame, column: str, value) -> Column:
@@ -35,7 +35,7 @@ def cohort_ratings(ratings: DataFrame, cohort: DataFrame) -> DataFrame:
     ratings by users outside it never appear.
     """
     needed = ratings.select("user_id", "movie_id", "rating")
-    return join_spreading_heavy_keys(needed, cohort.select("user_id"), "user_id")
+    return join_written(needed, cohort.select("user_id"), "user_id")
 
 
 def high_ratings(ratings: DataFrame, movie_id, min_rating: float = 4.0) -> DataFrame:
@@ -52,7 +52,7 @@ def with_profiles(ratings: DataFrame, profiles: DataFrame, how: str = "left") ->
     (``how='inner'``).
     """
     prof = profiles.select("user_id", "gender", "age", F.lit(True).alias("user_known"))
-    joined = join_spreading_heavy_keys(ratings, prof, "user_id", how)
+    joined = join_written(ratings, prof, "user_id", how)
     return joined.withColumn("user_known", F.coalesce(F.col("user_known"), F.lit(False)))
 
 

@@ -3,13 +3,11 @@
 A window partitioned by the key alone would put a hot key -- say one movie
 holding a third of all ratings -- into a single task. Instead:
 
-1. rows are pre-aggregated per (key, order value) with map-side combine;
-2. the pre-aggregated rows are range-partitioned on (key, order value) and
-   materialised once with their partition ids, so a hot key is spread over
-   several partitions, and prefix sums are taken inside each (partition,
-   key) slice;
-3. per (partition, key) totals -- at most one row per key plus one per
-   partition -- give each slice the sum of all earlier slices of its key.
+1. rows are range-partitioned on (key, order value) and materialised once with
+   their partition ids, so a hot key is spread over several partitions;
+2. totals run inside each (partition, key) slice;
+3. only the first key of a partition can have earlier slices, so what these
+   add up to is one row per partition at most, which is broadcast.
 """
 
 from __future__ import annotations
@@ -21,22 +19,19 @@ from reelstats.operators.ranking import range_partitions
 
 
 def running_totals(df: DataFrame, key: str, order: str, sums: dict[str, str]) -> DataFrame:
-    """Per (key, order value): cumulative sums over rows of the key with order <= it.
+    """Each row of ``df`` with cumulative sums over the rows of its key up to and including its order value.
 
     ``sums`` maps an output name to an input column to sum (use a literal 1
     column for counts). Rows that tie on the order value are all included,
-    as in a RANGE window. Returns one row per distinct (key, order value).
+    as in a RANGE window.
     """
-    step = df.groupBy(key, order).agg(*[F.sum(src).alias(out) for out, src in sums.items()])
-    ranged = range_partitions(step, [key, order])
-    inside = Window.partitionBy("_pid", key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("_pid", key)
-    local = ranged.select(key, order, "_pid",
-                          *[F.sum(out).over(inside).alias(out) for out in sums],
-                          *[F.sum(out).over(whole).alias(f"_slice_{out}") for out in sums])
-    slices = local.groupBy("_pid", key).agg(*[F.max(f"_slice_{out}").alias(out) for out in sums])
+    ranged = range_partitions(df, [key, order])
+    inside = Window.partitionBy("_pid", key).orderBy(order).rangeBetween(Window.unboundedPreceding, 0)
+    slices = ranged.groupBy("_pid", key).agg(*[F.sum(src).alias(out) for out, src in sums.items()])
     earlier = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = slices.select("_pid", key, *[F.coalesce(F.sum(out).over(earlier), F.lit(0))
-                                           .alias(f"_off_{out}") for out in sums])
-    joined = local.drop(*[f"_slice_{out}" for out in sums]).join(offsets, ["_pid", key])
-    return joined.select(key, order, *[(F.col(out) + F.col(f"_off_{out}")).alias(out) for out in sums])
+    offsets = (slices.select("_pid", key, F.row_number().over(Window.partitionBy(key).orderBy("_pid")).alias("_slice"),
+                             *[F.sum(out).over(earlier).alias(f"_before_{out}") for out in sums])
+               .filter("_slice > 1").drop("_slice"))
+    totals = ranged.select("*", *[F.sum(src).over(inside).alias(out) for out, src in sums.items()])
+    return totals.join(F.broadcast(offsets), ["_pid", key], "left").select(
+        *df.columns, *[(F.col(out) + F.coalesce(F.col(f"_before_{out}"), F.lit(0))).alias(out) for out in sums])

@@ -1,72 +1,28 @@
 """Joins that stay balanced when a few keys hold a large share of the rows.
 
-A many-to-one join of ratings to a per-user table puts every rating of a
-user into one task; if one user holds a third of all ratings, that task
-does a third of the work. Adaptive execution splits such partitions only
-when both join inputs are plain shuffles, which is not the case when the
-per-user side is itself an aggregate (current profiles). Here heavy keys
-are handled explicitly:
-
-1. heavy keys are those holding at least ``min_share`` of the large side's
-   rows -- at most ``1 / min_share`` keys, so that list is broadcast safely;
-2. rows of heavy keys on the large side get a salt from a hash of the row
-   and its input partition (both fixed for a row, so a retried task salts
-   the same way); other rows get 0. Only the large side's own columns are
-   hashed, so callers select what they need first and column pruning still
-   reaches the scan;
-3. rows of heavy keys on the small side are repeated once per salt;
-4. the join runs on (key, salt), so a heavy key is spread over ``salts``
-   tasks while every other key joins exactly as before.
+A join of ratings to a per-user table puts every rating of a user into one
+task; if one user holds a third of all ratings, that task does a third of the
+work. Adaptive execution splits such a partition, but only where both sides of
+the join come straight from a shuffle, which isn't so for an aggregate such as
+current profiles. The smaller side is therefore written as a table first. That
+also tells Spark its size, so a small one is broadcast, and the ratings are
+read only once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-DEFAULT_MIN_SHARE = 0.001
-DEFAULT_SALTS = 64
-
-
-def heavy_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
-    """Keys holding at least ``min_share`` of the rows (at most ``1 / min_share`` of them)."""
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    # The total comes from the same per-key counts, so the large side is read once for both.
-    total = counts.select(F.sum("_n")).scalar()
-    return counts.filter(F.col("_n") >= F.lit(min_share) * total).select(key)
-
-
-def salt_large_side(large: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
-    """Add ``_salt``: a row hash over ``salts`` for rows of heavy keys, else 0."""
-    tagged = large.join(hot, key, "left")
-    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in large.columns])
-    return tagged.withColumn("_salt", F.when(F.col("_hot"), F.pmod(row_hash, F.lit(salts)))
-                             .otherwise(F.lit(0)).cast("int")).drop("_hot")
-
-
-def replicate_small_side(small: DataFrame, key: str, hot: DataFrame, salts: int) -> DataFrame:
-    """Add ``_salt``: every salt for rows of heavy keys, else 0 only."""
-    return (small.join(hot, key, "left")
-            .withColumn("_salt", F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1)))
-                                           .otherwise(F.array(F.lit(0)))))
-            .drop("_hot"))
 
+from reelstats.session import fresh_dir
 
-def heavy_key_list(large: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
-    """The heavy keys flagged ``_hot``, marked for broadcast (at most ``1 / min_share`` rows)."""
-    return F.broadcast(heavy_keys(large, key, min_share).withColumn("_hot", F.lit(True)))
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared folder and read back."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
-def join_spreading_heavy_keys(large: DataFrame, small: DataFrame, key: str, how: str = "inner",
-                              min_share: float = DEFAULT_MIN_SHARE, salts: int = DEFAULT_SALTS) -> DataFrame:
-    """The same rows as ``large.join(small, key, how)``, with heavy keys spread.
 
-    ``how`` is one of inner, left, left_semi or left_anti. ``small`` may hold
-    several rows per key (each is repeated once per salt for a heavy key),
-    so multiplicities are those of the plain join; null keys match nothing,
-    as in the plain join.
-    """
-    hot = heavy_key_list(large, key, min_share)
-    salted = salt_large_side(large, key, hot, salts)
-    spread = replicate_small_side(small, key, hot, salts)
-    return salted.join(spread, [key, "_salt"], how).drop("_salt")
+def join_written(large: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The rows of ``large.join(small, key, how)``, with ``small`` written as a table first."""
+    return large.join(written(small, "join-side"), key, how)

@@ -24,7 +24,7 @@ from reelstats.operators.cohort import (cohort_ratings, cohort_users, high_ratin
                                         with_profiles)
 from reelstats.operators.profiles import current_profiles
 from reelstats.operators.ranking import top_k, top_k_per_group
-from reelstats.operators.skew import join_spreading_heavy_keys
+from reelstats.operators.skew import join_written
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL
 from reelstats.sources.tables import read_movies, read_ratings, read_users
 
@@ -138,7 +138,7 @@ def top_rated_movies_by_cohort(spark: SparkSession, folder: str, k: int = 5) ->
     """For every (gender, age) group of current profiles, its k best movies."""
     profiles = current_profiles(read_users(spark, folder)).select("user_id", "gender", "age")
     ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
-    joined = join_spreading_heavy_keys(ratings, profiles, "user_id")
+    joined = join_written(ratings, profiles, "user_id")
     means = joined.groupBy("gender", "age", "movie_id").agg(
         F.avg("rating").alias("avg_rating"), F.count("rating").alias("n_ratings"))
     best = top_k_per_group(means, ["gender", "age"], k, by_mean())
@@ -189,7 +189,7 @@ def gender_rating_gap(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie rated by both: female and male means, counts, and their gap."""
     profiles = current_profiles(read_users(spark, folder)).filter(F.col("gender").isin("F", "M"))
     ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
-    joined = join_spreading_heavy_keys(ratings, profiles.select("user_id", "gender"), "user_id")
+    joined = join_written(ratings, profiles.select("user_id", "gender"), "user_id")
     is_f, is_m = F.col("gender") == "F", F.col("gender") == "M"
     per_movie = joined.groupBy("movie_id").agg(
         F.avg(F.when(is_f, F.col("rating"))).alias("f_avg"),
@@ -218,7 +218,7 @@ def age_group_movie_means(spark: SparkSession, folder: str) -> DataFrame:
     """Per movie and current age group of its raters: mean and count."""
     profiles = current_profiles(read_users(spark, folder)).select("user_id", "age")
     ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
-    joined = join_spreading_heavy_keys(ratings, profiles, "user_id")
+    joined = join_written(ratings, profiles, "user_id")
     return joined.groupBy("movie_id", "age").agg(F.avg("rating").alias("avg_rating"),
                                                  F.count("rating").alias("n_ratings"))
 

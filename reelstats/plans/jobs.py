@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from reelstats.functions.fields import trim_control
 from reelstats.operators.cohort import require_known_users
 from reelstats.operators.ranking import top_k
-from reelstats.operators.skew import join_spreading_heavy_keys
+from reelstats.operators.skew import join_written
 from reelstats.session import ensure_checkpointing, shared_dir
 from reelstats.sources import fs
 from reelstats.sources.delimited import (parse_movie_lines, parse_rating_lines, parse_user_lines,
@@ -74,7 +74,7 @@ def text_cohort_ratings(users: DataFrame, ratings: DataFrame, gender: str) -> Da
     """Ratings joined to every user line of the cohort (one match per line)."""
     cohort = users.filter(F.col("gender") == F.lit(gender)).select("user_id")
     needed = ratings.select("user_id", "movie_id", "rating")
-    return join_spreading_heavy_keys(needed, cohort, "user_id")
+    return join_written(needed, cohort, "user_id")
 
 
 def text_means(cohort_ratings: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from reelstats.functions.text import title_key
 from reelstats.operators.cohort import rated
-from reelstats.operators.skew import join_spreading_heavy_keys
+from reelstats.operators.skew import join_written
 from reelstats.sources.tables import RATINGS, read_movies, read_ratings, read_users
 from reelstats.session import fresh_dir
 from reelstats.sources import versions
@@ -17,8 +17,8 @@ def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Ratings whose user or movie is missing from its table, with which one."""
     users = read_users(spark, folder).select("user_id").distinct().withColumn("_u", F.lit(True))
     movies = read_movies(spark, folder).select("movie_id").distinct().withColumn("_m", F.lit(True))
-    by_user = join_spreading_heavy_keys(read_ratings(spark, folder), users, "user_id", "left")
-    flagged = (join_spreading_heavy_keys(by_user, movies, "movie_id", "left")
+    by_user = join_written(read_ratings(spark, folder), users, "user_id", "left")
+    flagged = (join_written(by_user, movies, "movie_id", "left")
                .select("user_id", "movie_id", "rating", "ts",
                        F.col("_u").isNull().alias("unknown_user"),
                        F.col("_m").isNull().alias("unknown_movie")))

@@ -9,8 +9,7 @@ from reelstats.operators.cohort import rated
 from reelstats.operators.profiles import user_history
 from reelstats.operators.ranking import global_dense_rank, global_row_number
 from reelstats.operators.running import running_totals
-from reelstats.operators.skew import (DEFAULT_SALTS, heavy_key_list, join_spreading_heavy_keys,
-                                      replicate_small_side, salt_large_side)
+from reelstats.operators.skew import join_written, written
 from reelstats.plans.cohort import by_mean, movie_means
 from reelstats.sources.tables import read_ratings, read_users
 
@@ -118,7 +117,7 @@ def user_rating_bias(spark: SparkSession, folder: str) -> DataFrame:
     """Per user: mean of (rating - the movie's mean rating), and the number of ratings."""
     ratings = rated(read_ratings(spark, folder)).select("user_id", "movie_id", "rating")
     means = movie_means(ratings).select("movie_id", F.col("avg_rating").alias("_movie_mean"))
-    joined = join_spreading_heavy_keys(ratings, means, "movie_id")
+    joined = join_written(ratings, means, "movie_id")
     dev = joined.select("user_id", (F.col("rating") - F.col("_movie_mean")).alias("_d"))
     return dev.groupBy("user_id").agg(F.avg("_d").alias("bias"), F.count(F.lit(1)).alias("n_ratings"))
 
@@ -136,9 +135,8 @@ def running_movie_mean(spark: SparkSession, folder: str) -> DataFrame:
     rows = rated(read_ratings(spark, folder)).filter(F.col("ts").isNotNull())
     totals = running_totals(rows.withColumn("_one", F.lit(1)), "movie_id", "ts",
                             {"running_n": "_one", "_running_sum": "rating"})
-    return (rows.join(totals, ["movie_id", "ts"])
-            .select("user_id", "movie_id", "ts", "rating", F.col("running_n").cast("bigint"),
-                    (F.col("_running_sum") / F.col("running_n")).alias("running_avg")))
+    return totals.select("user_id", "movie_id", "ts", "rating", F.col("running_n").cast("bigint"),
+                         (F.col("_running_sum") / F.col("running_n")).alias("running_avg"))
 
 
 RUNNING_MOVIE_MEAN_SQL = """
@@ -159,15 +157,10 @@ def ratings_with_user_as_of(spark: SparkSession, folder: str) -> DataFrame:
     last, so at most one matches.
     """
     history = user_history(read_users(spark, folder)).select("user_id", "gender", "age", "valid_from", "valid_to")
-    ratings = read_ratings(spark, folder)
-    # Heavy users' ratings are spread over salts; their versions are repeated per salt.
-    hot = heavy_key_list(ratings, "user_id")
-    salted = salt_large_side(ratings, "user_id", hot, DEFAULT_SALTS).alias("r")
-    versions = replicate_small_side(history, "user_id", hot, DEFAULT_SALTS).alias("h")
-    cond = ((F.col("r.user_id") == F.col("h.user_id")) & (F.col("r._salt") == F.col("h._salt"))
-            & (F.col("r.ts") >= F.col("h.valid_from"))
+    ratings, versions = read_ratings(spark, folder).alias("r"), written(history, "user-history").alias("h")
+    cond = ((F.col("r.user_id") == F.col("h.user_id")) & (F.col("r.ts") >= F.col("h.valid_from"))
             & (F.col("h.valid_to").isNull() | (F.col("r.ts") < F.col("h.valid_to"))))
-    joined = salted.join(versions, cond, "left")
+    joined = ratings.join(versions, cond, "left")
     return joined.select("r.user_id", "r.movie_id", "r.rating", "r.ts", "h.gender", "h.age",
                          F.col("h.user_id").isNotNull().alias("matched"))
 

@@ -113,9 +113,10 @@ def write_ratings_by_month(spark: SparkSession, ratings: DataFrame, table_dir: s
     """Write ratings as a Parquet table partitioned by UTC month (null ts: null partition).
 
     Each run writes a new committed version of the table, which replaces the
-    previous one for readers, so a rerun never appends twice.
+    previous one for readers, so a rerun never appends twice. Months are
+    dealt out by a rebalancing shuffle, which splits a large one over tasks.
     """
-    by_month = ratings.withColumn("month", utc_month(F.col("ts"))).repartition("month")
+    by_month = ratings.withColumn("month", utc_month(F.col("ts"))).hint("rebalance", "month")
     versions.write_version(spark, by_month, table_dir, partition_by=["month"])
 
 

@@ -20,20 +20,6 @@ REASON_SHORT = "too few fields"
 REASON_RATING = "rating is not a finite decimal number"
 
 
-def spread(lines: DataFrame) -> DataFrame:
-    """Spread a scanned line table over the cluster's cores when it has fewer partitions.
-
-    Parsing is CPU-bound; a table stored as a few large row groups would
-    otherwise be parsed by a few tasks. For a plain scan the partition count
-    is known at planning time, so on a large, naturally split input this
-    adds nothing. (Text files need no spreading: they split by bytes.)
-    """
-    cores = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() < cores:
-        return lines.repartition(cores, "line_id")
-    return lines
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Lines with ``_f`` (all pieces) and ``_n`` (field count).
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from reelstats.operators.cohort import cohort_ratings, rated
 from reelstats.operators.profiles import current_profiles
 from reelstats.plans import cohort
+from reelstats.sources.delimited import parse_rating_lines
 from tests.helpers import EPOCH, write_tables
 
 
@@ -119,3 +120,11 @@ def test_true_mean_across_partitions(spark, tmp_path):
     spark.createDataFrame([rating(4, 1, 1.0)], schema).coalesce(1).write.mode("append") \
         .parquet(f"{folder}/ratings.parquet")
     assert cohort.top_rated_movies(spark, folder).collect()[0].avg_rating == 4.0
+
+
+def test_numbers_beyond_a_double_and_far_times(spark):
+    lines = ["1::2::" + "9" * 400 + "::5", "1::2::4::1600000000000", "1::2::4::" + "9" * 18, "1::2::4::-5"]
+    df = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = parse_rating_lines(df).selectExpr("line_id", "rating", "unix_seconds(ts) s", "reason").orderBy("line_id").collect()
+    assert [r.rating for r in got] == [None, 4.0, 4.0, 4.0] and got[0].reason and not got[1].reason
+    assert [r.s for r in got[1:]] == [1600000000000, None, -5]

@@ -69,16 +69,13 @@ def test_exact_under_heavy_keys(spark, skewed, skew_settings, query, sql):
     assert_same(query(spark, skewed), duck(skewed), sql)
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_spreading_join_equals_plain_join(spark, skew_settings, how):
-    from reelstats.operators.skew import join_spreading_heavy_keys
-    from tests.oracle import rows_of_spark
-    rnd = random.Random(5)
-    # Key 1 is heavy, key None appears on both sides, key 3 has two small-side rows.
-    large = spark.createDataFrame([(rnd.choice([1, 1, 1, 2, 3, 4, None]), i) for i in range(3000)],
-                                  "k long, v long")
-    small = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (3, "c2"), (None, "n"), (9, "z")],
-                                  "k long, w string")
-    got = rows_of_spark(join_spreading_heavy_keys(large, small, "k", how, min_share=0.1, salts=8))
-    want = rows_of_spark(large.join(small, "k", how))
-    assert got == want
+def test_a_heavy_user_is_split(spark, skewed, skew_settings):
+    out = cohort.ratings_with_users(spark, skewed)
+    out.collect()
+    assert "skew=true" in out._jdf.queryExecution().executedPlan().toString()
+
+
+def test_flagship_reads_ratings_once(spark, skewed):
+    for query in (cohort.top_rated_movies, cohort.high_raters):
+        plan = query(spark, skewed)._jdf.queryExecution().optimizedPlan().toString()
+        assert sum("rating#" in line for line in plan.splitlines() if "Relation [" in line) == 1
