@@ -147,11 +147,13 @@ def learn_from_tables(features: DataFrame, labels: DataFrame) -> Discriminant:
 
 def keep_good(df: DataFrame, labels: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``df`` (with a doc_id) whose text scores at least ``threshold``."""
-    features, score = free_name(df, "features"), free_name(df, "score")
+    score = free_name(df, "score")
     known = with_statistics(df.select("doc_id", F.col(text).alias("text")).join(labels.select("doc_id"), "doc_id",
                                                                                 "left_semi"))
     model = learn_from_tables(known.select("doc_id", "features"), labels)
-    scored = with_scores(with_statistics(df, text, features), model, features, score)
+    # Statistics and score in one step, so that texts go through one Python worker only.
+    scored = with_values(df, text, score, T.DoubleType(), pa.float64(),
+                         lambda: lambda value: float(model.scores(np.array([statistics(value or "")]))[0]))
     return scored.filter(F.col(score) >= threshold).select(*df.columns)
 
 

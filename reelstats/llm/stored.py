@@ -58,6 +58,7 @@ def with_values(df: DataFrame, source: str, name: str, kind: T.DataType, arrow:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = prepare()
+        pa.default_memory_pool().release_unused()  # what the worker's last task left
         for batch in batches:
             column = pa.array([one(value.as_py()) for value in batch.column(batch.num_columns - 1)], arrow)
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], names=schema.names)
