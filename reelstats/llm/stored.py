@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from reelstats.session import fresh_dir
 
+BATCH_BYTES = "8m"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet and read back: its lineage ends here, and no lost executor undoes it."""
@@ -51,8 +53,11 @@ def with_values(df: DataFrame, source: str, name: str, kind: T.DataType, arrow:
                 prepare: Callable[[], Callable]) -> DataFrame:
     """Add or replace column ``name``: a Python function of ``source``, run over Arrow batches.
 
-    ``prepare`` is called once per task and returns that function.
+    ``prepare`` is called once per task and returns that function. From here on
+    the session sends batches of ``BATCH_BYTES`` at most to Python, as whole
+    texts in batches of the usual size take much of a worker's memory.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     given = df.select(*[F.col(f"`{c}`") for c in df.columns if c != name], F.col(f"`{source}`").alias("\0given"))
     schema = T.StructType([*given.schema.fields[:-1], T.StructField(name, kind)])
 
