@@ -65,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--ratings", required=True)
     p.add_argument("--movie", default="7")
     p.add_argument("--min-rating", type=float, default=4.0)
-    p.add_argument("--on-missing", choices=["error", "drop"], default="error")
+    p.add_argument("--on-missing", choices=["aside", "error", "drop"], default="aside")
     p.add_argument("--out", required=True)
 
     p = sub.add_parser("ingest", help="raw lines into a typed table and a quarantine")

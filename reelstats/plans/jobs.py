@@ -137,25 +137,30 @@ def current_text_users(users: DataFrame) -> DataFrame:
 
 
 def high_raters_job(spark: SparkSession, users_path: str, ratings_path: str, out_path: str,
-                    movie_id: str = "7", min_rating: float = 4.0, on_missing: str = "error") -> DataFrame:
+                    movie_id: str = "7", min_rating: float = 4.0, on_missing: str = "aside",
+                    aside_path: str | None = None) -> DataFrame:
     """Every qualifying rating of one movie with the rater's id, gender and age.
 
-    A qualifying rating whose (untrimmed) user id matches no user key fails
-    the job with that id, before the report is written; with
-    ``on_missing='drop'`` such ratings are left out instead.
+    Qualifying ratings whose (untrimmed) user id matches no user key are
+    written to the table ``aside_path``, by default beside the report. With
+    ``on_missing='error'`` the first one fails the job with its id, before
+    anything is written; with ``'drop'`` they are left out.
     """
-    if on_missing not in ("error", "drop"):
-        raise ValueError(f"on_missing must be 'error' or 'drop', not {on_missing!r}")
+    if on_missing not in ("aside", "error", "drop"):
+        raise ValueError(f"on_missing must be 'aside', 'error' or 'drop', not {on_missing!r}")
     ensure_checkpointing(spark)
     ratings = read_rating_file(spark, ratings_path)
     hits = ratings.filter((F.col("movie_id") == F.lit(str(movie_id)))
                           & (F.col("rating") >= F.lit(float(min_rating))))
     users = current_text_users(read_user_file(spark, users_path, min_fields=3))
-    how = "left" if on_missing == "error" else "inner"
-    joined = hits.join(users, hits.user_id == users._ukey, how).withColumn("_known", F.col("_ukey").isNotNull())
+    joined = hits.join(users, hits.user_id == users._ukey, "left").withColumn("_known", F.col("_ukey").isNotNull())
     checked = require_known_users(joined, "_known", "user_id") if on_missing == "error" else joined
-    result = checked.select(F.col("_ukey").alias("user_id"), "gender", "age", "rating").checkpoint()
+    found = checked.select("_known", hits.user_id, "movie_id", "_ukey", "gender", "age", "rating").checkpoint()
+    result = found.filter("_known").select(F.col("_ukey").alias("user_id"), "gender", "age", "rating")
     write_high_raters_report(result, out_path)
+    if on_missing == "aside":
+        found.filter("NOT _known").select("user_id", "movie_id", "rating").write.parquet(
+            aside_path or f"{out_path.rstrip('/')}-unknown-raters")
     return result
 
 

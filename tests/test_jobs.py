@@ -70,8 +70,12 @@ def test_high_raters_job_fails_on_unknown_user_and_writes_nothing(spark, files,
     users, ratings, movies = files
     out = str(tmp_path / "report")
     with pytest.raises(Exception, match="unknown user id: '99'"):
-        jobs.high_raters_job(spark, users, ratings, out, movie_id="40")
+        jobs.high_raters_job(spark, users, ratings, out, movie_id="40", on_missing="error")
     assert not os.path.exists(out)
+    assert not os.path.exists(out)
+    aside = str(tmp_path / "aside")
+    jobs.high_raters_job(spark, users, ratings, str(tmp_path / "r3"), movie_id="40", aside_path=aside)
+    assert spark.read.parquet(aside).filter("movie_id = '40' AND rating >= 4").count() > 0
     kept = jobs.high_raters_job(spark, users, ratings, out, movie_id="40", min_rating=3, on_missing="drop")
     assert sorted(tuple(r) for r in kept.collect()) == [("1", "M", "25", 3.0)]
     assert read_lines_of(out) == ["1M25\trat~3"]
