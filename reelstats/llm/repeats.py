@@ -13,6 +13,11 @@ texts are cut up in a way that depends on nothing but the bytes themselves:
 3. Of equal sections one is kept, first within a block of texts and then among
    all, so a text with any number of copies is sent once per block. Sections
    that differ but share an anchor are searched for equal strings.
+4. A passage that very many texts share has as many different sections at its
+   edges, where the text beside it differs. Where an anchor has more sections
+   than are sorted at a time, each of its strings goes to the task that a
+   digest of the whole string names. Equal strings still meet, and no task gets
+   all that belongs to the anchor.
 
 Texts are stored in blocks, dealt out by block number, and are not moved again.
 A null text counts as empty. Rows with equal keys are ordered by their place in
@@ -26,6 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,18 +52,22 @@ ROWS_OUT = 10_000
 _FIRST = np.iinfo(np.int64).min
 _RANDOM = np.random.default_rng(11).integers(0, 1 << 63, 300, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 _LOW = np.uint64((1 << 24) - 1)
+_RANDOM_TOO = np.random.default_rng(12).integers(0, 1 << 63, 300, np.int64).astype(np.uint64) * np.uint64(2) + np.uint64(1)
+#: Bytes in a string's digest; fewer than in an anchor, so no section is as short.
+_DIGEST = 16
 
 Spans = list[tuple[int, int]]
 
 
-def _hashes(data: np.ndarray) -> np.ndarray:
-    """A hash of the ``ANCHOR`` bytes from each place on."""
-    out, size = _RANDOM[data], 1
-    while size < ANCHOR:
-        out = out[:-size] * _RANDOM[256 + size.bit_length()] + out[size:]
+def _hashes(data: np.ndarray, length: int = ANCHOR, random: np.ndarray = _RANDOM) -> np.ndarray:
+    """A hash of the ``length`` bytes from each place on."""
+    out, size = random[data], 1
+    while size < length:
+        step = min(size, length - size)
+        out = out[:-step] * random[256 + size.bit_length()] + out[step:]
         out ^= out >> np.uint64(29)
-        size *= 2
-    return out * _RANDOM[299]
+        size += step
+    return out * random[299]
 
 
 def sections(data: np.ndarray, ends: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,6 +106,30 @@ def merged(spans: Spans) -> Spans:
     return out
 
 
+def _later(group: np.ndarray, key: np.ndarray, block: np.ndarray, place: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which strings are not the first of their group."""
+    order = np.lexsort((start, place, block, key, group))
+    return order[1:][group[order[1:]] == group[order[:-1]]]
+
+
+def _add_spans(spans: dict[tuple, Spans], block: np.ndarray, place: np.ndarray, start: np.ndarray, length: int) -> None:
+    """Add the strings that start there to ``spans``, those side by side as one."""
+    order = np.lexsort((start, place, block))
+    block, place, start = block[order], place[order], start[order]
+    new = np.flatnonzero((np.diff(block, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 0) | (np.diff(start, prepend=-2) != 1))
+    last = np.append(new[1:], len(start)) - 1
+    for i, j in zip(new, last if len(start) else [], strict=True):
+        spans[int(block[i]), int(place[i])].append((int(start[i]), int(start[j]) + length))
+
+
+def _groups(digests: np.ndarray) -> np.ndarray:
+    """A number for each row of ``digests``, the same for equal rows."""
+    order = np.lexsort(digests.T)
+    out = np.empty(len(digests), np.int64)
+    out[order] = np.cumsum((np.diff(digests[order], axis=0, prepend=digests[order[:1]]) != 0).any(axis=1))
+    return out
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(key, text) rows to blocks of them, ordered by key within a block."""
     names = ["keys", "lengths", "data"]
@@ -136,15 +170,23 @@ def _anchors(length: int):
     return run
 
 
-def _repeated_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of the anchors of one partition, with a row for each block, those that occur again in any block."""
-    parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
-    if parts:
-        anchors, block, n = map(np.concatenate, zip(*parts, strict=True))
-        _, at = np.unique(anchors, return_inverse=True)
-        again = np.bincount(at, weights=n)[at] > 1
-        for i in range(0, int(again.sum()), 100_000):
-            yield pa.RecordBatch.from_pydict({"block": block[again][i:i + 100_000], "anchor": anchors[again][i:i + 100_000]})
+def _repeated_anchors(most: int):
+    """Of the anchors of one partition, with a row for each block, those that occur again in any block.
+
+    ``crowded`` are those with more than ``most`` sections.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [[column.to_numpy() for column in batch.columns] for batch in batches]
+        if parts:
+            anchors, block, n = map(np.concatenate, zip(*parts, strict=True))
+            _, at = np.unique(anchors, return_inverse=True)
+            total = np.bincount(at, weights=n)[at]
+            again = total > 1
+            anchors, block, crowded = anchors[again], block[again], total[again] > most
+            for i in range(0, len(anchors), 100_000):
+                part = slice(i, i + 100_000)
+                yield pa.RecordBatch.from_pydict({"block": block[part], "anchor": anchors[part], "crowded": crowded[part]})
+    return run
 
 
 _SENT = "anchor long, key long, block long, place int, start int, end int, content binary"
@@ -162,8 +204,41 @@ _SENT_ARROW = pa.schema([("anchor", _LONG), ("key", _LONG), ("block", _LONG), ("
 _SPAN_ARROW = pa.schema([("block", _LONG), ("place", _INT), ("start", _INT), ("end", _INT)])
 
 
+def _strings(found: list[tuple], block: int, length: int, copies: dict[tuple, Spans]) -> Iterator[pa.RecordBatch]:
+    """The strings of sections (key, place, start, content), each with its digest as content and half of that as anchor.
+
+    Of equal ones only the first is sent; the others are added to ``copies``.
+    """
+    sizes = np.array([len(content) for *_, content in found])
+    data = np.frombuffer(b"".join([content for *_, content in found]), np.uint8)
+    counts = sizes - length + 1
+    section = np.repeat(np.arange(len(found)), counts)
+    offset = np.arange(len(section)) - np.repeat(np.cumsum(counts) - counts, counts)
+    at = np.repeat(np.cumsum(sizes) - sizes, counts) + offset
+    digests = np.stack([_hashes(data, length, random)[at] for random in (_RANDOM, _RANDOM_TOO)], axis=1).view(np.int64)
+    key, place, start = (np.array(x, np.int64)[section] for x in list(zip(*found, strict=True))[:3])
+    start += offset
+    blocks = np.full(len(start), block)
+    later = _later(_groups(digests), key, blocks, place, start)
+    _add_spans(copies, blocks[later], place[later], start[later], length)
+    sent = np.ones(len(start), bool)
+    sent[later] = False
+    digests, key, place, start = digests[sent], key[sent], place[sent].astype(np.int32), start[sent].astype(np.int32)
+    for i in range(0, len(start), ROWS_OUT):
+        part = slice(i, i + ROWS_OUT)
+        own = np.ascontiguousarray(digests[part])
+        ends = np.arange(len(own) + 1, dtype=np.int32) * _DIGEST
+        content = pa.Array.from_buffers(pa.binary(), len(own), [None, pa.py_buffer(ends), pa.py_buffer(own)])
+        yield pa.RecordBatch.from_arrays([pa.array(own[:, 0]), pa.array(key[part]), pa.array(np.full(len(own), block, np.int64)),
+                                          pa.array(place[part]), pa.array(start[part]),
+                                          pa.array(start[part] + np.int32(length)), content], schema=_SENT_ARROW)
+
+
 def _repeated_sections(length: int):
-    """Sections with a repeated anchor. Copies within the block come without content, as spans to remove."""
+    """Sections with a repeated anchor, or their strings if it is crowded.
+
+    Copies within the block come without content, as spans to remove.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
             if not row["anchors"].is_valid:
@@ -175,16 +250,28 @@ def _repeated_sections(length: int):
             places = np.searchsorted(text_ends, starts, side="right")
             data, block, keys = row["data"].as_buffer().to_pybytes(), row["block"].as_py(), row["keys"].as_py()
             begins = np.concatenate([[0], text_ends])[places]
+            crowded = np.isin(anchors, row["crowded"].values.to_numpy())
             seen, out, copies = set(), [], defaultdict(list)
-            for anchor, a, b, place, begin in zip(*(x.tolist() for x in (anchors, starts, ends, places, begins)), strict=True):
+            single, size = [], 0
+            for anchor, a, b, place, begin, alone in zip(
+                    *(x.tolist() for x in (anchors, starts, ends, places, begins, crowded)), strict=True):
                 content = data[a:b]
                 if content in seen:
-                    copies[place].append((a - begin, b - begin))
-                else:
-                    seen.add(content)
-                    key = keys[place]
-                    out.append((anchor, _FIRST if key is None else key, block, place, a - begin, b - begin, content))
-            out += [(a, 0, block, place, a, b, None) for place, spans in copies.items() for a, b in merged(spans)]
+                    copies[block, place].append((a - begin, b - begin))
+                    continue
+                seen.add(content)
+                key = _FIRST if keys[place] is None else keys[place]
+                if not alone:
+                    out.append((anchor, key, block, place, a - begin, b - begin, content))
+                    continue
+                single.append((key, place, a - begin, content))
+                size += len(content)
+                if size > STRIDE:
+                    yield from _strings(single, block, length, copies)
+                    single, size = [], 0
+            if single:
+                yield from _strings(single, block, length, copies)
+            out += [(a, 0, block, place, a, b, None) for (_, place), spans in copies.items() for a, b in merged(spans)]
             yield from _batches(out, _SENT_ARROW)
     return run
 
@@ -195,7 +282,14 @@ def _later_copies(length: int):
         spans: dict[tuple, Spans] = defaultdict(list)
         first: dict[bytes, tuple] = {}
         by_anchor: dict[int, list[bytes]] = defaultdict(list)
+        singles = []
         for batch in batches:
+            single = pc.fill_null(pc.equal(pc.binary_length(batch.column("content")), _DIGEST), False)
+            strings = batch.filter(single)
+            if strings.num_rows:
+                digests = np.frombuffer(b"".join(strings.column("content").to_pylist()), np.int64).reshape(-1, 2)
+                singles.append((digests, *(strings.column(name).to_numpy() for name in ("key", "block", "place", "start"))))
+                batch = batch.filter(pc.invert(single))
             for anchor, *where, end, content in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 where = tuple(where)
                 if content is None:
@@ -211,15 +305,10 @@ def _later_copies(length: int):
 
         def search(texts: list[bytes]) -> None:
             group, text, offset = equal_strings(texts, length)
-            places = np.array([first[t] for t in texts])
-            key, block, place, start = places[text].T
-            order = np.lexsort((start + offset, place, block, key, group))
-            later = order[1:][group[order[1:]] == group[order[:-1]]]  # all but the first of each group
-            later = later[np.lexsort((offset[later], text[later]))]
-            new = np.flatnonzero((np.diff(text[later], prepend=-1) != 0) | (np.diff(offset[later], prepend=-2) != 1))
-            last = np.append(new[1:], len(later)) - 1
-            for i, j in zip(later[new], later[last] if len(later) else [], strict=True):
-                spans[int(block[i]), int(place[i])].append((int(start[i] + offset[i]), int(start[j] + offset[j]) + length))
+            key, block, place, start = np.array([first[t] for t in texts])[text].T
+            start = start + offset
+            later = _later(group, key, block, place, start)
+            _add_spans(spans, block[later], place[later], start[later], length)
 
         waiting, size = [], 0
         for texts in by_anchor.values():
@@ -231,6 +320,10 @@ def _later_copies(length: int):
                     waiting, size = [], 0
         if waiting:
             search(waiting)
+        if singles:
+            digests, *where = map(np.concatenate, zip(*singles, strict=True))
+            later = _later(_groups(digests), *where)
+            _add_spans(spans, *(x[later] for x in where[1:]), length)
         yield from _batches([(*where, a, b) for where, own in spans.items() for a, b in merged(own)], _SPAN_ARROW)
     return run
 
@@ -263,8 +356,11 @@ def without_repeats(df: DataFrame, key: str, text: str = "text", length: int = L
         _pack, "keys array<long>, lengths array<long>, data binary")
     blocks = stored_by(packed.withColumn("block", F.monotonically_increasing_id()), "block", "blocks")
     anchors = blocks.mapInArrow(_anchors(length), "anchor long, block long, n long")
-    again = anchors.repartition("anchor").mapInArrow(_repeated_anchors, "block long, anchor long")
-    by_block = again.groupBy("block").agg(F.collect_list("anchor").alias("anchors"))
+    # A section has less than twice the bytes of a string.
+    again = anchors.repartition("anchor").mapInArrow(_repeated_anchors(SORTED_BYTES // (2 * length)),
+                                                     "block long, anchor long, crowded boolean")
+    by_block = again.groupBy("block").agg(F.collect_list("anchor").alias("anchors"),
+                                          F.collect_list(F.when(F.col("crowded"), F.col("anchor"))).alias("crowded"))
     sent = blocks.join(by_block.hint("shuffle_hash"), "block").mapInArrow(_repeated_sections(length), _SENT)
     spans = sent.repartition("anchor").mapInArrow(_later_copies(length), "block long, place int, start int, end int")
     spans = spans.groupBy("block").agg(F.collect_list(F.struct("place", "start", "end")).alias("spans"))

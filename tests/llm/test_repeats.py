@@ -56,6 +56,25 @@ def test_repeats_are_those_of_a_plain_search(spark, monkeypatch):
     assert sorted(as_rows, key=lambda r: (r[0] is not None, r[0])) == _expected(rows, repeats.LENGTH)
 
 
+def test_a_passage_of_very_many_texts_is_shared_out(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "SORTED_BYTES", 20_000)
+    rng = random.Random(8)
+    prose = lambda n: "".join(rng.choices("abcdefgh ", k=n))
+    passage = prose(500)
+    rows = [(i, prose(120) + passage + prose(120)) for i in range(600)]
+    sizes, search = spark.sparkContext.accumulator(0), repeats.equal_strings
+
+    def counted(texts, length):
+        sizes.add(sum(map(len, texts)))
+        return search(texts, length)
+
+    monkeypatch.setattr(repeats, "equal_strings", counted)
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    got = repeats.without_repeats(df, "doc_id").select("key", "kept", "n_bytes", "n_removed", "n_spans").collect()
+    assert sorted((k, bytes(b), *rest) for k, b, *rest in got) == _expected(rows, repeats.LENGTH)
+    assert sizes.value < 40_000  # the edges alone have 600 different sections each
+
+
 def test_odd_rows(spark):
     text = "one text that is longer than a hundred bytes " * 3
     rows = [(7, text, "x"), (7, text, "y"), (None, "", "x"), (None, None, None)]
