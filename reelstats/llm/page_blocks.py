@@ -15,10 +15,13 @@ EMPTY = frozenset("area base br col embed hr img input link meta param source tr
 #: Elements whose content is no text of the page.
 HIDDEN = "script|style|noscript|template|title|textarea|iframe|svg|math|object|select"
 
-# No part of a tag reaches far beyond the next "<", so bad markup takes no longer than good markup.
+# Quoted values may be of any length. Bad markup still takes time in proportion to the page: a quote swaps two of the
+# states "outside", "in double quotes" and "in single quotes", so attempts from different "<" never come to share a state,
+# and one that is outside at a "<" ends there. At most three attempts thus read any one character. That needs every
+# attempt to heed every quote, so a tag's name has none, and a quote right after the name is no start of a value.
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z) | <(?:{HIDDEN})\b[^<>]*+(?:(?<=/)>|>.*?(?:</(?:{HIDDEN})\b[^<>]*+>|\Z))
-    | <(?P<end>/?)(?P<tag>[a-z][^\s/<>]*+)(?P<rest>(?:[^<>"']++|"[^"]{{0,9999}}+"|'[^']{{0,9999}}+')*+|[^<>]*+)> | <[!?/][^<>]*+>""",
+    | <(?P<end>/?)(?P<tag>[a-z][^\s/<>"']*+)(?P<rest>(?!["'])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+|[^<>]*+)> | <[!?/][^<>]*+>""",
     re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _PARTS = re.compile(r"[a-z]+")

@@ -17,7 +17,15 @@ def test_blocks():
         ("i", ("div", "x", "ul", "li"), 0), ("j", ("div", "x"), 0)]
 
 
-@pytest.mark.parametrize("bad", ["<", '<a "', "<p>", "<script>", "<!--", '<div class="', "</div>", "&", "<b", "<div>x", "<script ", "<!"])
+@pytest.mark.parametrize("quote", ["'", '"'])
+def test_attribute_values_of_any_length_are_no_text(quote):
+    value = "<p>no text</p> a > b " * 5000
+    page = blocks(f"<article><div data-state={quote}{value}{quote} class=x>a</div><p>b</p></article>")
+    assert [(b.text, b.path) for b in page] == [("a", ("article", "div", "x")), ("b", ("article", "p"))]
+
+
+@pytest.mark.parametrize("bad", ["<", '<a "', "<p>", "<script>", "<!--", '<div class="', "</div>", "&", "<b", "<div>x", "<script ", "<!",
+                                 '<a" "', """<a '"'""", """<a "'""", """<a b="" '"""])
 def test_bad_markup_takes_no_longer_than_good(bad):
     start = time.process_time()
     blocks(bad * 50_000)
