@@ -35,7 +35,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstats.llm.stored import stored
+from reelstats.llm.stored import kept, stored
 
 FIRST_VOCABULARY = "byte_bpe_50k.json"
 SECOND_VOCABULARY = "piece_bpe_32k.model"
@@ -162,18 +162,6 @@ class _Block:
                                           names=[f.split()[0] for f in _BLOCK.split(", ")])
 
 
-_aligners: dict[int, Aligner] = {}
-
-
-def _remembered(first: bytes, second: bytes) -> Aligner:
-    """One aligner per worker and pair of vocabularies, kept between tasks."""
-    key = hash((first, second))
-    if key not in _aligners:
-        _aligners.clear()
-        _aligners[key] = Aligner(first, second)
-    return _aligners[key]
-
-
 def _results(block: pa.Table, known: pa.Table) -> pa.Table:
     """A block and the corpus counts of its pairs to one row for each of its documents."""
     row = {name: block.column(name).chunk(0).flatten() for name in block.column_names if name != "block"}
@@ -205,7 +193,7 @@ def aligned(docs: DataFrame, first: str | None = None, second: str | None = None
     vocabularies = spark.sparkContext.broadcast(held)  # two files of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = _remembered(*vocabularies.value)
+        aligner = kept((hash(tuple(vocabularies.value)),), lambda: Aligner(*vocabularies.value))
         numbers, block = count(TaskContext.get().partitionId() << 33), _Block()
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):

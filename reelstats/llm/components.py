@@ -21,10 +21,11 @@ def components(links: DataFrame) -> DataFrame:
     ``component`` is the same for connected nodes; it is not one of their ids.
     Links of a node to itself and links with a null end are ignored.
     """
+    links = stored(links.filter("a != b").select("a", "b"), "given-links")
     # The hash of one long is reversible, so different nodes stay different.
-    edges = stored(links.filter("a != b").select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
+    edges = stored(links.select(F.xxhash64("a").alias("a"), F.xxhash64("b").alias("b"))
                    .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    nodes = links.filter("a != b").select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = links.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     found = stored(nodes.select("node", F.xxhash64("node").alias("component")), "nodes")
     while not edges.isEmpty():
         ends = edges.select(F.explode(F.array(F.struct(F.col("a").alias("at"), F.col("a").alias("near")),

@@ -58,10 +58,10 @@ def fingerprint(text: str, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def with_fingerprints(df: DataFrame, text: str = "text", name: str = "fingerprint",
-                      shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """Add the fingerprint of each text as a long."""
+                      shingle_words: int = SHINGLE_WORDS, carried: list[str] | None = None) -> DataFrame:
+    """Add the fingerprint of each text as a long, beside the columns ``carried`` (by default all)."""
     return with_values(df, text, name, T.LongType(), pa.int64(),
-                       lambda: lambda value: fingerprint(value or "", shingle_words))
+                       lambda: lambda value: fingerprint(value or "", shingle_words), carried)
 
 
 def _segment_counts(bits: Column) -> Column:
@@ -92,12 +92,14 @@ def links(fingerprints: DataFrame) -> DataFrame:
 def grouped(df: DataFrame, key: str, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """One row per row of ``df``: ``key``, ``fingerprint`` (long) and ``component_id``, the smallest key in its group."""
     marked = with_fingerprints(df.select(F.col(key).alias("key"), F.col(text).alias("text")), "text",
-                               shingle_words=shingle_words)
-    marked = stored(marked.select("key", "fingerprint"), "fingerprints")
+                               shingle_words=shingle_words, carried=["key"])
+    marked = stored(marked, "fingerprints")
     distinct = stored(marked.groupBy("fingerprint").agg(F.min("key").alias("least")), "distinct-fingerprints")
     linked = components(links(distinct)).withColumnRenamed("node", "fingerprint")
-    places = distinct.join(linked, "fingerprint", "left")
-    leasts = (places.filter("component is not null").groupBy("component").agg(F.min("least").alias("component_id")))
+    places = stored(distinct.join(linked, "fingerprint", "left"), "places")
+    # Stored, so that Spark knows its size and can split a group of very many fingerprints.
+    leasts = stored(places.filter("component is not null").groupBy("component")
+                    .agg(F.min("least").alias("component_id")), "group-ids")
     by_print = stored(places.join(leasts, "component", "left")
                       .select("fingerprint", F.coalesce("component_id", "least").alias("component_id")), "groups")
     return marked.join(by_print, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.stored import free_name, stored, with_values
+from reelstats.llm.stored import rows_where, stored, with_values
 
 #: How far class covariances are drawn to their diagonals, and what is added to each variance.
 SHRINKAGE = 0.1
@@ -113,9 +113,9 @@ def _class_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def with_statistics(df: DataFrame, text: str = "text", name: str = "features") -> DataFrame:
-    """Add each text's statistics as an array. A null text counts as empty."""
+    """Each text's statistics as an array, in place of the text. A null text counts as empty."""
     return with_values(df, text, name, T.ArrayType(T.DoubleType()), pa.list_(pa.float64()),
-                       lambda: lambda value: statistics(value or ""))
+                       lambda: lambda value: statistics(value or ""), [c for c in df.columns if c != text])
 
 
 def learn(labelled: DataFrame, shrinkage: float = SHRINKAGE, floor: float = FLOOR) -> Discriminant:
@@ -147,20 +147,18 @@ def learn_from_tables(features: DataFrame, labels: DataFrame) -> Discriminant:
 
 def keep_good(df: DataFrame, labels: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``df`` (with a doc_id) whose text scores at least ``threshold``."""
-    score = free_name(df, "score")
     known = with_statistics(df.select("doc_id", F.col(text).alias("text")).join(labels.select("doc_id"), "doc_id",
                                                                                 "left_semi"))
-    model = learn_from_tables(known.select("doc_id", "features"), labels)
-    # Statistics and score in one step, so that texts go through one Python worker only.
-    scored = with_values(df, text, score, T.DoubleType(), pa.float64(),
-                         lambda: lambda value: float(model.scores(np.array([statistics(value or "")]))[0]))
-    return scored.filter(F.col(score) >= threshold).select(*df.columns)
+    model = learn_from_tables(known, labels)
+    # Statistics and decision in one step, so that a text goes to Python once and comes back only if it is kept.
+    return rows_where(df, text, lambda: lambda value: bool(
+        model.scores(np.array([statistics(value or "")]))[0] >= threshold))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the probability that its text is good, and whether it counts as good."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    features = stored(with_statistics(docs).select("doc_id", "features"), "statistics")
+    features = stored(with_statistics(docs), "statistics")
     model = learn_from_tables(features, spark.read.parquet(f"{folder}/labels.parquet"))
     return with_scores(features, model).select(
         "doc_id", _held_out("doc_id").alias("held_out"), "score",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -49,23 +50,61 @@ def numbered(df: DataFrame, name: str) -> tuple[DataFrame, str]:
     return stored(df.withColumn(row, F.monotonically_increasing_id()), name), row
 
 
+_kept: dict = {}
+
+
+def kept(key: tuple, make: Callable[[], object]) -> object:
+    """What ``make`` returns, kept in this worker for its next tasks until they ask for something else."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+def release() -> None:
+    """Give back the memory that this worker's earlier tasks left, what ``kept`` holds included."""
+    _kept.clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+
+
+def _column(df: DataFrame, name: str) -> int:
+    return [c.lower() for c in df.columns].index(name.lower())
+
+
 def with_values(df: DataFrame, source: str, name: str, kind: T.DataType, arrow: pa.DataType,
-                prepare: Callable[[], Callable]) -> DataFrame:
+                prepare: Callable[[], Callable], carried: list[str] | None = None) -> DataFrame:
     """Add or replace column ``name``: a Python function of ``source``, run over Arrow batches.
 
-    ``prepare`` is called once per task and returns that function. From here on
-    the session sends batches of ``BATCH_BYTES`` at most to Python, as whole
-    texts in batches of the usual size take much of a worker's memory.
+    ``prepare`` is called once per task and returns that function. The result
+    has the columns ``carried`` beside it, by default all; texts that nobody
+    needs afterwards are best left out. From here on the session sends batches
+    of ``BATCH_BYTES`` at most to Python, as whole texts in batches of the usual
+    size take much of a worker's memory.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-    given = df.select(*[F.col(f"`{c}`") for c in df.columns if c != name], F.col(f"`{source}`").alias("\0given"))
-    schema = T.StructType([*given.schema.fields[:-1], T.StructField(name, kind)])
+    given, places = _column(df, source), [_column(df, c) for c in carried or df.columns if c != name]
+    schema = T.StructType([*[df.schema[i] for i in places], T.StructField(name, kind)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         one = prepare()
         pa.default_memory_pool().release_unused()  # what the worker's last task left
         for batch in batches:
-            column = pa.array([one(value.as_py()) for value in batch.column(batch.num_columns - 1)], arrow)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], column], names=schema.names)
+            column = pa.array([one(value.as_py()) for value in batch.column(given)], arrow)
+            yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in places], column], names=schema.names)
+
+    return df.mapInArrow(run, schema)
+
+
+def rows_where(df: DataFrame, source: str, prepare: Callable[[], Callable]) -> DataFrame:
+    """The rows of ``df`` for which a Python function of ``source`` is true; ``prepare`` as in ``with_values``."""
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+    given = _column(df, source)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        release()
+        one = prepare()
+        for batch in batches:
+            yield batch.filter(pa.array([one(value.as_py()) for value in batch.column(given)], pa.bool_()))
 
-    return given.mapInArrow(run, schema)
+    return df.mapInArrow(run, df.schema)

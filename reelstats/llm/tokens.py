@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.llm.stored import with_values
+from reelstats.llm.stored import kept, with_values
 from reelstats.llm.transducer import Transducer, read_ranks
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
@@ -86,35 +86,26 @@ def decode_text(ids: bytes, tokens: list[bytes]) -> str:
     return "".join(out) + decoder.decode(b"", final=True)
 
 
-_machines: dict[str, _Words] = {}
-
-
-def _remembered(ranks: dict[bytes, int], key: str) -> _Words:
-    """One machine per worker and vocabulary, kept between tasks."""
-    if key not in _machines:
-        _machines.clear()
-        _machines[key] = _Words(Transducer(ranks))
-    return _machines[key]
-
-
 def _path(vocabulary: str | None) -> str:
     return vocabulary or f"file://{os.environ['TOKENIZER_DIR']}/{VOCABULARY}"
 
 
-def encode(df: DataFrame, text: str = "text", ids: str = "token_ids", vocabulary: str | None = None) -> DataFrame:
+def encode(df: DataFrame, text: str = "text", ids: str = "token_ids", vocabulary: str | None = None,
+           carried: list[str] | None = None) -> DataFrame:
     """Add ``ids``: the token ids of each text, packed as little-endian unsigned 32-bit integers.
 
     ``vocabulary`` is a file of ``base64-token rank`` lines; by default the
-    multilingual one in the folder that TOKENIZER_DIR names.
+    multilingual one in the folder that TOKENIZER_DIR names. ``carried`` names
+    the columns to return beside the ids, by default all.
     """
     path = _path(vocabulary)
     ranks = df.sparkSession.sparkContext.broadcast(read_ranks(df.sparkSession, path))
 
     def convert():
-        words = _remembered(ranks.value, path)
+        words = kept((path,), lambda: _Words(Transducer(ranks.value)))
         return lambda value: encode_text(value or "", words)
 
-    return with_values(df, text, ids, T.BinaryType(), pa.binary(), convert)
+    return with_values(df, text, ids, T.BinaryType(), pa.binary(), convert, carried)
 
 
 def decode(df: DataFrame, ids: str = "token_ids", text: str = "decoded", vocabulary: str | None = None) -> DataFrame:
@@ -133,7 +124,6 @@ def decode(df: DataFrame, ids: str = "token_ids", text: str = "decoded", vocabul
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number of tokens, and digests of the ids and of the text decoded from them."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    encoded = encode(docs).select("doc_id", "token_ids")
-    return decode(encoded).select(
+    return decode(encode(docs, carried=["doc_id"])).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -11,7 +11,10 @@ def test_stages_keep_the_columns_and_drop_what_they_should(spark):
         assert docs.columns == columns, name
         if name == "exact dedup":
             assert docs.count() == before.select("text").distinct().count() <= texts
-    assert corpus_pipeline.run(spark, folder).filter("n_tokens > 0").count() > 0
+    encoded = corpus_pipeline.encode_texts(spark, docs, folder)
+    assert encoded.filter("n_tokens > 0").count() > 0
+    digests = lambda rows, column: sorted(tuple(r) for r in rows.selectExpr("doc_id", column).collect())
+    assert digests(encoded, "text_sha256") == digests(docs, "sha2(coalesce(text, ''), 256)")
 
 
 def test_odd_rows_pass_through_all_stages(spark, tmp_path):
