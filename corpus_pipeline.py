@@ -35,9 +35,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Each remaining document's id, its number of tokens and its token ids (little-endian, 32 bits each)."""
-    encoded = tokens.encode(docs.select("doc_id", "text"))
-    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+    """Each remaining document's id, number of tokens and token ids (little-endian, 32 bits each).
+
+    The ids are decoded again: ``text_sha256`` is the digest of the text they give.
+    """
+    encoded = tokens.encode(docs.select("doc_id", "text"), carried=["doc_id"])
+    return tokens.decode(encoded).select(
+        "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+        F.sha2("decoded", 256).alias("text_sha256"))
 
 
 STAGES = [
