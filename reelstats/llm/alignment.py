@@ -6,9 +6,8 @@ text into groups: the shortest stretches that both write in whole tokens. Every
 token of one side is linked with every token of the other in its group. How
 many documents hold a linked pair of ids tells how close the two ids are.
 
-Texts are encoded in stretches between single spaces, as no token of either
+Very long texts are encoded in parts cut at single spaces, as no token of either
 vocabulary runs across a space that stands between two visible characters.
-Stretches recur, so a worker remembers the common ones.
 
 Pair counts are looked up by blocks of documents: each block asks once for each
 pair it holds, however many of its documents hold it, so a pair that stands in
@@ -22,30 +21,32 @@ repeated; each row has its own result.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
-from collections import Counter
 from collections.abc import Iterator
-from itertools import accumulate, chain, count
-from typing import NamedTuple
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 
 from reelstats.llm.stored import kept, stored
+from reelstats.llm.tokens import SPLIT_PATTERN
 
 FIRST_VOCABULARY = "byte_bpe_50k.json"
 SECOND_VOCABULARY = "piece_bpe_32k.model"
-#: Stretches that a worker remembers before it starts afresh, and the length up to which it does.
-REMEMBERED = 200_000
-LONGEST_REMEMBERED = 40
-#: Pairs of documents in a block; a longer document is a block of its own.
-BLOCK_PAIRS = 1 << 17
+#: Characters of a text encoded at a time, at least.
+PART = 1 << 16
+#: Tokens of documents in a block; a longer document is a block of its own.
+BLOCK_TOKENS = 1 << 18
 
-_stretches = re.compile(r"(?<=\S) (?=\S)").split
+_border = re.compile(r"(?<=\S) (?=\S)").search
+_LOW = (1 << 32) - 1
 
 RESULT = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
 _BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_groups array<long>, "
@@ -53,17 +54,6 @@ _BLOCK = ("block long, doc_id array<long>, n_a array<long>, n_b array<long>, n_g
           "pairs array<long>, holders array<long>")
 
 
-class Aligned(NamedTuple):
-    """A stretch of text: its tokens on either side, its groups as text, and its linked pairs with their numbers."""
-
-    n_a: int
-    n_b: int
-    n_groups: int
-    groups: str
-    pairs: tuple[int, ...]
-    times: tuple[int, ...]
-
-
 def _byte_characters() -> dict[str, int]:
     """The characters that byte-level vocabularies write bytes as: visible ones as they are, others from U+0100 on."""
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -71,95 +61,95 @@ def _byte_characters() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(hidden)}
 
 
-def cuts(a_lengths: list[int], b_lengths: list[int]) -> tuple[list[int], list[int]]:
+def cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side end at or before each offset where both end a token."""
-    at_a = dict(zip(accumulate(a_lengths), count(1)))
-    at_b = dict(zip(accumulate(b_lengths), count(1)))
+    at_a, at_b = [dict(zip(ends.tolist(), count(1))) for ends in (a_ends, b_ends)]
     common = sorted(at_a.keys() & at_b.keys())
-    return [at_a[end] for end in common], [at_b[end] for end in common]
+    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
 
 
-class Aligner(dict):
-    """Aligned stretches by their text; ``None`` where a vocabulary doesn't give the text back."""
+class Aligner:
+    """Encodes texts under both vocabularies and finds where tokens of both end."""
 
     def __init__(self, first: bytes, second: bytes):
         """``first``: the JSON of a byte-level vocabulary; ``second``: a sentence-piece model with byte fallback."""
-        super().__init__()
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core
-        from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self.first = Tokenizer.from_str(first.decode())
-        self.first.encode_special_tokens = True
-        values = _byte_characters()
-        self.a_bytes = {i: bytes(values[c] for c in token) if set(token) <= values.keys() else token.encode()
-                        for token, i in self.first.get_vocab().items()}
+        values, vocabulary = _byte_characters(), json.loads(first)["model"]["vocab"]
+        # Ids follow the order of the merges, so they serve as ranks.
+        ranks = {bytes(values[c] for c in token): i for token, i in vocabulary.items() if set(token) <= values.keys()}
+        self.first = Encoding("first", pat_str=SPLIT_PATTERN, special_tokens={}, mergeable_ranks=ranks)
+        self.a_lengths = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.a_lengths[[*ranks.values()]] = [*map(len, ranks)]
         self.second = SentencePieceProcessor(model_proto=second)
         pieces = [(i, self.second.id_to_piece(i)) for i in range(self.second.get_piece_size())]
-        self.b_bytes = {i: bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode()
-                        for i, p in pieces}
-
-    def align(self, stretch: str) -> Aligned | None:
-        whole = " " + stretch
-        a = self.first.encode(whole, add_special_tokens=False).ids
-        b = self.second.encode(stretch)  # puts the space before it itself
-        a_bytes, b_bytes = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b]
-        if not b"".join(a_bytes) == b"".join(b_bytes) == whole.encode():
-            return None
-        a_cuts, b_cuts = cuts([len(x) for x in a_bytes], [len(x) for x in b_bytes])
-        groups, links = [], Counter()
-        for i, j, k, m in zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts):
-            groups.append(f"{','.join(map(str, a[i:j]))}|{','.join(map(str, b[k:m]))}")
-            others = Counter(b[k:m])
-            for x, n in Counter(a[i:j]).items():  # different ids only: a long group may repeat few ids very often
-                for y, o in others.items():
-                    links[x << 32 | y] += n * o
-        return Aligned(len(a), len(b), len(groups), ";".join(groups), tuple(links), tuple(links.values()))
-
-    def __missing__(self, stretch: str) -> Aligned | None:
-        found = self.align(stretch)
-        if len(stretch) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[stretch] = found
-        return found
-
-    def text(self, text: str | None) -> list[Aligned]:
-        """The aligned stretches of a whole text; none if it has no tokens."""
-        parts = [self[s] for s in _stretches(text)] if text else []
-        return [] if None in parts else parts
-
-
-class _Block:
-    """Documents whose pairs are looked up together."""
-
-    def __init__(self):
-        self.rows, self.pairs, self.times, self.size = [], [], [], 0
-
-    def add(self, doc_id: int | None, parts: list[Aligned]) -> None:
-        pairs = np.fromiter(chain.from_iterable([p.pairs for p in parts]), np.int64)
-        times = np.fromiter(chain.from_iterable([p.times for p in parts]), np.int64)
-        pairs, places = np.unique(pairs, return_inverse=True)
-        sums = np.zeros(len(pairs), np.int64)
-        np.add.at(sums, places, times)
-        groups = ";".join([p.groups for p in parts])
-        digest = hashlib.sha256(groups.encode()).hexdigest() if parts else ""
-        self.rows.append((doc_id, sum(p.n_a for p in parts), sum(p.n_b for p in parts),
-                          sum(p.n_groups for p in parts), digest, len(pairs)))
-        self.pairs.append(pairs)
-        self.times.append(sums)
-        self.size += len(pairs)
-
-    def batch(self, number: int) -> pa.RecordBatch:
-        pairs, places, holders = np.unique(np.concatenate(self.pairs), return_inverse=True, return_counts=True)
-        columns = [*zip(*self.rows, strict=True)]
-        lists = [pa.array([list(c)], pa.list_(kind)) for c, kind in zip(
-            columns, [pa.int64()] * 4 + [pa.string(), pa.int32()], strict=True)]
-        numbers = [(places.astype(np.int32), pa.int32()), (np.concatenate(self.times), pa.int64()),
-                   (pairs, pa.int64()), (holders.astype(np.int64), pa.int64())]
-        lists += [pa.ListArray.from_arrays(pa.array([0, len(v)], pa.int32()), pa.array(v, kind)) for v, kind in numbers]
-        return pa.RecordBatch.from_arrays([pa.array([number]), *lists],
-                                          names=[f.split()[0] for f in _BLOCK.split(", ")])
+        b_bytes = [bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace("▁", " ").encode() for i, p in pieces]
+        self.b_bytes, self.b_lengths = pa.array(b_bytes, pa.binary()), np.array([*map(len, b_bytes)])
+        size = max(len(self.a_lengths), len(pieces))
+        #: Each id in decimals with what may follow it.
+        self.written = pa.array([f"{i}{sign}" for i in range(size) for sign in ",|;"])
+
+    def tokens(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a whole text under both vocabularies; none if the second doesn't give it back."""
+        ids, start, none = ([], []), 0, np.zeros(0, np.int64)
+        while text and start < len(text):
+            border = _border(text, start + PART)
+            end = border.start() if border else len(text)
+            part = text[start:end]
+            a, b = self.first.encode_to_numpy(" " + part), np.array(self.second.encode(part), np.int64)
+            joined = self.b_bytes.take(pa.array(b))
+            if bytes(joined.buffers()[2] or b"") != f" {part}".encode():  # the model puts the space before it itself
+                return none, none
+            ids[0].append(a.astype(np.int64))
+            ids[1].append(b)
+            start = end + 1
+        return tuple(np.concatenate(side) if side else none for side in ids)
+
+    def block(self, number: int, doc_ids: list, texts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        """The documents of a block, given as tokens: their groups, and the pairs linked in them."""
+        sizes = [], []
+        n_groups = []
+        for a, b in texts:
+            found = cuts(self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum())
+            n_groups.append(len(found[0]))
+            for side, places in zip(sizes, found):
+                side.append(np.diff(places, prepend=0))
+        a, b = [np.concatenate(side) for side in zip(*texts)]
+        a_size, b_size = map(np.concatenate, sizes)
+        groups = np.arange(len(a_size))
+        doc = np.repeat(np.arange(len(texts)), n_groups)
+        a_group, b_group = np.repeat(groups, a_size), np.repeat(groups, b_size)
+
+        # Groups as text: every token's decimals and the sign after it, in one run of bytes.
+        codes = np.empty(len(a) + len(b), np.int64)
+        a_sign, b_sign = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        a_sign[a_size.cumsum() - 1] = 1
+        b_sign[b_size.cumsum() - 1] = 2
+        codes[np.arange(len(a)) + (b_size.cumsum() - b_size)[a_group]] = 3 * a + a_sign
+        codes[np.arange(len(b)) + a_size.cumsum()[b_group]] = 3 * b + b_sign
+        written = self.written.take(pa.array(codes))
+        ends = np.frombuffer(written.buffers()[1], np.int32)[[0, *np.cumsum([len(x) + len(y) for x, y in texts])]]
+        data = memoryview(written.buffers()[2] or b"")
+        digests = [hashlib.sha256(data[i:j - 1]).hexdigest() if j > i else "" for i, j in zip(ends, ends[1:])]
+
+        # Pairs of different ids within a group: a long group may repeat few ids very often.
+        (a_keys, a_times), (b_keys, b_times) = [np.unique(g << 32 | ids, return_counts=True)
+                                                for g, ids in ((a_group, a), (b_group, b))]
+        partners = np.bincount(b_keys >> 32, minlength=len(groups))
+        repeats = partners[a_keys >> 32]
+        x = np.repeat(np.arange(len(a_keys)), repeats)
+        group = a_keys[x] >> 32
+        y = np.arange(len(x)) - np.repeat(repeats.cumsum() - repeats, repeats) + (partners.cumsum() - partners)[group]
+        pairs, places = np.unique((a_keys[x] & _LOW) << 32 | b_keys[y] & _LOW, return_inverse=True)
+        held, which = np.unique(doc[group] << 32 | places, return_inverse=True)
+        times = np.zeros(len(held), np.int64)
+        np.add.at(times, which, a_times[x] * b_times[y])
+
+        columns = [doc_ids, [len(x) for x, _ in texts], [len(y) for _, y in texts], n_groups, digests,
+                   np.bincount(held >> 32, minlength=len(texts)), held & _LOW, times, pairs,
+                   np.bincount(held & _LOW, minlength=len(pairs))]
+        kinds = [pa.int64()] * 4 + [pa.string(), pa.int32(), pa.int32()] + [pa.int64()] * 3
+        lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), pa.array(c, kind))
+                 for c, kind in zip(columns, kinds, strict=True)]
+        return pa.RecordBatch.from_arrays([pa.array([number]), *lists], names=[f.split()[0] for f in _BLOCK.split(", ")])
 
 
 def _results(block: pa.Table, known: pa.Table) -> pa.Table:
@@ -194,15 +184,17 @@ def aligned(docs: DataFrame, first: str | None = None, second: str | None = None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = kept((hash(tuple(vocabularies.value)),), lambda: Aligner(*vocabularies.value))
-        numbers, block = count(TaskContext.get().partitionId() << 33), _Block()
+        numbers, ids, texts, size = count(TaskContext.get().partitionId() << 33), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
-                block.add(doc_id.as_py(), aligner.text(text.as_py()))
-                if block.size >= BLOCK_PAIRS or len(block.rows) >= BLOCK_PAIRS:
-                    yield block.batch(next(numbers))
-                    block = _Block()
-        if block.rows:
-            yield block.batch(next(numbers))
+                ids.append(doc_id.as_py())
+                texts.append(aligner.tokens(text.as_py()))
+                size += len(texts[-1][0]) + 1
+                if size >= BLOCK_TOKENS:
+                    yield aligner.block(next(numbers), ids, texts)
+                    ids, texts, size = [], [], 0
+        if ids:
+            yield aligner.block(next(numbers), ids, texts)
 
     blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _BLOCK), "aligned-blocks")
     asked = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), "holders")))

@@ -4,10 +4,12 @@ import hashlib
 import os
 from collections import Counter
 
+import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from reelstats.llm import alignment
 from reelstats.llm.alignment import FIRST_VOCABULARY, SECOND_VOCABULARY, aligned, cuts, token_links
 
 # Made-up texts; the last ones hold characters that one vocabulary alone writes in its own way.
@@ -89,4 +91,13 @@ def test_no_tokens_at_all(spark, rows):
 
 
 def test_cuts_are_common_ends():
-    assert cuts([1, 2, 3], [3, 1, 2]) == ([2, 3], [1, 3])
+    a, b = cuts(np.array([1, 3, 6]), np.array([3, 4, 6]))
+    assert (a.tolist(), b.tolist()) == ([2, 3], [1, 3])
+
+
+def test_long_texts_in_parts(monkeypatch):
+    held = [open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb").read() for name in (FIRST_VOCABULARY, SECOND_VOCABULARY)]
+    aligner = alignment.Aligner(*held)
+    whole = [[side.tolist() for side in aligner.tokens(text)] for text in TEXTS]
+    monkeypatch.setattr(alignment, "PART", 3)
+    assert [[side.tolist() for side in aligner.tokens(text)] for text in TEXTS] == whole
