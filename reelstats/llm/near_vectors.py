@@ -28,8 +28,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reelstats.llm.components import components
 from reelstats.llm.stored import stored
@@ -50,9 +51,9 @@ _LINKS = "node long, links long, other long"
 
 def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists as the rows of a matrix, filled up with zeros."""
-    lengths = vectors.value_lengths().to_numpy()
+    lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
     out = np.zeros((len(lengths), width))
-    out[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy()
+    out[np.arange(width) < lengths[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
     return out
 
 
@@ -109,14 +110,20 @@ class Index:
         return np.sqrt(total)
 
 
-def _units(vector: Column) -> Column:
-    """The vector with length one, or null if it has no direction. First dividing by the largest keeps squares finite."""
-    numbers = F.transform(vector, lambda x: x.cast("double"))
-    fine = ~F.exists(numbers, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    largest = F.array_max(F.transform(numbers, F.abs))
-    scaled = F.when(fine & (largest > 0), F.transform(numbers, lambda x: x / largest))
-    length = F.sqrt(F.aggregate(scaled, F.lit(0.0), lambda total, x: total + x * x))
-    return F.transform(scaled, lambda x: x / length)
+def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, row, vector) to vectors of length one, or null where there is no direction."""
+    for batch in batches:
+        vectors = batch.column("vector")
+        lengths = vectors.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        rows = _matrix(vectors, max(lengths.max(initial=0), 1))
+        largest = np.abs(rows).max(1)
+        fine = np.isfinite(largest) & (largest > 0)
+        rows = rows[fine] / largest[fine, None]  # first by the largest, so that squares stay finite
+        rows /= np.sqrt((rows**2).sum(1))[:, None]
+        used = np.arange(rows.shape[1]) < lengths[fine, None]
+        ends = np.r_[0, np.cumsum(np.where(fine, lengths, 0))]
+        units = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows[used]), mask=pa.array(~fine))
+        yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("row"), units], names=["key", "row", "unit"])
 
 
 def _search(index: Index, least: float, sent: pa.Table, held: pa.Table) -> Iterator[tuple[int, int, int | None]]:
@@ -136,10 +143,7 @@ def _search(index: Index, least: float, sent: pa.Table, held: pa.Table) -> Itera
         some = slice(start, start + STEP)
         near = index.distances(x[some], cell, codes) <= bound
         near &= ~at_home[some, None] | (x_node[some, None] < y_node)  # in its own cell, each pair comes up twice
-        i, j = np.nonzero(near)
-        for at in range(0, len(i), 1 << 17):
-            a, b = i[at:at + (1 << 17)], j[at:at + (1 << 17)]
-            near[a, b] = np.einsum("ij,ij->i", x[start + a], y[b]) >= least
+        near &= x[some] @ y.T >= least
         x_links[some] += near @ y_copies
         y_links += x_copies[some] @ near
         for row in np.flatnonzero(near.any(1)):
@@ -215,8 +219,10 @@ def linked(vectors: DataFrame, key: str, vector: str, least: float = LEAST_COSIN
 
     ``component_id`` is the smallest key that links lead to, the row's own included.
     """
-    rows = stored(vectors.select(F.col(key).alias("key"), _units(F.col(vector)).alias("unit"),
-                                 F.monotonically_increasing_id().alias("row")), "unit-vectors")
+    given = vectors.select(F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"),
+                           F.col(vector).cast("array<double>").alias("vector"))
+    schema = T.StructType([*given.schema.fields[:2], T.StructField("unit", T.ArrayType(T.DoubleType()))])
+    rows = stored(given.mapInArrow(_units, schema), "unit-vectors")
     distinct = stored(rows.filter("unit is not null").groupBy("unit").agg(
         F.min("row").alias("node"), F.min("key").alias("least"), F.count("*").alias("copies")), "distinct-vectors")
     index = _fitted(distinct, sample)
