@@ -110,6 +110,8 @@ def main(argv: list[str] | None = None) -> int:
                "daily_counts": feed.run_feed_daily_counts,
                "hourly_movie_counts": feed.run_feed_hourly_movie_counts,
                "user_activity": feed.run_feed_user_activity, "upsert_ratings": feed.run_feed_upsert_ratings,
+               "late_events": feed.run_feed_late_events, "session_activity": feed.run_feed_session_activity,
+               "trending_movies": feed.run_feed_trending_movies,
                "windowed_counts": feed.run_feed_windowed_counts}[args.job]
         run(spark, args.source, args.table, args.checkpoint, max_files_per_trigger=args.max_files_per_trigger)
     return 0

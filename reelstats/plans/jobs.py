@@ -157,36 +157,28 @@ def high_raters_job(spark: SparkSession, users_path: str, ratings_path: str, out
     checked = require_known_users(joined, "_known", "user_id") if on_missing == "error" else joined
     found = checked.select("_known", hits.user_id, "movie_id", "_ukey", "gender", "age", "rating").checkpoint()
     result = found.filter("_known").select(F.col("_ukey").alias("user_id"), "gender", "age", "rating")
-    write_high_raters_report(result, out_path)
-    if on_missing == "aside":
-        found.filter("NOT _known").select("user_id", "movie_id", "rating").write.parquet(
+    if fs.exists(spark, out_path):
+        raise FileExistsError(out_path)
+    if on_missing == "aside":  # first, so that no report stands without them
+        found.filter("NOT _known").select("user_id", "movie_id", "rating").write.mode("errorifexists").parquet(
             aside_path or f"{out_path.rstrip('/')}-unknown-raters")
+    write_high_raters_report(result, out_path)
     return result
 
 
 # ------------------------------------------------------------ staged job
 
-def _complete_attempt(spark: SparkSession, stage_dir: str) -> str | None:
-    for attempt in fs.subfolders(spark, stage_dir):
-        if fs.is_committed(spark, attempt):
-            return attempt
-    return None
-
-
-def _run_stage(spark: SparkSession, stage_dir: str, write) -> str:
-    """Reuse the stage's committed attempt, or write a new attempt folder.
+def _run_stage(spark: SparkSession, folder: str, write) -> str:
+    """Write a stage's folder unless it is complete.
 
-    A stage folder holds attempt folders; an attempt counts only once
-    Spark's commit marker is in it. Attempts cut short by a stop are left
-    alone and a fresh one is written, so a restart never reads or deletes a
-    half-written folder.
+    The stage is written beside its folder and takes its name once it is
+    finished, so a folder that exists is whole, and a stop leaves nothing in it.
     """
-    done = _complete_attempt(spark, stage_dir)
-    if done is not None:
-        return done
-    attempt = f"{stage_dir.rstrip('/')}/attempt-{uuid.uuid4().hex[:12]}"
-    write(attempt)
-    return attempt
+    if not fs.exists(spark, folder):
+        unfinished = f"{folder.rstrip('/')}-unfinished-{uuid.uuid4().hex[:12]}"
+        write(unfinished)
+        fs.rename(spark, unfinished, folder)
+    return folder
 
 
 def cohort_top_movies_staged_job(spark: SparkSession, users_path: str, ratings_path: str,
@@ -198,7 +190,7 @@ def cohort_top_movies_staged_job(spark: SparkSession, users_path: str, ratings_p
     stage 2 ``movie_id<TAB>mean`` per movie, stage 3 the k best. Each stage
     reads the previous one back; means are written with full precision so
     reading back gives the same doubles. The final report goes to
-    ``out_dir`` (an attempt folder inside it, like the stages).
+    ``out_dir``.
     """
     s1_dir, s2_dir, s3_dir = stage_dirs
 

@@ -1,12 +1,9 @@
 """Keeping derived tables current by merging batches into them.
 
-No transactional table format is assumed, so a table is a folder of
-committed versions, copy-on-write (:mod:`reelstats.sources.versions`). A
-merge reads the newest version, combines it with the batch (an upsert: an
-outer join or a union plus a per-key winner), and writes the next version.
-A merge cut short leaves the previous version current. The batch id names
-the version: merging a batch that is already in the table does nothing, so
-a rerun never counts a batch twice.
+A merge reads the table as the batch before left it, combines it with its own
+rows, and writes the new state as a partition of its own
+(:mod:`reelstats.sources.batches`). Batches are numbered from 0 on; merging the
+last one again changes nothing.
 """
 
 from __future__ import annotations
@@ -16,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.operators.profiles import current_profiles
-from reelstats.sources import versions
+from reelstats.sources.batches import merge_batch, read_current
 
 MOVIE_AGGREGATES = T.StructType([T.StructField("movie_id", T.LongType()),
                                  T.StructField("n_ratings", T.LongType()),
@@ -26,19 +23,6 @@ CURRENT_USERS = T.StructType([T.StructField("user_id", T.LongType()), T.StructFi
                               T.StructField("updated_at", T.TimestampType())])
 
 
-def _write_version(spark: SparkSession, df: DataFrame, table_dir: str, batch_id: str) -> bool:
-    """Write ``df`` as the next version unless ``batch_id`` is already merged."""
-    if versions.has_tag(spark, table_dir, batch_id):
-        return False
-    versions.write_version(spark, df, table_dir, batch_id)
-    return True
-
-
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """The newest committed version of a merged table."""
-    return versions.read_latest(spark, table_dir, schema)
-
-
 # ------------------------------------------------------------ movie aggregates
 
 def movie_sums(ratings: DataFrame) -> DataFrame:
@@ -47,23 +31,16 @@ def movie_sums(ratings: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating"))
 
 
-def write_movie_aggregates(spark: SparkSession, ratings: DataFrame, table_dir: str,
-                           batch_id: str = "base") -> bool:
-    """Create the per-movie aggregate table from a first set of ratings."""
-    return _write_version(spark, movie_sums(ratings), table_dir, batch_id)
+def write_movie_aggregates(spark: SparkSession, ratings: DataFrame, table_dir: str) -> None:
+    """Create the per-movie aggregate table from a first set of ratings, batch 0."""
+    merge_batch(spark, table_dir, MOVIE_AGGREGATES, 0, lambda _: movie_sums(ratings))
 
 
-def merge_movie_aggregates(spark: SparkSession, table_dir: str, ratings: DataFrame, batch_id: str) -> bool:
+def merge_movie_aggregates(spark: SparkSession, table_dir: str, ratings: DataFrame, number: int) -> None:
     """Add a batch of ratings to the per-movie sums; new movies are inserted."""
-    old = read_current(spark, table_dir, MOVIE_AGGREGATES)
-    new = movie_sums(ratings)
-    merged = (old.alias("o").join(new.alias("n"), "movie_id", "full")
-              .select("movie_id",
-                      (F.coalesce(F.col("o.n_ratings"), F.lit(0)) + F.coalesce(F.col("n.n_ratings"), F.lit(0)))
-                      .alias("n_ratings"),
-                      (F.coalesce(F.col("o.sum_rating"), F.lit(0.0)) + F.coalesce(F.col("n.sum_rating"), F.lit(0.0)))
-                      .alias("sum_rating")))
-    return _write_version(spark, merged, table_dir, batch_id)
+    merge_batch(spark, table_dir, MOVIE_AGGREGATES, number, lambda old: (
+        old.unionByName(movie_sums(ratings)).groupBy("movie_id")
+        .agg(F.sum("n_ratings").alias("n_ratings"), F.sum("sum_rating").alias("sum_rating"))))
 
 
 def read_movie_aggregates(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -74,21 +51,20 @@ def read_movie_aggregates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ current users
 
-def write_current_users(spark: SparkSession, users: DataFrame, table_dir: str, batch_id: str = "base") -> bool:
-    """Create the current-users table from a first snapshot of profile rows."""
-    return _write_version(spark, current_profiles(users), table_dir, batch_id)
+def write_current_users(spark: SparkSession, users: DataFrame, table_dir: str) -> None:
+    """Create the current-users table from a first snapshot of profile rows, batch 0."""
+    merge_batch(spark, table_dir, CURRENT_USERS, 0, lambda _: current_profiles(users))
 
 
-def merge_user_updates(spark: SparkSession, table_dir: str, updates: DataFrame, batch_id: str) -> bool:
+def merge_user_updates(spark: SparkSession, table_dir: str, updates: DataFrame, number: int) -> None:
     """Upsert profile rows: new users inserted, a present user replaced by a newer version.
 
     Newer means a later updated_at, or the same updated_at and a greater
     (gender, age) with nulls lowest -- the same rule that picks a current
     profile, so exact repeats change nothing.
     """
-    old = read_current(spark, table_dir, CURRENT_USERS)
-    merged = current_profiles(old.unionByName(updates.select(*CURRENT_USERS.fieldNames())))
-    return _write_version(spark, merged, table_dir, batch_id)
+    merge_batch(spark, table_dir, CURRENT_USERS, number, lambda old: current_profiles(
+        old.unionByName(updates.select(*CURRENT_USERS.fieldNames()))))
 
 
 def read_current_users(spark: SparkSession, table_dir: str) -> DataFrame:

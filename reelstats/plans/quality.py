@@ -10,7 +10,7 @@ from reelstats.operators.cohort import rated
 from reelstats.operators.skew import join_written
 from reelstats.sources.tables import RATINGS, read_movies, read_ratings, read_users
 from reelstats.session import fresh_dir
-from reelstats.sources import versions
+from reelstats.sources.batches import last_batch, read_current, write_batch
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,15 +128,15 @@ def latest_ratings_of(ratings: DataFrame) -> DataFrame:
 
 
 def write_latest_ratings(spark: SparkSession, ratings: DataFrame, table_dir: str) -> None:
-    """Write the current ratings table as a new committed version, replacing the previous one."""
-    versions.write_version(spark, latest_ratings_of(ratings), table_dir)
+    """Write the current ratings table as its next batch, which readers take in place of the one before."""
+    write_batch(latest_ratings_of(ratings), table_dir, last_batch(spark, table_dir) + 1)
 
 
 def latest_ratings(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """The current ratings table, written to ``out_path`` and read back."""
     path = out_path or fresh_dir(spark, "latest-ratings")
     write_latest_ratings(spark, read_ratings(spark, folder), path)
-    return versions.read_latest(spark, path, RATINGS)
+    return read_current(spark, path, RATINGS)
 
 
 LATEST_RATINGS_SQL = """

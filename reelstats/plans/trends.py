@@ -7,17 +7,44 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.timeparts import months_between_starts, utc_day, utc_month
+from reelstats.operators.cohort import cohort_users, rated
+from reelstats.operators.profiles import current_profiles
 from reelstats.operators.ranking import top_k_per_group
+from reelstats.operators.skew import join_written
 from reelstats.plans.cohort import by_mean
+from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL
 from reelstats.session import fresh_dir
-from reelstats.sources import versions
-from reelstats.sources.tables import RATINGS, read_ratings
+from reelstats.sources.batches import last_batch, read_current, write_batch
+from reelstats.sources.tables import RATINGS, read_movies, read_ratings, read_users
 
 
 def _timed(spark: SparkSession, folder: str) -> DataFrame:
     return read_ratings(spark, folder).filter(F.col("ts").isNotNull())
 
 
+def cohort_top_movies_by_month(spark: SparkSession, folder: str, gender: str = "F", k: int = 10) -> DataFrame:
+    """For each month, the k movies the cohort rated highest that month, with titles.
+
+    Titles are joined after the cut: a movie without one leaves a gap in the ranks.
+    """
+    cohort = cohort_users(current_profiles(read_users(spark, folder)), gender).select("user_id")
+    rows = rated(_timed(spark, folder)).withColumn("month", utc_month(F.col("ts"))).select("user_id", "movie_id", "month", "rating")
+    means = join_written(rows, cohort, "user_id").groupBy("month", "movie_id").agg(F.avg("rating").alias("avg_rating"))
+    best = top_k_per_group(means, ["month"], k, [F.desc("avg_rating"), F.asc("movie_id")])
+    return best.join(read_movies(spark, folder), "movie_id").select(
+        "month", F.col("rank").cast("int").alias("rank"), "movie_id", "title", "avg_rating")
+
+
+COHORT_TOP_MOVIES_BY_MONTH_SQL = f"""
+SELECT month, CAST(rank AS INTEGER) AS rank, b.movie_id, m.title, avg_rating FROM (
+  SELECT *, row_number() OVER (PARTITION BY month ORDER BY avg_rating DESC, movie_id) AS rank FROM (
+    SELECT CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, movie_id, avg(rating) AS avg_rating
+    FROM ratings r JOIN ({CURRENT_PROFILES_SQL}) u ON r.user_id = u.user_id
+    WHERE u.gender = 'F' AND ts IS NOT NULL AND rating IS NOT NULL GROUP BY ALL)) b
+JOIN movies m ON b.movie_id = m.movie_id WHERE rank <= 10
+"""
+
+
 def monthly_rating_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Per month: rows, distinct raters and mean rating."""
     return (_timed(spark, folder).withColumn("month", utc_month(F.col("ts"))).groupBy("month")
@@ -117,11 +144,11 @@ def write_ratings_by_month(spark: SparkSession, ratings: DataFrame, table_dir: s
     dealt out by a rebalancing shuffle, which splits a large one over tasks.
     """
     by_month = ratings.withColumn("month", utc_month(F.col("ts"))).hint("rebalance", "month")
-    versions.write_version(spark, by_month, table_dir, partition_by=["month"])
+    write_batch(by_month, table_dir, last_batch(spark, table_dir) + 1, ("month",))
 
 
 def read_ratings_by_month(spark: SparkSession, table_dir: str) -> DataFrame:
-    return versions.read_latest(spark, table_dir, BY_MONTH)
+    return read_current(spark, table_dir, BY_MONTH)
 
 
 def export_ratings_by_month(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

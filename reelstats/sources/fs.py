@@ -31,3 +31,11 @@ def is_committed(spark: SparkSession, folder: str) -> bool:
     been moved into place.
     """
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
+
+
+def rename(spark: SparkSession, path: str, name: str) -> None:
+    """Give a folder its final name; fails if that is taken."""
+    fs, p = _fs_path(spark, path)
+    target = _fs_path(spark, name)[1]
+    if fs.exists(target) or not fs.rename(p, target):
+        raise FileExistsError(f"{path} can't be renamed to {name}")

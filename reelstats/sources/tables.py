@@ -43,6 +43,7 @@ SCHEMAS = {
     "movies": MOVIES,
     "ratings": RATINGS,
     "rating_feed": RATING_FEED,
+    "app_feed": RATING_FEED,
     "user_lines": LINES,
     "rating_lines": LINES,
     "movie_lines": LINES,

@@ -1,50 +1,30 @@
-"""The rating feed as a stream, and exactly-once batch tables for its results.
-
-Source
-    :func:`open_feed` reads Parquet files of feed rows as they land in a
-    folder (or match a glob), oldest first, with the declared schema.
-
-Redeliveries
-    An event is one ``event_id``; a redelivered copy repeats it later and
-    must count once, at its earliest arrival.
-    :func:`event_deliveries` aggregates by event_id, keeping the earliest
-    copy, its arrival time and the number of deliveries, and flags the
-    micro-batch that first saw each event (:func:`new_events`). State holds
-    one small row per event (RocksDB-backed, spread over the shuffle
-    partitions); it is exact however late a copy arrives.
-
-Sink
-    :func:`run_to_batch_table` drives a streaming query with
-    ``foreachBatch``: every micro-batch is written under
-    ``<table>/batch_id=<n>/attempt=<id>``. A batch that is replayed after a
-    stop finds its committed attempt and writes nothing; an attempt cut
-    short is never committed (Spark writes ``_SUCCESS`` last) and is
-    ignored by readers. Progress lives in the query's checkpoint folder, so
-    a restart resumes with no batch lost or counted twice.
-    :func:`read_batch_table` returns the committed rows, optionally only the
-    latest version of each key. :func:`compact_batch_table` folds older
-    batches into a committed snapshot that readers start from.
+"""The rating feeds as streams of distinct events, brought into tables batch by batch.
+
+An event is one ``event_id``. A redelivered copy repeats it later and counts
+once, at its earliest arrival: :func:`event_deliveries` keeps one small row of
+state for each event.
+
+Results go to tables with one partition for each micro-batch
+(:mod:`reelstats.sources.batches`), so one that is replayed after a stop counts
+once.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelstats.sources import fs
+from reelstats.sources.batches import read_current, write_batch
 from reelstats.sources.tables import RATING_FEED
 
-BATCH = "batch_id"
-ATTEMPT = "attempt"
 EVENT_FIELDS = ["user_id", "movie_id", "rating", "event_ts"]
 
 
 def open_feed(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A streaming DataFrame over feed Parquet files in a folder or matching a glob."""
+    """A streaming DataFrame over feed Parquet files in a folder or matching a glob, oldest first."""
     reader = spark.readStream.schema(RATING_FEED)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -78,134 +58,30 @@ def new_events(batch: DataFrame) -> DataFrame:
     return batch.filter(F.col("is_new")).select("event_id", *EVENT_FIELDS, "arrival_ts")
 
 
-# ---------------------------------------------------------------- batch tables
-
-def _committed_attempt(spark: SparkSession, batch_dir: str) -> str | None:
-    for attempt in fs.subfolders(spark, batch_dir):
-        if fs.is_committed(spark, attempt):
-            return attempt
-    return None
-
+def run_batches(stream: DataFrame, checkpoint_dir: str, handle: Callable[[DataFrame, int], None],
+                output_mode: str = "append") -> None:
+    """Hand every micro-batch that is available now to ``handle(rows, batch_id)``, then stop.
 
-def write_batch(spark: SparkSession, rows: DataFrame, table_dir: str, batch_id: int) -> None:
-    """Write one micro-batch's rows once; a replay of a committed batch is a no-op."""
-    batch_dir = f"{table_dir.rstrip('/')}/{BATCH}={batch_id}"
-    if _committed_attempt(spark, batch_dir) is None:
-        rows.write.mode("errorifexists").parquet(f"{batch_dir}/{ATTEMPT}={uuid.uuid4().hex[:12]}")
+    Progress lives in ``checkpoint_dir``: the next run goes on from there.
+    """
+    (stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
+     .foreachBatch(handle).trigger(availableNow=True).start().awaitTermination())
 
 
-def run_to_batch_table(stream: DataFrame, checkpoint_dir: str,
-                       handle: Callable[[DataFrame, int], None], output_mode: str = "append",
-                       until_caught_up: bool = True):
-    """Run ``stream`` with ``handle(batch_df, batch_id)`` on each micro-batch.
+def keep_current(spark: SparkSession, source: str, table: str, checkpoint_dir: str, schema: T.StructType,
+                 merge: Callable[[DataFrame, DataFrame], DataFrame], max_files_per_trigger: int | None = None,
+                 then: Callable[[DataFrame, DataFrame, int], None] | None = None) -> None:
+    """Keep ``table`` current: each micro-batch writes ``merge(state before it, its new events)``.
 
-    With ``until_caught_up`` the query processes everything available now and
-    stops (a scheduled incremental run); otherwise it keeps running and the
-    caller owns the returned query handle.
-    """
-    writer = (stream.writeStream.outputMode(output_mode)
-              .option("checkpointLocation", checkpoint_dir)
-              .foreachBatch(handle))
-    if until_caught_up:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.start()
-
-
-def last_committed_batch(spark: SparkSession, table_dir: str, before: int | None = None) -> str | None:
-    """Folder of the newest committed batch (optionally only batches before ``before``)."""
-    best = None
-    for batch_dir in fs.subfolders(spark, table_dir):
-        name = batch_dir.rstrip("/").rsplit("/", 1)[-1]
-        if not name.startswith(f"{BATCH}="):
-            continue
-        number = int(name.split("=", 1)[1])
-        if before is not None and number >= before:
-            continue
-        attempt = _committed_attempt(spark, batch_dir)
-        if attempt is not None and (best is None or number > best[0]):
-            best = (number, attempt)
-    return best[1] if best else None
-
-
-SNAPSHOT = "snapshot_through"
-
-
-def _batch_number(path: str, prefix: str) -> int | None:
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    if not name.startswith(f"{prefix}="):
-        return None
-    return int(name.split("=", 1)[1])
-
-
-def latest_snapshot(spark: SparkSession, table_dir: str) -> tuple[int, str] | None:
-    """(last batch folded in, folder) of the newest committed snapshot, if any."""
-    best = None
-    for folder in fs.subfolders(spark, table_dir):
-        number = _batch_number(folder, SNAPSHOT)
-        if number is None:
-            continue
-        attempt = _committed_attempt(spark, folder)
-        if attempt is not None and (best is None or number > best[0]):
-            best = (number, attempt)
-    return best
-
-
-def read_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
-                     latest_by: list[str] | None = None, keep_batch: bool = False) -> DataFrame:
-    """Committed rows of a batch table; with ``latest_by``, the newest row per key.
-
-    Rows folded into the newest snapshot are read from it (tagged with the
-    last batch it holds); later batches are read from their own folders.
-    ``keep_batch`` adds the ``batch_id`` column of each row.
-    """
-    snapshot = latest_snapshot(spark, table_dir)
-    paths = []
-    for batch_dir in fs.subfolders(spark, table_dir):
-        number = _batch_number(batch_dir, BATCH)
-        if number is None or (snapshot is not None and number <= snapshot[0]):
-            continue
-        attempt = _committed_attempt(spark, batch_dir)
-        if attempt is not None:
-            paths.append(attempt)
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.LongType()),
-                                         T.StructField(ATTEMPT, T.StringType())])
-    if not paths:
-        rows = spark.createDataFrame([], full)
-    else:
-        rows = spark.read.schema(full).option("basePath", table_dir).parquet(*paths)
-    if snapshot is not None:
-        folded = (spark.read.schema(schema).parquet(snapshot[1])
-                  .withColumn(BATCH, F.lit(snapshot[0]).cast("bigint"))
-                  .withColumn(ATTEMPT, F.lit(None).cast("string")))
-        rows = folded.unionByName(rows)
-    if latest_by:
-        newest = F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in latest_by]), BATCH)
-        rows = rows.groupBy(*latest_by).agg(newest.alias("_r")).select(*latest_by, "_r.*")
-    return rows.select(*schema.fieldNames(), *([BATCH] if keep_batch and not latest_by else []))
-
-
-def compact_batch_table(spark: SparkSession, table_dir: str, schema: T.StructType,
-                        combine: Callable[[DataFrame], DataFrame] | None, through_batch: int,
-                        latest_by: list[str] | None = None) -> None:
-    """Fold every committed batch up to ``through_batch`` into a snapshot.
-
-    ``combine`` must map rows of ``schema`` to rows of ``schema`` such that
-    combining the snapshot with later rows gives what combining everything
-    would (sums, maxima, distinct sets). With ``latest_by`` the snapshot
-    holds the newest row per key instead; with neither, it just gathers the
-    rows. Earlier folders are left in place; readers skip what the newest
-    snapshot already holds.
+    ``then(state, new events, batch_id)`` may write results that follow from the state.
     """
-    folder = f"{table_dir.rstrip('/')}/{SNAPSHOT}={through_batch}"
-    if _committed_attempt(spark, folder) is not None:
-        return
-    rows = read_batch_table(spark, table_dir, schema, keep_batch=True).filter(F.col(BATCH) <= through_batch)
-    if latest_by:
-        newest = F.max_by(F.struct(*[c for c in schema.fieldNames() if c not in latest_by]), BATCH)
-        rows = rows.groupBy(*latest_by).agg(newest.alias("_r")).select(*latest_by, "_r.*")
-    else:
-        rows = rows.drop(BATCH)
-    (combine(rows) if combine else rows).select(*schema.fieldNames()) \
-        .write.mode("errorifexists").parquet(f"{folder}/{ATTEMPT}={uuid.uuid4().hex[:12]}")
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_events(batch).persist()  # read more than once, and each time the state behind it is looked up
+        try:
+            write_batch(merge(read_current(spark, table, schema, before=batch_id), fresh), table, batch_id)
+            if then:
+                then(read_current(spark, table, schema), fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    run_batches(event_deliveries(open_feed(spark, source, max_files_per_trigger)), checkpoint_dir, handle, "update")

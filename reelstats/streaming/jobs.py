@@ -1,50 +1,53 @@
-"""Incremental jobs over the rating feed.
+"""Incremental jobs over the rating feeds.
 
 Each job comes in two forms:
 
-* ``run_<job>(spark, source, table_dir, checkpoint_dir, ...)`` consumes
-  whatever feed files are new since the last run (exactly once, resumable
-  from ``checkpoint_dir``) and records per-batch results under
-  ``table_dir``;
-* ``read_<job>(spark, table_dir)`` returns the current result.
-
-Aggregating jobs record per-batch partial aggregates of the new distinct
-events (counts, sums, maxima, distinct pairs) and roll them up on read, so a
-batch costs work proportional to its own size and late events simply land
-in their own day, hour or movie whenever they arrive. Every
-``compact_every`` batches a table's rows are folded into a snapshot, so
-reads stay proportional to the number of keys. The query functions named
-like the jobs run one over a folder's ``rating_feed`` table and return the
-result.
+* ``run_<job>(spark, source, table, checkpoint_dir, ...)`` consumes whatever
+  feed files are new since the last run and brings ``table`` up to date;
+  it goes on from ``checkpoint_dir``, so no event is lost or counted twice;
+* ``read_<job>(spark, table)`` returns the current result.
+
+Late events count where they belong, whenever they arrive. The query functions
+named like the jobs run one over a folder's feed table and return the result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reelstats.functions.timeparts import seconds_between, utc_day, utc_hour_start
 from reelstats.operators.cohort import cohort_users
 from reelstats.operators.profiles import current_profiles
-from reelstats.operators.ranking import top_k
+from reelstats.operators.ranking import top_k, top_k_per_group
+from reelstats.operators.skew import join_written
 from reelstats.plans.sqlparts import CURRENT_PROFILES_SQL, FEED_EVENTS_SQL
 from reelstats.session import fresh_dir
+from reelstats.sources.batches import BATCH, read_batches, read_current, write_batch
 from reelstats.sources.tables import read_users
-from reelstats.streaming.feed import (compact_batch_table, event_deliveries, last_committed_batch, new_events,
-                                      open_feed, read_batch_table, run_to_batch_table, write_batch)
+from reelstats.streaming.feed import event_deliveries, keep_current, new_events, open_feed, run_batches
 
 LATE_AFTER_SECONDS = 3600
+#: Sittings end where nobody rates for longer than this.
+SITTING_PAUSE = "INTERVAL 30 MINUTES"
+WEEK = 7
+
+
+LONG, DOUBLE, TEXT, TIME, DATE = T.LongType(), T.DoubleType(), T.StringType(), T.TimestampType(), T.DateType()
+
+
+def _schema(**kinds: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in kinds.items()])
 
-EVENTS = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
-                       T.StructField("movie_id", T.LongType()), T.StructField("rating", T.DoubleType()),
-                       T.StructField("event_ts", T.TimestampType()), T.StructField("arrival_ts", T.TimestampType()),
-                       T.StructField("n_deliveries", T.LongType())])
 
+EVENTS = _schema(event_id=LONG, user_id=LONG, movie_id=LONG, rating=DOUBLE, event_ts=TIME, arrival_ts=TIME,
+                 n_deliveries=LONG)
 
-def feed_source(folder: str) -> str:
+
+def feed_source(folder: str, name: str = "rating_feed") -> str:
     """The feed files of a table folder (a glob, as file streams read folders or globs)."""
-    return f"{folder.rstrip('/')}/rating_feed*.parquet"
+    return f"{folder.rstrip('/')}/{name}*.parquet"
 
 
 def _work(spark: SparkSession, name: str) -> tuple[str, str]:
@@ -52,35 +55,18 @@ def _work(spark: SparkSession, name: str) -> tuple[str, str]:
     return f"{base}/table", f"{base}/checkpoint"
 
 
-def _profiles_snapshot(spark: SparkSession, users_folder: str, table_dir: str) -> str:
-    """Current profiles written once per run beside the table (hidden from its readers)."""
-    path = f"{table_dir.rstrip('/')}/_profiles/{fresh_dir(spark, 'p').rsplit('/', 1)[-1]}"
-    current_profiles(read_users(spark, users_folder)).write.parquet(path)
-    return path
-
-
 # ------------------------------------------------------------ distinct events
 
-def _writer(spark: SparkSession, table_dir: str, schema: T.StructType, compact_every: int,
-            latest_by: list[str] | None = None):
-    """A micro-batch handler: write the batch, fold older batches every ``compact_every``."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(spark, batch, table_dir, batch_id)
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            compact_batch_table(spark, table_dir, schema, None, batch_id, latest_by)
-    return handle
-
-
-def run_feed_events(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                    max_files_per_trigger: int | None = None, compact_every: int = 50) -> None:
-    """Record each event with its earliest copy, earliest arrival and delivery count."""
+def run_feed_events(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                    max_files_per_trigger: int | None = None) -> None:
+    """Append each event with its earliest copy and delivery count; a redelivery appends its new count."""
     stream = event_deliveries(open_feed(spark, source, max_files_per_trigger)).drop("is_new")
-    run_to_batch_table(stream, checkpoint_dir, _writer(spark, table_dir, EVENTS, compact_every, ["event_id"]),
-                       output_mode="update")
+    run_batches(stream, checkpoint_dir, lambda rows, batch_id: write_batch(rows, table, batch_id), "update")
 
 
-def read_feed_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batch_table(spark, table_dir, EVENTS, latest_by=["event_id"])
+def read_feed_events(spark: SparkSession, table: str) -> DataFrame:
+    last = F.max_by(F.struct(*[c for c in EVENTS.names if c != "event_id"]), BATCH)
+    return read_batches(spark, table, EVENTS).groupBy("event_id").agg(last.alias("e")).select("event_id", "e.*")
 
 
 def feed_dedupe_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,94 +80,72 @@ def _lag_seconds():
     return seconds_between(F.col("arrival_ts"), F.col("event_ts"))
 
 
-def read_late_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Distinct events that arrived more than an hour after they happened."""
-    events = read_feed_events(spark, table_dir)
-    late = events.filter(_lag_seconds() > LATE_AFTER_SECONDS)
-    return late.select("event_id", "user_id", "movie_id", "rating", "event_ts", "arrival_ts",
-                       F.floor(_lag_seconds()).cast("bigint").alias("lag_seconds"))
+LATE = _schema(event_id=LONG, user_id=LONG, movie_id=LONG, rating=DOUBLE, event_ts=TIME, arrival_ts=TIME, lag_seconds=LONG)
+
+
+def run_feed_late_events(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Append each distinct event that arrived more than an hour after it happened to a table of its own."""
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        late = new_events(batch).filter(_lag_seconds() > LATE_AFTER_SECONDS)
+        write_batch(late.withColumn("lag_seconds", F.floor(_lag_seconds()).cast("long")), table, batch_id)
+
+    run_batches(event_deliveries(open_feed(spark, source, max_files_per_trigger)), checkpoint_dir, handle, "update")
+
+
+def read_late_events(spark: SparkSession, table: str) -> DataFrame:
+    return read_batches(spark, table, LATE).drop(BATCH)
 
 
 def feed_late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of events whose earliest arrival is more than an hour late."""
     table, cp = _work(spark, "feed-late")
-    run_feed_events(spark, feed_source(folder), table, cp)
+    run_feed_late_events(spark, feed_source(folder), table, cp)
     return read_late_events(spark, table)
 
 
 def feed_arrival_lag_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day of earliest arrival: events, mean and max lag, and late events."""
-    table, cp = _work(spark, "feed-lag")
-    run_feed_events(spark, feed_source(folder), table, cp)
-    events = read_feed_events(spark, table).withColumn("_lag", _lag_seconds())
+    events = feed_dedupe_events(spark, folder).withColumn("_lag", _lag_seconds())
     return events.groupBy(utc_day(F.col("arrival_ts")).alias("day")).agg(
         F.count(F.lit(1)).alias("n_events"), F.avg("_lag").alias("avg_lag_seconds"),
         F.max("_lag").alias("max_lag_seconds"),
         F.count(F.when(F.col("_lag") > LATE_AFTER_SECONDS, F.lit(1))).alias("n_late"))
 
 
-# ------------------------------------------------------------ partial aggregates
+# ------------------------------------------------------------ running totals
 
-COMPACT_EVERY = 50
+def _add_up(rows_of, keys: list[str], latest: tuple = ()):
+    """A merge of the state with ``rows_of(new events)``: rows with equal keys become one.
 
-
-def _run_partials(spark: SparkSession, source: str, checkpoint_dir: str, tables: dict,
-                  max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    """Stream events; write ``partial(new events of the batch)`` for each table.
-
-    ``tables`` maps a table folder to ``(partial, schema, combine)``. Every
-    ``compact_every`` batches the table's partial rows are folded into a
-    snapshot with ``combine``, so reads stay proportional to the number of
-    keys rather than to the age of the stream.
+    Other columns are added up; those in ``latest`` keep their greatest value.
     """
-    stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        # Several tables read the same micro-batch: keep it, so the stateful
-        # aggregation behind it runs once.
-        fresh = new_events(batch).persist() if len(tables) > 1 else new_events(batch)
-        try:
-            for table_dir, (partial, schema, combine) in tables.items():
-                write_batch(spark, partial(fresh), table_dir, batch_id)
-                if compact_every and (batch_id + 1) % compact_every == 0:
-                    compact_batch_table(spark, table_dir, schema, combine, batch_id)
-        finally:
-            if len(tables) > 1:
-                fresh.unpersist()
-
-    run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
-
-
-def _sums(keys: list[str], columns: dict[str, str]):
-    """A combine function: per key, the sum (or max) of each partial column."""
-    def combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*keys).agg(*[getattr(F, how)(c).alias(c) for c, how in columns.items()])
-    return combine
-
-
-def _distinct(rows: DataFrame) -> DataFrame:
-    return rows.distinct()
+    def merge(state: DataFrame, fresh: DataFrame) -> DataFrame:
+        rows = state.unionByName(rows_of(fresh))
+        return rows.groupBy(*keys).agg(*[(F.max if c in latest else F.sum)(c).alias(c)
+                                         for c in rows.columns if c not in keys])
+    return merge
 
 
-MOVIE_PARTIAL = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("n", T.LongType()),
-                              T.StructField("s", T.DoubleType())])
+def _one():
+    return F.lit(1).cast("long")
 
 
-def _movie_partial(batch: DataFrame) -> DataFrame:
-    rated_events = batch.filter(F.col("rating").isNotNull())
-    return rated_events.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+MOVIE_SUMS = _schema(movie_id=LONG, n=LONG, s=DOUBLE)
 
 
-def run_feed_movie_means(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                         max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    tables = {table_dir: (_movie_partial, MOVIE_PARTIAL, _sums(["movie_id"], {"n": "sum", "s": "sum"}))}
-    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
+def run_feed_movie_means(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                         max_files_per_trigger: int | None = None) -> None:
+    """Keep the number and sum of each movie's ratings."""
+    rated_events = lambda fresh: fresh.filter("rating IS NOT NULL").select("movie_id", _one().alias("n"),
+                                                                           F.col("rating").alias("s"))
+    keep_current(spark, source, table, checkpoint_dir, MOVIE_SUMS, _add_up(rated_events, ["movie_id"]),
+                 max_files_per_trigger)
 
 
-def read_feed_movie_means(spark: SparkSession, table_dir: str) -> DataFrame:
-    parts = read_batch_table(spark, table_dir, MOVIE_PARTIAL)
-    totals = parts.groupBy("movie_id").agg(F.sum("n").alias("n_ratings"), F.sum("s").alias("_s"))
-    return totals.select("movie_id", "n_ratings", (F.col("_s") / F.col("n_ratings")).alias("avg_rating"))
+def read_feed_movie_means(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, MOVIE_SUMS).select("movie_id", F.col("n").alias("n_ratings"),
+                                                         (F.col("s") / F.col("n")).alias("avg_rating"))
 
 
 def feed_movie_means(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,34 +155,22 @@ def feed_movie_means(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_movie_means(spark, table)
 
 
-DAY_PARTIAL = T.StructType([T.StructField("day", T.DateType()), T.StructField("n_events", T.LongType()),
-                            T.StructField("n_rated", T.LongType()), T.StructField("s", T.DoubleType())])
-DAY_USERS = T.StructType([T.StructField("day", T.DateType()), T.StructField("user_id", T.LongType())])
+DAY_USERS = _schema(day=DATE, user_id=LONG, n=LONG, n_rated=LONG, s=DOUBLE)
 
 
-def run_feed_daily_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                          max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    def counts(batch):
-        return batch.groupBy(utc_day(F.col("event_ts")).alias("day")).agg(
-            F.count(F.lit(1)).alias("n_events"), F.count("rating").alias("n_rated"),
-            F.sum("rating").alias("s"))
+def run_feed_daily_counts(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                          max_files_per_trigger: int | None = None) -> None:
+    """Keep what each user rated on each day."""
+    days = lambda fresh: fresh.select(
+        utc_day(F.col("event_ts")).alias("day"), "user_id", _one().alias("n"),
+        F.col("rating").isNotNull().cast("long").alias("n_rated"), F.col("rating").alias("s"))
+    keep_current(spark, source, table, checkpoint_dir, DAY_USERS, _add_up(days, ["day", "user_id"]), max_files_per_trigger)
 
-    def users(batch):
-        return batch.select(utc_day(F.col("event_ts")).alias("day"), "user_id").distinct()
 
-    tables = {f"{table_dir}/counts": (counts, DAY_PARTIAL,
-                                      _sums(["day"], {"n_events": "sum", "n_rated": "sum", "s": "sum"})),
-              f"{table_dir}/users": (users, DAY_USERS, _distinct)}
-    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
-
-
-def read_feed_daily_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    counts = read_batch_table(spark, f"{table_dir}/counts", DAY_PARTIAL).groupBy("day").agg(
-        F.sum("n_events").alias("n_events"), F.sum("n_rated").alias("_n"), F.sum("s").alias("_s"))
-    users = read_batch_table(spark, f"{table_dir}/users", DAY_USERS).groupBy("day").agg(
-        F.count_distinct("user_id").alias("n_users"))
-    return counts.join(users, "day").select(
-        "day", "n_events", "n_users", F.when(F.col("_n") > 0, F.col("_s") / F.col("_n")).alias("avg_rating"))
+def read_feed_daily_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, DAY_USERS).groupBy("day").agg(
+        F.sum("n").alias("n_events"), F.count("*").alias("n_users"),
+        F.when(F.sum("n_rated") > 0, F.sum("s") / F.sum("n_rated")).alias("avg_rating"))
 
 
 def feed_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -228,24 +180,19 @@ def feed_daily_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_daily_counts(spark, table)
 
 
-HOUR_PARTIAL = T.StructType([T.StructField("window_start", T.TimestampType()),
-                             T.StructField("movie_id", T.LongType()), T.StructField("n", T.LongType())])
-
+HOURS = _schema(window_start=TIME, movie_id=LONG, n_events=LONG)
 
-def run_feed_hourly_movie_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                                 max_files_per_trigger: int | None = None,
-                                 compact_every: int = COMPACT_EVERY) -> None:
-    def counts(batch):
-        return batch.groupBy(utc_hour_start(F.col("event_ts")).alias("window_start"), "movie_id").agg(
-            F.count(F.lit(1)).alias("n"))
 
-    tables = {table_dir: (counts, HOUR_PARTIAL, _sums(["window_start", "movie_id"], {"n": "sum"}))}
-    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
+def run_feed_hourly_movie_counts(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                                 max_files_per_trigger: int | None = None) -> None:
+    hours = lambda fresh: fresh.select(utc_hour_start(F.col("event_ts")).alias("window_start"), "movie_id",
+                                       _one().alias("n_events"))
+    keep_current(spark, source, table, checkpoint_dir, HOURS, _add_up(hours, ["window_start", "movie_id"]),
+                 max_files_per_trigger)
 
 
-def read_feed_hourly_movie_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    parts = read_batch_table(spark, table_dir, HOUR_PARTIAL)
-    return parts.groupBy("window_start", "movie_id").agg(F.sum("n").alias("n_events"))
+def read_feed_hourly_movie_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, HOURS)
 
 
 def feed_hourly_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -255,32 +202,20 @@ def feed_hourly_movie_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_hourly_movie_counts(spark, table)
 
 
-USER_PARTIAL = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("n", T.LongType()),
-                             T.StructField("last_event_ts", T.TimestampType())])
-USER_MOVIES = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType())])
-
-
-def run_feed_user_activity(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                           max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    def counts(batch):
-        return batch.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"),
-                                            F.max("event_ts").alias("last_event_ts"))
+USER_MOVIES = _schema(user_id=LONG, movie_id=LONG, n=LONG, last_event_ts=TIME)
 
-    def movies(batch):
-        return batch.select("user_id", "movie_id").distinct()
 
-    tables = {f"{table_dir}/counts": (counts, USER_PARTIAL,
-                                      _sums(["user_id"], {"n": "sum", "last_event_ts": "max"})),
-              f"{table_dir}/movies": (movies, USER_MOVIES, _distinct)}
-    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
+def run_feed_user_activity(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                           max_files_per_trigger: int | None = None) -> None:
+    """Keep how often and when last each user rated each movie."""
+    rows = lambda fresh: fresh.select("user_id", "movie_id", _one().alias("n"), F.col("event_ts").alias("last_event_ts"))
+    keep_current(spark, source, table, checkpoint_dir, USER_MOVIES,
+                 _add_up(rows, ["user_id", "movie_id"], ("last_event_ts",)), max_files_per_trigger)
 
 
-def read_feed_user_activity(spark: SparkSession, table_dir: str) -> DataFrame:
-    counts = read_batch_table(spark, f"{table_dir}/counts", USER_PARTIAL).groupBy("user_id").agg(
-        F.sum("n").alias("n_events"), F.max("last_event_ts").alias("last_event_ts"))
-    movies = read_batch_table(spark, f"{table_dir}/movies", USER_MOVIES).groupBy("user_id").agg(
-        F.count_distinct("movie_id").alias("n_movies"))
-    return counts.join(movies, "user_id").select("user_id", "n_events", "n_movies", "last_event_ts")
+def read_feed_user_activity(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, USER_MOVIES).groupBy("user_id").agg(
+        F.sum("n").alias("n_events"), F.count("*").alias("n_movies"), F.max("last_event_ts").alias("last_event_ts"))
 
 
 def feed_user_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -290,35 +225,23 @@ def feed_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_user_activity(spark, table)
 
 
-# ------------------------------------------------------------ upserts
-
-CURRENT_RATING = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("movie_id", T.LongType()),
-                               T.StructField("rating", T.DoubleType()), T.StructField("event_ts", T.TimestampType()),
-                               T.StructField("event_id", T.LongType())])
-
-
-def _newest_rating():
-    return F.max(F.struct("event_ts", "event_id", "rating"))
-
+CURRENT_RATING = _schema(user_id=LONG, movie_id=LONG, rating=DOUBLE, event_ts=TIME, event_id=LONG)
 
-def _newest_per_pair(rows: DataFrame) -> DataFrame:
-    best = rows.groupBy("user_id", "movie_id").agg(_newest_rating().alias("_w"))
-    return best.select("user_id", "movie_id", "_w.rating", "_w.event_ts", "_w.event_id")
 
+def _newest_rating(state: DataFrame, fresh: DataFrame) -> DataFrame:
+    rows = state.unionByName(fresh.filter("rating IS NOT NULL").select(*CURRENT_RATING.names))
+    best = rows.groupBy("user_id", "movie_id").agg(F.max(F.struct("event_ts", "event_id", "rating")).alias("w"))
+    return best.select("user_id", "movie_id", "w.rating", "w.event_ts", "w.event_id")
 
-def run_feed_upsert_ratings(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
-                            max_files_per_trigger: int | None = None, compact_every: int = COMPACT_EVERY) -> None:
-    """Merge each batch's newest rating per (user, movie) into the current table."""
-    def newest(batch):
-        return _newest_per_pair(batch.filter(F.col("rating").isNotNull()))
 
-    tables = {table_dir: (newest, CURRENT_RATING, _newest_per_pair)}
-    _run_partials(spark, source, checkpoint_dir, tables, max_files_per_trigger, compact_every)
+def run_feed_upsert_ratings(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                            max_files_per_trigger: int | None = None) -> None:
+    """Merge each batch into the current ratings: the latest event_ts wins, ties by larger event_id."""
+    keep_current(spark, source, table, checkpoint_dir, CURRENT_RATING, _newest_rating, max_files_per_trigger)
 
 
-def read_feed_upsert_ratings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Current ratings: per pair the latest event_ts, ties by larger event_id, whatever arrived last."""
-    return _newest_per_pair(read_batch_table(spark, table_dir, CURRENT_RATING))
+def read_feed_upsert_ratings(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, table, CURRENT_RATING)
 
 
 def feed_upsert_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,33 +251,118 @@ def feed_upsert_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return read_feed_upsert_ratings(spark, table)
 
 
+# ------------------------------------------------------------ sittings
+
+SITTINGS = _schema(user_id=LONG, session_start=TIME, session_end=TIME, n_events=LONG)
+
+
+def _join_sittings(state: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Known sittings and new events, with those at most half an hour apart joined.
+
+    Events of one half hour are one sitting in any case, so they are put
+    together first: a user then has few rows, however much they rate.
+    """
+    half_hour = F.floor(F.unix_seconds("event_ts") / 1800)
+    events = fresh.groupBy("user_id", half_hour.alias("half_hour")).agg(
+        F.min("event_ts").alias("session_start"), F.max("event_ts").alias("session_end"), F.count("*").alias("n_events"))
+    rows = state.unionByName(events.drop("half_hour"))
+    by_start = Window.partitionBy("user_id").orderBy("session_start", "session_end")
+    before = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.col("session_start") > before + F.expr(SITTING_PAUSE), F.lit(True))
+    numbered = rows.withColumn("_opens", opens.cast("long")).withColumn("_number", F.sum("_opens").over(
+        by_start.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy("user_id", "_number").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("n_events").alias("n_events")).drop("_number")
+
+
+def run_feed_session_activity(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
+                              max_files_per_trigger: int | None = None) -> None:
+    """Keep each user's sittings: a late event may extend one, open one, or join two."""
+    keep_current(spark, source, table, checkpoint_dir, SITTINGS, _join_sittings, max_files_per_trigger)
+
+
+def read_feed_session_activity(spark: SparkSession, table: str) -> DataFrame:
+    length = F.floor((F.unix_micros("session_end") - F.unix_micros("session_start")) / 1_000_000).cast("long")
+    return read_current(spark, table, SITTINGS).select("user_id", "session_start", "session_end",
+                                                       length.alias("length_seconds"), "n_events")
+
+
+def feed_session_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Per user: the sittings in which they rate films in the app."""
+    table, cp = _work(spark, "feed-sittings")
+    run_feed_session_activity(spark, feed_source(folder, "app_feed"), table, cp)
+    return read_feed_session_activity(spark, table)
+
+
+# ------------------------------------------------------------ trending movies
+
+DAY_MOVIES = _schema(day=DATE, movie_id=LONG, n=LONG)
+TRENDS = _schema(day=DATE, rank=T.IntegerType(), movie_id=LONG, n_week=LONG, n_previous=LONG, growth=LONG)
+
+
+def _trends(counts: DataFrame, days: DataFrame, k: int) -> DataFrame:
+    """For each of ``days``: the k movies whose week up to that day has most events above the week before."""
+    later = counts.select("movie_id", "n", "day", F.explode(F.sequence(F.lit(0), F.lit(2 * WEEK - 1))).alias("ago"))
+    in_week = F.when(F.col("ago") < WEEK, F.col("n")).otherwise(0)
+    weeks = (later.select("movie_id", in_week.alias("w"), (F.col("n") - in_week).alias("p"),
+                          F.date_add("day", F.col("ago")).alias("day"))
+             .join(days, "day", "left_semi").groupBy("day", "movie_id")
+             .agg(F.sum("w").alias("n_week"), F.sum("p").alias("n_previous")).filter("n_week > 0")
+             .withColumn("growth", F.col("n_week") - F.col("n_previous")))
+    best = top_k_per_group(weeks, ["day"], k, [F.desc("growth"), F.asc("movie_id")])
+    return best.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRENDS])
+
+
+def run_feed_trending_movies(spark: SparkSession, source: str, table: str, checkpoint_dir: str, k: int = 10,
+                             max_files_per_trigger: int | None = None) -> None:
+    """Keep each day's ranking. An event changes those of its own day and of the thirteen days after it."""
+    counts, rankings = f"{table}/counts", f"{table}/rankings"
+    day = utc_day(F.col("event_ts")).alias("day")
+
+    def rank(state: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        touched = fresh.select(day).distinct().select(
+            F.explode(F.sequence("day", F.date_add("day", 2 * WEEK - 1))).alias("day")).distinct()
+        days = state.select("day").distinct().join(touched, "day", "left_semi")  # only days that have events
+        old = read_current(spark, rankings, TRENDS, before=batch_id).join(touched, "day", "left_anti")
+        write_batch(old.unionByName(_trends(state, days, k)), rankings, batch_id)
+
+    rows = lambda fresh: fresh.select(day, "movie_id", _one().alias("n"))
+    keep_current(spark, source, counts, checkpoint_dir, DAY_MOVIES, _add_up(rows, ["day", "movie_id"]),
+                 max_files_per_trigger, rank)
+
+
+def read_feed_trending_movies(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, f"{table}/rankings", TRENDS)
+
+
+def feed_trending_movies(spark: SparkSession, folder: str) -> DataFrame:
+    """For each day: the ten movies whose activity grew most from one week to the next."""
+    table, cp = _work(spark, "feed-trending")
+    run_feed_trending_movies(spark, feed_source(folder), table, cp)
+    return read_feed_trending_movies(spark, table)
+
+
 # ------------------------------------------------------------ alerts
 
-ALERT = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("user_id", T.LongType()),
-                      T.StructField("gender", T.StringType()), T.StructField("age", T.StringType()),
-                      T.StructField("rating", T.DoubleType()), T.StructField("event_ts", T.TimestampType())])
+ALERT = _schema(event_id=LONG, user_id=LONG, gender=TEXT, age=TEXT, rating=DOUBLE, event_ts=TIME)
 
 
-def run_feed_high_rating_alerts(spark: SparkSession, source: str, users_folder: str, table_dir: str,
+def run_feed_high_rating_alerts(spark: SparkSession, source: str, users_folder: str, table: str,
                                 checkpoint_dir: str, movie_id: int = 7, min_rating: float = 4.0,
-                                max_files_per_trigger: int | None = None, compact_every: int = 50) -> None:
+                                max_files_per_trigger: int | None = None) -> None:
     """Append an alert per distinct event rating ``movie_id`` at least ``min_rating``."""
-    profiles_path = _profiles_snapshot(spark, users_folder, table_dir)
-    stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
-
-    write = _writer(spark, table_dir, ALERT, compact_every)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hits = new_events(batch).filter((F.col("movie_id") == F.lit(movie_id).cast("bigint"))
+        hits = new_events(batch).filter((F.col("movie_id") == F.lit(movie_id).cast("long"))
                                         & (F.col("rating") >= F.lit(float(min_rating))))
-        profiles = spark.read.parquet(profiles_path).select("user_id", "gender", "age")
-        write(hits.join(profiles, "user_id").select(*ALERT.fieldNames()), batch_id)
+        profiles = current_profiles(read_users(spark, users_folder)).select("user_id", "gender", "age")
+        write_batch(join_written(hits, profiles, "user_id").select(*ALERT.names), table, batch_id)
 
-    run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
+    run_batches(event_deliveries(open_feed(spark, source, max_files_per_trigger)), checkpoint_dir, handle, "update")
 
 
-def read_feed_high_rating_alerts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batch_table(spark, table_dir, ALERT)
+def read_feed_high_rating_alerts(spark: SparkSession, table: str) -> DataFrame:
+    return read_batches(spark, table, ALERT).drop(BATCH)
 
 
 def feed_high_rating_alerts(spark: SparkSession, folder: str, movie_id: int = 7) -> DataFrame:
@@ -366,51 +374,34 @@ def feed_high_rating_alerts(spark: SparkSession, folder: str, movie_id: int = 7)
 
 # ------------------------------------------------------------ cohort ranking
 
-RANKING = T.StructType([T.StructField("movie_id", T.LongType()), T.StructField("avg_rating", T.DoubleType()),
-                        T.StructField("rank", T.IntegerType())])
+USER_SUMS = _schema(user_id=LONG, movie_id=LONG, n=LONG, s=DOUBLE)
+RANKING = _schema(movie_id=LONG, avg_rating=DOUBLE, rank=T.IntegerType())
 
 
-def run_feed_cohort_top_movies(spark: SparkSession, source: str, users_folder: str, table_dir: str,
+def run_feed_cohort_top_movies(spark: SparkSession, source: str, users_folder: str, table: str,
                                checkpoint_dir: str, gender: str = "F", k: int = 10,
                                max_files_per_trigger: int | None = None) -> None:
-    """Keep the cohort's top-k ranking current as distinct events arrive.
+    """Keep the cohort's top-k ranking current as events arrive.
 
-    Each batch records the running per-movie sums (the previous batch's
-    sums plus its own cohort events; one row per movie) and the ranking
-    computed from them. A batch therefore costs work proportional to the
-    number of movies, however long the stream has run, and a replayed batch
-    rebuilds the same sums from the same predecessor.
+    Totals are kept for each user and movie, and the cohort is applied when
+    ranking: a user whose profile changes takes all their ratings along.
     """
-    profiles_path = _profiles_snapshot(spark, users_folder, table_dir)
-    totals_dir, ranking_dir = f"{table_dir}/totals", f"{table_dir}/ranking"
-    stream = event_deliveries(open_feed(spark, source, max_files_per_trigger))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        cohort = cohort_users(spark.read.parquet(profiles_path), gender).select("user_id")
-        fresh = _movie_partial(new_events(batch).join(cohort, "user_id"))
-        previous = last_committed_batch(spark, totals_dir, before=batch_id)
-        if previous is not None:
-            fresh = fresh.unionByName(spark.read.schema(MOVIE_PARTIAL).parquet(previous))
-        totals = fresh.groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        write_batch(spark, totals, totals_dir, batch_id)
-        current = spark.read.schema(MOVIE_PARTIAL).parquet(last_committed_batch(spark, totals_dir))
-        means = current.select("movie_id", (F.col("s") / F.col("n")).alias("avg_rating"))
-        write_batch(spark, _rank(means, k), ranking_dir, batch_id)
-
-    run_to_batch_table(stream, checkpoint_dir, handle, output_mode="update")
+    rows = lambda fresh: fresh.filter("rating IS NOT NULL").select("user_id", "movie_id", _one().alias("n"),
+                                                                   F.col("rating").alias("s"))
 
+    def rank(state: DataFrame, fresh: DataFrame, batch_id: int) -> None:
+        cohort = cohort_users(current_profiles(read_users(spark, users_folder)), gender).select("user_id")
+        means = join_written(state, cohort, "user_id").groupBy("movie_id").agg(
+            (F.sum("s") / F.sum("n")).alias("avg_rating"))
+        best = top_k(means, k, [F.col("avg_rating").desc(), F.col("movie_id").asc()])
+        write_batch(best.select("movie_id", "avg_rating", F.col("rank").cast("int")), f"{table}/ranking", batch_id)
 
-def _rank(means: DataFrame, k: int) -> DataFrame:
-    best = top_k(means, k, [F.col("avg_rating").desc(), F.col("movie_id").asc()])
-    return best.select("movie_id", "avg_rating", F.col("rank").cast("int"))
+    keep_current(spark, source, f"{table}/totals", checkpoint_dir, USER_SUMS, _add_up(rows, ["user_id", "movie_id"]),
+                 max_files_per_trigger, rank)
 
 
-def read_feed_cohort_top_movies(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The ranking recorded by the latest committed batch."""
-    last = last_committed_batch(spark, f"{table_dir}/ranking")
-    if last is None:
-        return spark.createDataFrame([], RANKING)
-    return spark.read.schema(RANKING).parquet(last)
+def read_feed_cohort_top_movies(spark: SparkSession, table: str) -> DataFrame:
+    return read_current(spark, f"{table}/ranking", RANKING)
 
 
 def feed_cohort_top_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -422,13 +413,9 @@ def feed_cohort_top_movies(spark: SparkSession, folder: str, k: int = 10) -> Dat
 
 # ------------------------------------------------------------ watermarked windows
 
-WINDOW_COUNT = T.StructType([T.StructField("window_start", T.TimestampType()),
-                             T.StructField("movie_id", T.LongType()), T.StructField("n_events", T.LongType())])
-
-
-def run_feed_windowed_counts(spark: SparkSession, source: str, table_dir: str, checkpoint_dir: str,
+def run_feed_windowed_counts(spark: SparkSession, source: str, table: str, checkpoint_dir: str,
                              watermark: str = "1 day", window: str = "1 hour",
-                             max_files_per_trigger: int | None = None, compact_every: int = 50) -> None:
+                             max_files_per_trigger: int | None = None) -> None:
     """Hourly counts per movie, each emitted once when the watermark closes its hour.
 
     Events older than the watermark (latest event time seen minus
@@ -440,11 +427,11 @@ def run_feed_windowed_counts(spark: SparkSession, source: str, table_dir: str, c
               .groupBy(F.window("event_ts", window).alias("_w"), "movie_id")
               .agg(F.count(F.lit(1)).alias("n_events"))
               .select(F.col("_w.start").alias("window_start"), "movie_id", "n_events"))
-    run_to_batch_table(counts, checkpoint_dir, _writer(spark, table_dir, WINDOW_COUNT, compact_every))
+    run_batches(counts, checkpoint_dir, lambda rows, batch_id: write_batch(rows, table, batch_id))
 
 
-def read_feed_windowed_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_batch_table(spark, table_dir, WINDOW_COUNT)
+def read_feed_windowed_counts(spark: SparkSession, table: str) -> DataFrame:
+    return read_batches(spark, table, HOURS).drop(BATCH)
 
 
 def feed_windowed_counts_watermark(spark: SparkSession, folder: str) -> DataFrame:
@@ -513,3 +500,28 @@ FROM (SELECT e.movie_id, avg(e.rating) AS avg_rating
       WHERE u.gender = 'F' AND e.rating IS NOT NULL GROUP BY e.movie_id)
 ORDER BY avg_rating DESC, movie_id LIMIT 10
 """
+
+_APP_EVENTS_SQL = FEED_EVENTS_SQL.replace("rating_feed", "app_feed")
+
+FEED_SESSION_ACTIVITY_SQL = f"""
+WITH e AS (SELECT user_id, event_ts, event_id, CASE WHEN event_ts > lag(event_ts) OVER w + INTERVAL 30 MINUTES
+             OR lag(event_ts) OVER w IS NULL THEN 1 ELSE 0 END AS opens
+           FROM ({_APP_EVENTS_SQL}) WINDOW w AS (PARTITION BY user_id ORDER BY event_ts, event_id)),
+     s AS (SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY event_ts, event_id) AS number FROM e)
+SELECT user_id, min(event_ts) AS session_start, max(event_ts) AS session_end,
+       CAST(floor((epoch_us(max(event_ts)) - epoch_us(min(event_ts))) / 1e6) AS BIGINT) AS length_seconds,
+       count(*) AS n_events
+FROM s GROUP BY user_id, number
+"""
+
+FEED_TRENDING_MOVIES_SQL = f"""
+WITH c AS (SELECT CAST(timezone('UTC', event_ts) AS DATE) AS day, movie_id, count(*) AS n
+           FROM ({FEED_EVENTS_SQL}) GROUP BY ALL),
+     w AS (SELECT d.day, movie_id, CAST(sum(CASE WHEN c.day > d.day - 7 THEN n ELSE 0 END) AS BIGINT) AS n_week,
+                  CAST(sum(CASE WHEN c.day > d.day - 7 THEN 0 ELSE n END) AS BIGINT) AS n_previous
+           FROM (SELECT DISTINCT day FROM c) d JOIN c ON c.day BETWEEN d.day - 13 AND d.day GROUP BY ALL)
+SELECT day, CAST(rank AS INTEGER) AS rank, movie_id, n_week, n_previous, n_week - n_previous AS growth FROM (
+  SELECT *, row_number() OVER (PARTITION BY day ORDER BY n_week - n_previous DESC, movie_id) AS rank
+  FROM w WHERE n_week > 0)
+WHERE rank <= 10
+"""

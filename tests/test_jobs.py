@@ -87,19 +87,34 @@ def test_staged_job_resumes(spark, files, tmp_path):
     whole = jobs.cohort_top_movies_staged_job(spark, users, ratings, movies, stages, str(tmp_path / "out"))
     want = sorted(tuple(r) for r in whole.collect())
     # Stage 1 lines: one per cohort rating and join match.
-    s1 = [p for p in os.listdir(stages[0])]
-    assert len(s1) == 1 and len(read_lines_of(os.path.join(stages[0], s1[0]))) == 10
+    assert len(read_lines_of(stages[0])) == 10
     # A second run with the same folders reuses every complete stage.
+    before = [os.stat(s).st_mtime_ns for s in stages]
     again = jobs.cohort_top_movies_staged_job(spark, users, ratings, movies, stages, str(tmp_path / "out"))
     assert sorted(tuple(r) for r in again.collect()) == want
-    assert all(len(os.listdir(s)) == 1 for s in stages)
-    # A stop in the middle of stage 2 leaves an uncommitted attempt; the rerun redoes it.
-    fresh = tuple(str(tmp_path / f"t{i}") for i in (1, 2, 3))
-    os.makedirs(os.path.join(fresh[1], "attempt-cut"), exist_ok=True)
-    with open(os.path.join(fresh[1], "attempt-cut", "part-00000"), "w") as fh:
-        fh.write("9\t1.0\n")
-    redo = jobs.cohort_top_movies_staged_job(spark, users, ratings, movies, fresh, str(tmp_path / "out2"))
-    assert sorted(tuple(r) for r in redo.collect()) == want
+    assert [os.stat(s).st_mtime_ns for s in stages] == before
+
+
+def test_stopped_staged_job_ends_with_the_same_files(spark, files, tmp_path, monkeypatch):
+    whole, stopped = [[str(tmp_path / f"{run}{i}") for i in range(4)] for run in "ab"]
+    jobs.cohort_top_movies_staged_job(spark, *files, tuple(whole[:3]), whole[3])
+    write = jobs.write_tsv
+    calls = []
+
+    def stopping(df, path, **how):
+        write(df, path, **how)
+        calls.append(path)
+        if len(calls) == 2:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(jobs, "write_tsv", stopping)
+    with pytest.raises(RuntimeError, match="stopped"):
+        jobs.cohort_top_movies_staged_job(spark, *files, tuple(stopped[:3]), stopped[3])
+    assert [os.path.exists(f) for f in stopped] == [True, False, False, False]
+    jobs.cohort_top_movies_staged_job(spark, *files, tuple(stopped[:3]), stopped[3])
+    for one, other in zip(whole, stopped):
+        assert sorted(read_lines_of(one)) == sorted(read_lines_of(other))
+        assert not [f for f in os.listdir(other) if os.path.isdir(os.path.join(other, f))]
 
 
 def test_odd_lines(spark, tmp_path):

@@ -51,7 +51,7 @@ def feed_env(spark, tmp_path):
 
 RUNS = [
     ("feed_dedupe_events", J.run_feed_events, J.read_feed_events, J.FEED_DEDUPE_EVENTS_SQL),
-    ("feed_late_events", J.run_feed_events, J.read_late_events, J.FEED_LATE_EVENTS_SQL),
+    ("feed_late_events", J.run_feed_late_events, J.read_late_events, J.FEED_LATE_EVENTS_SQL),
     ("feed_movie_means", J.run_feed_movie_means, J.read_feed_movie_means, J.FEED_MOVIE_MEANS_SQL),
     ("feed_daily_counts", J.run_feed_daily_counts, J.read_feed_daily_counts, J.FEED_DAILY_COUNTS_SQL),
     ("feed_hourly_movie_counts", J.run_feed_hourly_movie_counts, J.read_feed_hourly_movie_counts,
@@ -73,29 +73,13 @@ def test_incremental_runs_with_restarts(spark, feed_env, tmp_path, name, run, re
     assert_same(read(spark, table), duck(str(tables)), sql)
 
 
-COMPACTING = RUNS
-
-
-@pytest.mark.parametrize("name,run,read,sql", COMPACTING, ids=[r[0] for r in COMPACTING])
-def test_compacted_tables_read_the_same(spark, feed_env, tmp_path, name, run, read, sql):
-    import os
-    feed_dir, tables, land = feed_env
-    table, cp = str(tmp_path / "out"), str(tmp_path / "cp")
-    for i in range(len(FILES)):
-        land(i)
-        run(spark, f"{feed_dir}/*", table, cp, max_files_per_trigger=1, compact_every=2)
-    folders = [f for root, dirs, _ in os.walk(table) for f in dirs if f.startswith("snapshot_through=")]
-    assert folders, "a snapshot was written"
-    assert_same(read(spark, table), duck(str(tables)), sql)
-
-
 def test_alerts_and_cohort_ranking_incremental(spark, feed_env, tmp_path):
     feed_dir, tables, land = feed_env
     con = duck(str(tables))
     for i in range(len(FILES)):
         land(i)
         J.run_feed_high_rating_alerts(spark, f"{feed_dir}/*", str(tables), str(tmp_path / "alerts"),
-                                      str(tmp_path / "cp1"), max_files_per_trigger=1, compact_every=2)
+                                      str(tmp_path / "cp1"), max_files_per_trigger=1)
         J.run_feed_cohort_top_movies(spark, f"{feed_dir}/*", str(tables), str(tmp_path / "rank"),
                                      str(tmp_path / "cp2"), max_files_per_trigger=1)
     assert_same(J.read_feed_high_rating_alerts(spark, str(tmp_path / "alerts")), con,
@@ -104,15 +88,44 @@ def test_alerts_and_cohort_ranking_incremental(spark, feed_env, tmp_path):
                 J.FEED_COHORT_TOP_MOVIES_SQL)
 
 
-def test_replayed_batch_is_not_counted_twice(spark, feed_env, tmp_path):
-    """A batch whose output was committed but not recorded as done is replayed harmlessly."""
-    from reelstats.streaming.feed import write_batch
-    feed_dir, tables, land = feed_env
+def test_replayed_batch_replaces_what_it_wrote(spark, tmp_path):
+    """A batch that is written again after a stop counts once."""
+    from reelstats.sources.batches import read_batches, read_current, write_batch
     table = str(tmp_path / "out")
-    rows = spark.createDataFrame([(7, 1, 4.0)], "movie_id long, n long, s double")
-    write_batch(spark, rows, table, 0)
-    write_batch(spark, rows, table, 0)
-    assert J.read_feed_movie_means(spark, table).collect()[0]["n_ratings"] == 1
+    for n, batch in ((1, 0), (2, 1), (3, 1)):
+        write_batch(spark.createDataFrame([(7, n, 4.0)], J.MOVIE_SUMS), table, batch)
+    assert [r.n for r in read_current(spark, table, J.MOVIE_SUMS).collect()] == [3]
+    assert [r.n for r in read_current(spark, table, J.MOVIE_SUMS, before=1).collect()] == [1]
+    assert read_batches(spark, table, J.MOVIE_SUMS).count() == 2
+
+
+def test_profile_change_moves_the_cohort_ranking(spark, feed_env, tmp_path):
+    """Between two runs user 11 changes from M to F, and all their earlier ratings count from then on."""
+    feed_dir, tables, land = feed_env
+    users = tmp_path / "changed"
+    args = (str(tmp_path / "rank"), str(tmp_path / "cp"))
+    for i, rows in enumerate([USERS, [*USERS, (11, "F", "35", dt.datetime(2022, 1, 1))]]):
+        spark.createDataFrame(rows, "user_id long, gender string, age string, updated_at timestamp") \
+            .write.parquet(str(users / str(i) / "users.parquet"))
+        land(2 * i)
+        J.run_feed_cohort_top_movies(spark, f"{feed_dir}/*", str(users / str(i)), *args)
+    means = {r.movie_id: r.avg_rating for r in J.read_feed_cohort_top_movies(spark, args[0]).collect()}
+    assert means == {7: (4.0 + 5.0 + 3.0 + 5.0) / 4}  # events 1, 2, 7 and 8
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (1, 2, 0)])
+def test_sittings_in_any_order_of_arrival(spark, tmp_path, order):
+    """Made-up events: one joins two sittings, one comes exactly half an hour later, one is sent twice."""
+    parts = [[(1, 5, ts(0)), (2, 5, ts(50)), (3, 6, ts(0))], [(4, 5, ts(25)), (5, 5, ts(80)), (1, 5, ts(0))],
+             [(6, 5, ts(111)), (7, 6, ts(-31)), (8, 5, ts(0))]]
+    table, cp = str(tmp_path / "out"), str(tmp_path / "cp")
+    for arrival, i in enumerate(order):
+        rows = [(e, u, 7, None, t, ts(1000 + arrival)) for e, u, t in parts[i]]
+        spark.createDataFrame(rows, RATING_FEED).coalesce(1).write.parquet(str(tmp_path / f"feed/{arrival}"))
+        J.run_feed_session_activity(spark, f"{tmp_path}/feed/*", table, cp)
+    got = sorted(tuple(r) for r in J.read_feed_session_activity(spark, table).collect())
+    assert got == [(5, ts(0), ts(80), 4800, 5), (5, ts(111), ts(111), 0, 1), (6, ts(-31), ts(-31), 0, 1),
+                   (6, ts(0), ts(0), 0, 1)]
 
 
 def test_watermarked_windows_close_and_drop_late(spark, feed_env, tmp_path):
