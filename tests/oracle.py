@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["users", "movies", "ratings", "rating_feed", "user_lines", "rating_lines", "movie_lines"]
+TABLES = ["users", "movies", "ratings", "rating_feed", "app_feed", "user_lines", "rating_lines", "movie_lines"]
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
