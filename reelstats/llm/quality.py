@@ -147,9 +147,9 @@ def learn_from_tables(features: DataFrame, labels: DataFrame) -> Discriminant:
 
 def keep_good(df: DataFrame, labels: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
     """The rows of ``df`` (with a doc_id) whose text scores at least ``threshold``."""
-    known = with_statistics(df.select("doc_id", F.col(text).alias("text")).join(labels.select("doc_id"), "doc_id",
-                                                                                "left_semi"))
-    model = learn_from_tables(known, labels)
+    # Statistics are small, so meeting the labels moves no text; reading texts twice costs less than moving them.
+    features = stored(with_statistics(df.select("doc_id", F.col(text).alias("text"))), "statistics")
+    model = learn_from_tables(features, labels)
     # Statistics and decision in one step, so that a text goes to Python once and comes back only if it is kept.
     return rows_where(df, text, lambda: lambda value: bool(
         model.scores(np.array([statistics(value or "")]))[0] >= threshold))
