@@ -22,8 +22,9 @@ import sys
 from reelstats.session import build_session
 
 QUERY_MODULES = ["cohort", "profiles", "quality", "stats", "trends", "sketches", "ingest", "exports",
-                 "models", "reports"]
-FEED_JOBS = ["events", "movie_means", "daily_counts", "hourly_movie_counts", "user_activity",
+                 "models", "reports", "films", "combined", "corating"]
+FEED_JOBS = ["events", "late_events", "session_activity", "trending_movies",
+             "movie_means", "daily_counts", "hourly_movie_counts", "user_activity",
              "upsert_ratings", "windowed_counts"]
 
 
