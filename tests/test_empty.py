@@ -2,7 +2,7 @@
 
 import pytest
 
-from reelstats.plans import cohort, combined, exports, films, ingest, models, profiles, quality, reports, sketches, stats, trends
+from reelstats.plans import cohort, combined, corating, exports, films, ingest, models, profiles, quality, reports, sketches, stats, trends
 from reelstats.sources.tables import SCHEMAS
 from reelstats.streaming import jobs as feed
 
@@ -28,7 +28,7 @@ QUERIES = [
     feed.feed_dedupe_events, feed.feed_movie_means, feed.feed_daily_counts, feed.feed_upsert_ratings,
     feed.feed_cohort_top_movies, feed.feed_session_activity, feed.feed_trending_movies, feed.feed_late_events,
     films.merged_film_ratings, films.next_rated_movies, films.trusted_movie_scores, trends.cohort_top_movies_by_month,
-    combined.genre_audience_job, combined.consolidate_ratings_job,
+    corating.movie_pair_corating, corating.similar_movies, combined.genre_audience_job, combined.consolidate_ratings_job,
 ]
 
 
