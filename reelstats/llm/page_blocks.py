@@ -20,7 +20,7 @@ HIDDEN = "script|style|noscript|template|title|textarea|iframe|svg|math|object|s
 # and one that is outside at a "<" ends there. At most three attempts thus read any one character. That needs every
 # attempt to heed every quote, so a tag's name has none, and a quote right after the name is no start of a value.
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z) | <(?:{HIDDEN})\b[^<>]*+(?:(?<=/)>|>.*?(?:</(?:{HIDDEN})\b[^<>]*+>|\Z))
+    rf"""<!--.*?(?:-->|\Z) | <(?P<hidden>{HIDDEN})(?=[\s/>])[^<>]*+(?:(?<=/)>|>.*?(?:</(?P=hidden)(?=[\s/>])[^<>]*+>|\Z))
     | <(?P<end>/?)(?P<tag>[a-z][^\s/<>"']*+)(?P<rest>(?!["'])(?:[^<>"']++|"[^"]*+"|'[^']*+')*+|[^<>]*+)> | <[!?/][^<>]*+>""",
     re.S | re.I | re.X)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

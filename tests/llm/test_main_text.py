@@ -76,3 +76,11 @@ def test_odd_rows(spark):
     got = main_text.with_main_text(df).collect()
     assert sorted(len(r.text) for r in got) == [0, 0, 0, 20_000 * 28 - 1, 20_000 * 28 - 1]
     assert main_text.with_main_text(df.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("html,texts", [
+    ("<title-card>Kept</title-card><object-card>Too</object-card>", ["Kept", "Too"]),
+    ("<svg><title>a</title><text>Axis label</text></SVG ><p>After</p>", ["After"]),
+    ("<script>if (a) '</style>'; b</script>After", ["After"]), ("<p>Before<style>p {}", ["Before"])])
+def test_hidden_elements_end_at_their_own_end_tag(html, texts):
+    assert [block.text for block in blocks(html)] == texts
