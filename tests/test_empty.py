@@ -24,6 +24,7 @@ QUERIES = [
     sketches.approx_frequent_movies, ingest.ingest_user_lines, ingest.ingest_rating_lines,
     ingest.ingest_movie_lines, ingest.current_users_from_lines, exports.export_cohort_means_tsv,
     models.rating_bias_model, models.rating_prediction, models.recommend_movies,
+    models.audience_segments,
     reports.report_top_movies, reports.report_high_raters,
     feed.feed_dedupe_events, feed.feed_movie_means, feed.feed_daily_counts, feed.feed_upsert_ratings,
     feed.feed_cohort_top_movies, feed.feed_session_activity, feed.feed_trending_movies, feed.feed_late_events,
