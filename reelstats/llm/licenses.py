@@ -5,7 +5,9 @@ small table of known notices. A match at word i of the text and word j of a
 notice votes for the diagonal i - j: where the notice would start in the text.
 An unbroken copy puts all its votes on one diagonal; words put in or left out
 move later votes to a diagonal close by, so neighbouring diagonals are merged.
-A span counts if enough of the notice's runs voted for it.
+The span is then verified: a vote needs the same words, not only the same hash,
+and each place of the notice counts once, however often the text repeats it. A
+span counts if it holds enough of the notice's places.
 
 Phrases that name a license must match word for word, with all votes on one
 diagonal. Sentences from license texts may differ in part.
@@ -52,10 +54,12 @@ SENTENCES = (
 
 PHRASE_GRAM = 2
 SENTENCE_GRAM = 4
-#: Diagonals at most this many words apart belong to one copy of a sentence.
+#: Diagonals at most this many words from a span's own one belong to the same copy of a sentence.
 NEIGHBOURS = 5
 #: The part of a sentence's word runs that a span must hold.
 LEAST_SHARE = 0.6
+#: Places of a notice are the bits of a whole number.
+MOST_PLACES = 63
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _SEPARATORS = "".join(c for c in map(chr, range(1, 128)) if not c.isalnum() and c != " ")
@@ -70,27 +74,29 @@ def words_of(text: Column) -> Column:
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " +"))
 
 
-def _grams(words: Column, size: int) -> Column:
-    """(at, gram) for every run of ``size`` words; ``gram`` is a hash."""
-    def gram(word, at):
-        return F.struct(at.alias("at"), F.xxhash64(F.lit(size), word, *[F.get(words, at + i) for i in range(1, size)])
-                        .alias("gram"))
+def _runs(words: Column, size: int) -> Column:
+    """(at, run) for every run of ``size`` words."""
+    def run(word, at):
+        return F.struct(at.alias("at"), F.concat_ws(" ", word, *[F.get(words, at + i) for i in range(1, size)]).alias("run"))
     whole = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(whole, gram)
+    return F.transform(whole, run)
 
 
 def _notice_grams(spark: SparkSession, notices: list[tuple[Notice, int, bool]]) -> DataFrame:
     """A row for each word run of each notice: a few hundred, whatever the data."""
+    for notice, size, _ in notices:
+        if len(notice.words.split(" ")) - size + 1 > MOST_PLACES:
+            raise ValueError(f"a notice may hold at most {MOST_PLACES + size - 1} words: {notice.words[:60]}...")
     rows = [(n, notice.label, exact, size, notice.words) for n, (notice, size, exact) in enumerate(notices)]
     table = spark.createDataFrame(rows, "notice int, label string, exact boolean, size int, words string")
     parts = [table.filter(F.col("size") == size).select(
-        "notice", "label", "exact", F.inline(_grams(F.split("words", " "), size)))
+        "notice", "label", "exact", F.inline(_runs(F.split("words", " "), size)))
         for size in sorted({size for _, size, _ in notices})]
     joined = parts[0]
     for part in parts[1:]:
         joined = joined.unionAll(part)
     total = F.count("*").over(Window.partitionBy("notice"))
-    return joined.withColumn("total", total).withColumnRenamed("at", "notice_at")
+    return joined.withColumn("total", total).withColumnsRenamed({"at": "notice_at", "run": "notice_run"})
 
 
 def spans(df: DataFrame, key: str, text: str = "text", phrases: tuple = PHRASES,
@@ -105,24 +111,25 @@ def spans(df: DataFrame, key: str, text: str = "text", phrases: tuple = PHRASES,
     # Each text also carries one mark that always finds a partner, so that texts without notices stay.
     mark = df.sparkSession.range(1).select(F.lit(-1).alias("notice"), F.lit(None).cast("string").alias("label"),
                                            F.lit(True).alias("exact"), F.lit(0).alias("notice_at"),
-                                           F.lit(0).cast("long").alias("gram"), F.lit(1).cast("long").alias("total"))
-    known = known.select(*mark.columns).unionAll(mark)
+                                           F.lit("").alias("notice_run"), F.lit(1).cast("long").alias("total"))
+    known = known.select(*mark.columns).unionAll(mark).withColumn("gram", F.xxhash64("notice_run"))
     texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                       words_of(F.col(text)).alias("words"))
-    own_mark = F.array(F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("gram")))
+    own_mark = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("run")))
     grams = texts.select("row", "key", F.size("words").cast("long").alias("n_words"), F.inline(
-        F.concat(own_mark, _grams(F.col("words"), PHRASE_GRAM), _grams(F.col("words"), SENTENCE_GRAM))))
+        F.concat(own_mark, _runs(F.col("words"), PHRASE_GRAM), _runs(F.col("words"), SENTENCE_GRAM)))).withColumn(
+        "gram", F.xxhash64("run"))
     same = ["row", "key", "n_words", "notice", "label", "exact", "total"]
-    votes = (grams.join(F.broadcast(known), "gram").groupBy(*same, (F.col("at") - F.col("notice_at")).alias("diagonal"))
-             .agg(F.count("*").alias("votes")))
-    along = Window.partitionBy("row", "notice").orderBy("diagonal")
-    apart = F.col("diagonal") - F.lag("diagonal").over(along)
-    starts = (F.col("exact") | apart.isNull() | (apart > NEIGHBOURS)).cast("int")
-    merged = (votes.withColumn("starts", starts).withColumn("span", F.sum("starts").over(along))
-              .groupBy(*same, "span").agg(F.sum("votes").alias("votes"), F.max_by("diagonal", "votes").alias("start")))
-    share = F.least(F.col("votes") / F.col("total"), F.lit(1.0))
-    return merged.withColumn("share", share).filter(
-        F.when(F.col("exact"), F.col("votes") == F.col("total")).otherwise(F.col("share") >= LEAST_SHARE)).select(
+    votes = (grams.join(F.broadcast(known), "gram").filter("run = notice_run")
+             .groupBy(*same, (F.col("at") - F.col("notice_at")).alias("start"))
+             .agg(F.expr("bit_or(shiftleft(1L, notice_at))").alias("places")))
+    near = Window.partitionBy("row", "notice").orderBy("start").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
+    merged = F.when(F.col("exact"), F.col("places")).otherwise(F.bit_or("places").over(near))
+    share = votes.withColumn("share", F.bit_count(merged) / F.col("total"))
+    # Diagonals next to each other can hold the same copy: the fullest one stands for it, the first among equals.
+    fullest = F.max(F.struct("share", -F.col("start"))).over(near) == F.struct("share", -F.col("start"))
+    return share.withColumn("fullest", fullest).filter(
+        F.when(F.col("exact"), F.col("share") == 1).otherwise(F.col("fullest") & (F.col("share") >= LEAST_SHARE))).select(
         "row", "key", "n_words", "label", "exact", "start", "share")
 
 

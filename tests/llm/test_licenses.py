@@ -1,5 +1,7 @@
 import re
 
+import pytest
+
 from reelstats.llm import licenses
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -36,3 +38,30 @@ def test_sentences_may_differ_in_part(spark):
     assert {k for k, r in got.items() if r.labels == "mit"} == {1, 2, 5}
     assert got[1].score == 1.0 and 0.6 <= got[2].score < 1 and got[3].score == 0
     assert all(r.n_base == 0 and r.base_labels == "" for r in got.values())
+
+
+def test_a_repeated_part_is_not_a_notice(spark):
+    bsd = next(n.words for n in licenses.SENTENCES if n.label == "bsd")
+    texts = {1: "redistribution and use in source " * 10, 2: "redistribution and use in source " * 10 + bsd,
+             3: f"{bsd} {bsd} x {bsd}", 4: "permitted provided that the following conditions are met " * 40}
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    got = {r.key: (r.labels, r.score) for r in licenses.find_licenses(df, "doc_id").collect()}
+    assert got == {1: ("", 0.0), 2: ("bsd", 1.0), 3: ("bsd", 1.0), 4: ("", 0.0)}
+    starts = sorted(r.start for r in licenses.spans(df.filter("doc_id = 3"), "doc_id").filter("label = 'bsd'").collect())
+    n = len(bsd.split())
+    assert starts == [0, n, 2 * n + 1]
+
+
+def test_a_notice_too_long_to_verify_is_refused(spark):
+    df = spark.createDataFrame([(1, "x")], "doc_id long, text string")
+    with pytest.raises(ValueError, match="at most"):
+        licenses.spans(df, "doc_id", sentences=(licenses.Notice("long", "word " * 80 + "end"),))
+
+
+def test_documents_keep_their_columns(spark, tmp_path):
+    rows = [(7, "The MIT License"), (8, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = licenses.license_labels(spark, str(tmp_path))
+    assert dict(got.dtypes) == {"doc_id": "bigint", "n_words": "bigint", "n_base": "bigint", "first_word": "bigint",
+                                "last_word": "bigint", "base_labels": "string", "labels": "string", "score": "double"}
+    assert sorted(map(tuple, got.collect())) == [(7, 3, 1, 1, 1, "mit", "mit", 1.0), (8, 0, 0, None, None, "", "", 0.0)]
