@@ -5,7 +5,7 @@ small table of known notices. A match at word i of the text and word j of a
 notice votes for the diagonal i - j: where the notice would start in the text.
 An unbroken copy puts all its votes on one diagonal; words put in or left out
 move later votes to a diagonal close by, so neighbouring diagonals are merged.
-The span is then verified: a vote needs the same words, not only the same hash,
+The span is then verified: a vote's first word is compared besides the hash,
 and each place of the notice counts once, however often the text repeats it. A
 span counts if it holds enough of the notice's places.
 
@@ -75,9 +75,10 @@ def words_of(text: Column) -> Column:
 
 
 def _runs(words: Column, size: int) -> Column:
-    """(at, run) for every run of ``size`` words."""
+    """(at, word, gram) for every run of ``size`` words: its first word and a hash of all."""
     def run(word, at):
-        return F.struct(at.alias("at"), F.concat_ws(" ", word, *[F.get(words, at + i) for i in range(1, size)]).alias("run"))
+        return F.struct(at.alias("at"), word.alias("word"), F.xxhash64(
+            F.lit(size), word, *[F.get(words, at + i) for i in range(1, size)]).alias("gram"))
     whole = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
     return F.transform(whole, run)
 
@@ -96,7 +97,7 @@ def _notice_grams(spark: SparkSession, notices: list[tuple[Notice, int, bool]])
     for part in parts[1:]:
         joined = joined.unionAll(part)
     total = F.count("*").over(Window.partitionBy("notice"))
-    return joined.withColumn("total", total).withColumnsRenamed({"at": "notice_at", "run": "notice_run"})
+    return joined.withColumn("total", total).withColumnsRenamed({"at": "notice_at", "word": "notice_word"})
 
 
 def spans(df: DataFrame, key: str, text: str = "text", phrases: tuple = PHRASES,
@@ -111,16 +112,18 @@ def spans(df: DataFrame, key: str, text: str = "text", phrases: tuple = PHRASES,
     # Each text also carries one mark that always finds a partner, so that texts without notices stay.
     mark = df.sparkSession.range(1).select(F.lit(-1).alias("notice"), F.lit(None).cast("string").alias("label"),
                                            F.lit(True).alias("exact"), F.lit(0).alias("notice_at"),
-                                           F.lit("").alias("notice_run"), F.lit(1).cast("long").alias("total"))
-    known = known.select(*mark.columns).unionAll(mark).withColumn("gram", F.xxhash64("notice_run"))
+                                           F.lit("").alias("notice_word"), F.lit(0).cast("long").alias("gram"),
+                                           F.lit(1).cast("long").alias("total"))
+    known = known.select(*mark.columns).unionAll(mark)
     texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
                       words_of(F.col(text)).alias("words"))
-    own_mark = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("run")))
+    own_mark = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("word"), F.lit(0).cast("long").alias("gram")))
     grams = texts.select("row", "key", F.size("words").cast("long").alias("n_words"), F.inline(
-        F.concat(own_mark, _runs(F.col("words"), PHRASE_GRAM), _runs(F.col("words"), SENTENCE_GRAM)))).withColumn(
-        "gram", F.xxhash64("run"))
+        F.concat(own_mark, _runs(F.col("words"), PHRASE_GRAM), _runs(F.col("words"), SENTENCE_GRAM))))
     same = ["row", "key", "n_words", "notice", "label", "exact", "total"]
-    votes = (grams.join(F.broadcast(known), "gram").filter("run = notice_run")
+    # Compared as two prefixes, as an equality would become a second, slower join key.
+    same_word = F.startswith("word", "notice_word") & F.startswith("notice_word", "word")
+    votes = (grams.join(F.broadcast(known), "gram").filter(same_word)
              .groupBy(*same, (F.col("at") - F.col("notice_at")).alias("start"))
              .agg(F.expr("bit_or(shiftleft(1L, notice_at))").alias("places")))
     near = Window.partitionBy("row", "notice").orderBy("start").rangeBetween(-NEIGHBOURS, NEIGHBOURS)
