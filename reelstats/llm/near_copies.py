@@ -86,7 +86,8 @@ def links(fingerprints: DataFrame) -> DataFrame:
              .when(F.col("b_kind") == -1, (F.col("a_counts") != F.col("b_counts")) & (F.col("a") < F.col("b")))
              .otherwise(True))
     apart = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
-    return low.join(high, "cell").filter(meets & (apart <= MAX_BITS) & (apart > 0)).select("a", "b").distinct()
+    # Each side has many rows for one fingerprint, which Spark's size estimate misses: neither may be broadcast.
+    return low.join(high.hint("merge"), "cell").filter(meets & (apart <= MAX_BITS) & (apart > 0)).select("a", "b").distinct()
 
 
 def grouped(df: DataFrame, key: str, text: str = "text", shingle_words: int = SHINGLE_WORDS) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 import re
 
 import xxhash
+from pyspark.sql import functions as F
 
 from reelstats.llm import near_copies
 from reelstats.llm.components import components
@@ -50,6 +51,14 @@ def test_links_are_those_of_all_pairs(spark):
     assert got == expected
 
 
+def test_cells_of_few_fingerprints_are_not_broadcast(spark, tmp_path):
+    # A small table, whose rows the search multiplies.
+    spark.range(1000).select(F.xxhash64("id").alias("fingerprint")).write.parquet(f"{tmp_path}/prints")
+    links = near_copies.links(spark.read.parquet(f"{tmp_path}/prints"))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_of_paths_stars_and_rings(spark):
     links = [(i, i + 1) for i in range(60)] + [(100, i) for i in range(101, 160)] + [(200, 201), (201, 202), (202, 200)]
     links += [(7, 7), (5, 4), (300, 301), (300, 301)]
