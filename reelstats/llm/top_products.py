@@ -5,8 +5,10 @@ packed into blocks that store each term's weights together, as postings. For a
 block, each term has a least and a most that it can add to a query's score.
 The terms with the widest ranges are essential: without them no vector can
 reach the query's 20 best so far. Their postings are traversed for the whole
-block. The other terms are probed a few at a time, and only for vectors that
-can still compete with what is left at best. Each task keeps its best scores
+block, and so are those of the next terms while many vectors can still compete:
+one product of matrices costs less than as many single look-ups. The other
+terms are probed a few at a time, and only for vectors that can still compete
+with what is left at best. Each task keeps its best scores
 from block to block, so the bar rises, and the tasks' lists are merged at the
 end.
 
@@ -39,6 +41,8 @@ VECTORS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 1024
 #: Terms probed at a time.
 PROBED = 8
+#: Terms are traversed for a whole block while more than one in so many vectors can compete.
+CROWDED = 32
 
 _PACKED = "ids binary, weights binary, terms int"
 
@@ -96,8 +100,21 @@ class Best:
         essential = int(np.argmax(np.append((sure + rest < self.bar).all(axis=1), True)))
         essential = min(essential, shared)
         scores = mine[:essential].T @ postings[order[:essential]]
-        scores[self.ids[:, None] == ids] = -np.inf
-        query, vector = np.nonzero(scores + rest[essential][:, None] >= np.maximum(self.bar, -1e300)[:, None])
+        shown = np.flatnonzero(np.isin(ids, self.ids))
+        query, place = np.nonzero(self.ids[:, None] == ids[shown])
+        scores[query, shown[place]] = -np.inf
+        bar = np.maximum(self.bar, -1e300)
+        competes = scores >= (bar - rest[essential])[:, None]
+        while essential < shared and CROWDED * np.count_nonzero(competes) > competes.size:
+            end = min(essential + PROBED, shared)
+            scores += mine[essential:end].T @ postings[order[essential:end]]
+            essential = end
+            competes = scores >= (bar - rest[essential])[:, None]
+        if essential == shared and len(ids) > self.best and np.isinf(self.bar).any():
+            # Nothing to beat yet: the block's own best scores are the bar.
+            bar = np.maximum(bar, np.partition(scores, -self.best, axis=1)[:, -self.best])
+            competes = scores >= bar[:, None]
+        query, vector = np.nonzero(competes)
         found = scores[query, vector]
         for at in range(essential, shared, PROBED):
             end = min(at + PROBED, shared)

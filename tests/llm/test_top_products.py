@@ -50,3 +50,16 @@ def test_later_blocks_are_mostly_skipped():
     for at in range(0, 5000, 1000):
         state.add(np.arange(at, at + 1000), vectors[:, at:at + 1000])
     assert sum(seen[1:]) < 0.02 * 4 * 4000
+
+
+@pytest.mark.parametrize("scale", [1.0, 0.0])
+def test_few_vectors_are_looked_up_singly(scale):
+    # All terms alike: bounds tell little apart. The first block has no bar to beat yet.
+    rng = np.random.default_rng(2)
+    vectors = np.floor(64 * rng.normal(size=(64, 6000))) + 64 * scale
+    state, seen = top_products.Best(np.arange(50), vectors[:, :50].copy(), 20), []
+    merge = state._merge
+    state._merge = lambda q, v, s: (seen.append(len(q)), merge(q, v, s))
+    for at in range(0, 6000, 2000):
+        state.add(np.arange(at, at + 2000), vectors[:, at:at + 2000])
+    assert max(seen) <= 50 * 25
