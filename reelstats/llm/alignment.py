@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 
-from reelstats.llm.stored import kept, stored
+from reelstats.llm.stored import BATCH_BYTES, kept, stored
 from reelstats.llm.tokens import SPLIT_PATTERN
 
 FIRST_VOCABULARY = "byte_bpe_50k.json"
@@ -44,6 +44,8 @@ SECOND_VOCABULARY = "piece_bpe_32k.model"
 PART = 1 << 16
 #: Tokens of documents in a block; a longer document is a block of its own.
 BLOCK_TOKENS = 1 << 18
+#: Blocks in a file. A block takes some megabytes.
+FILE_BLOCKS = 8
 
 _border = re.compile(r"(?<=\S) (?=\S)").search
 _LOW = (1 << 32) - 1
@@ -154,6 +156,7 @@ class Aligner:
 
 def _results(block: pa.Table, known: pa.Table) -> pa.Table:
     """A block and the corpus counts of its pairs to one row for each of its documents."""
+    kept((), lambda: None)  # this worker may still hold the vocabularies of an earlier task
     row = {name: block.column(name).chunk(0).flatten() for name in block.column_names if name != "block"}
     order = np.argsort(known["pair"].to_numpy())  # as the block's own pairs are sorted
     places, times = row["places"].to_numpy(), row["times"].to_numpy()
@@ -180,6 +183,7 @@ def aligned(docs: DataFrame, first: str | None = None, second: str | None = None
     for path, name in ((first, FIRST_VOCABULARY), (second, SECOND_VOCABULARY)):
         with open(path or os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
             held.append(file.read())
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     vocabularies = spark.sparkContext.broadcast(held)  # two files of fixed size
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,13 +200,15 @@ def aligned(docs: DataFrame, first: str | None = None, second: str | None = None
         if ids:
             yield aligner.block(next(numbers), ids, texts)
 
-    blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _BLOCK), "aligned-blocks")
+    blocks = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _BLOCK),
+                    "aligned-blocks", FILE_BLOCKS)
     asked = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), "holders")))
     totals = asked.groupBy("pair").agg(F.sum("holders").alias("holders"))
     # An id has as many partners as the other vocabulary has ids at most.
     most = F.max("holders").over(Window.partitionBy(F.shiftright("pair", 32)))
     pairs = stored(totals.withColumn("best", F.col("holders") == most), "pair-counts")
-    known = asked.select(F.col("block").alias("asked_by"), "pair").join(pairs, "pair")
+    # A block asks for very many pairs, which Spark's size estimate misses: they may not be broadcast.
+    known = asked.select(F.col("block").alias("asked_by"), "pair").join(pairs.hint("merge"), "pair")
     results = (blocks.groupBy("block").cogroup(known.groupBy("asked_by"))
                .applyInArrow(_results, f"doc_id long, {RESULT}"))
     return results, pairs.select(F.shiftright("pair", 32).alias("a_id"),

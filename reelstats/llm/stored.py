@@ -15,10 +15,14 @@ from reelstats.session import fresh_dir
 BATCH_BYTES = "8m"
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet and read back: its lineage ends here, and no lost executor undoes it."""
+def stored(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
+    """``df`` written as Parquet and read back: its lineage ends here, and no lost executor undoes it.
+
+    Spark holds thousands of rows of a file in memory at once. Where single rows
+    take megabytes, ``file_rows`` limits the rows of a file, and so that memory.
+    """
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("maxRecordsPerFile", file_rows).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -101,3 +101,12 @@ def test_long_texts_in_parts(monkeypatch):
     whole = [[side.tolist() for side in aligner.tokens(text)] for text in TEXTS]
     monkeypatch.setattr(alignment, "PART", 3)
     assert [[side.tolist() for side in aligner.tokens(text)] for text in TEXTS] == whole
+
+
+def test_blocks_are_spread_over_files(spark, monkeypatch):
+    monkeypatch.setattr(alignment, "BLOCK_TOKENS", 1)
+    monkeypatch.setattr(alignment, "FILE_BLOCKS", 2)
+    files, kept = [], alignment.stored
+    monkeypatch.setattr(alignment, "stored", lambda *args: (files.append(kept(*args)), files[-1])[1])
+    aligned(spark.createDataFrame([(i, "one two") for i in range(9)], "doc_id long, text string").coalesce(1))
+    assert files[0].count() == 9 and len(files[0].inputFiles()) == 5
