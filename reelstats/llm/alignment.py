@@ -1,8 +1,8 @@
 """Links between the tokens of two vocabularies over the same texts.
 
 Both vocabularies encode a text, and the byte offsets where a token ends are
-kept as dictionaries from offset to position. The offsets found in both cut the
-text into groups: the shortest stretches that both write in whole tokens. Every
+marked, for a block of texts at a time. The offsets marked by both cut the
+texts into groups: the shortest stretches that both write in whole tokens. Every
 token of one side is linked with every token of the other in its group. How
 many documents hold a linked pair of ids tells how close the two ids are.
 
@@ -65,9 +65,9 @@ def _byte_characters() -> dict[str, int]:
 
 def cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of either side end at or before each offset where both end a token."""
-    at_a, at_b = [dict(zip(ends.tolist(), count(1))) for ends in (a_ends, b_ends)]
-    common = sorted(at_a.keys() & at_b.keys())
-    return tuple(np.fromiter(map(at.__getitem__, common), np.int64, len(common)) for at in (at_a, at_b))
+    marks = np.zeros((2, max(a_ends.max(initial=0), b_ends.max(initial=0)) + 1), np.bool_)
+    marks[0, a_ends] = marks[1, b_ends] = True
+    return np.flatnonzero(marks[1, a_ends]) + 1, np.flatnonzero(marks[0, b_ends]) + 1
 
 
 class Aligner:
@@ -107,15 +107,11 @@ class Aligner:
 
     def block(self, number: int, doc_ids: list, texts: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         """The documents of a block, given as tokens: their groups, and the pairs linked in them."""
-        sizes = [], []
-        n_groups = []
-        for a, b in texts:
-            found = cuts(self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum())
-            n_groups.append(len(found[0]))
-            for side, places in zip(sizes, found):
-                side.append(np.diff(places, prepend=0))
         a, b = [np.concatenate(side) for side in zip(*texts)]
-        a_size, b_size = map(np.concatenate, sizes)
+        # Both sides of a text have the same bytes, so a text's end is always a cut.
+        a_cuts, b_cuts = cuts(self.a_lengths[a].cumsum(), self.b_lengths[b].cumsum())
+        a_size, b_size = np.diff(a_cuts, prepend=0), np.diff(b_cuts, prepend=0)
+        n_groups = np.diff(np.searchsorted(a_cuts, np.cumsum([len(x) for x, _ in texts]), "right"), prepend=0)
         groups = np.arange(len(a_size))
         doc = np.repeat(np.arange(len(texts)), n_groups)
         a_group, b_group = np.repeat(groups, a_size), np.repeat(groups, b_size)

@@ -95,6 +95,15 @@ def test_cuts_are_common_ends():
     assert (a.tolist(), b.tolist()) == ([2, 3], [1, 3])
 
 
+def test_a_block_of_texts_is_cut_at_once(monkeypatch):
+    held = [open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb").read() for name in (FIRST_VOCABULARY, SECOND_VOCABULARY)]
+    aligner, calls = alignment.Aligner(*held), []
+    monkeypatch.setattr(alignment, "cuts", lambda *ends: (calls.append(ends), cuts(*ends))[1])
+    block = aligner.block(0, [*range(len(TEXTS))], [aligner.tokens(text) for text in TEXTS])
+    assert len(calls) == 1
+    assert block["n_groups"][0].as_py() == [row[2] for row in plain(TEXTS)[0]]
+
+
 def test_long_texts_in_parts(monkeypatch):
     held = [open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb").read() for name in (FIRST_VOCABULARY, SECOND_VOCABULARY)]
     aligner = alignment.Aligner(*held)
