@@ -38,8 +38,9 @@ def encode_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
     """Each remaining document's id, number of tokens and token ids (little-endian, 32 bits each).
 
     The ids are decoded again: ``text_sha256`` is the digest of the text they give.
+    They are stored in between, so that encoders and decoders don't need memory at the same time.
     """
-    encoded = tokens.encode(docs.select("doc_id", "text"), carried=["doc_id"])
+    encoded = stored(tokens.encode(docs.select("doc_id", "text"), carried=["doc_id"]), "token-ids")
     return tokens.decode(encoded).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
         F.sha2("decoded", 256).alias("text_sha256"))

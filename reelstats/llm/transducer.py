@@ -57,6 +57,7 @@ class Transducer:
             self.starts.update(dict.fromkeys((token[:n] for n in range(len(token))), rank))
         self.max_states = max_states
         self.states: dict[tuple, _State] = {}
+        self.shared: dict[tuple, tuple] = {}  # most states have places in common with others; each is held once
         self.edges: dict[bytes, tuple[list, list] | None] = {}
 
     def encode(self, piece: bytes) -> list[int]:
@@ -138,7 +139,8 @@ class Transducer:
         state = self.states.get((text, places))
         if state is None:
             if len(self.states) >= self.max_states:
-                self.states = {}
+                self.states, self.shared = {}, {}
+            places = tuple([self.shared.setdefault(place, place) for place in places])
             state = self.states[text, places] = _State(self, text, places)
         return state
 

@@ -42,6 +42,14 @@ def test_long_pieces_settle_on_the_way(ranks, reference):
         assert list(memoryview(tokens.encode_text(text, words)).cast("I")) == reference.encode_ordinary(text)
 
 
+def test_equal_places_of_states_are_held_once(ranks):
+    machine = Transducer(ranks)
+    for word in ("unbelievably", "incomprehensibilities", "xqzzjkw", "antidisestablishmentarianism"):
+        machine.encode(word.encode())
+    places = [place for state in machine.states.values() for place in state.places]
+    assert len({id(place) for place in places}) == len(set(places)) < len(places)
+
+
 def test_decoding_joins_characters_split_over_tokens(ranks, monkeypatch):
     monkeypatch.setattr(tokens, "DECODE_BLOCK", 1)
     table = [t for t, _ in sorted(ranks.items(), key=lambda x: x[1])]
