op4_license_scans: split each text once and match word pairs in compiled code

Symptom: Finding license notices took 931 CPU seconds per GB of text, nearly all in the stage that reads the texts (510 task seconds over 0.51 GB).
Evidence: The plan split every text twice, the second time in a filter that Spark adds for empty arrays. Two word runs per word were built and hashed in array functions, which Spark interprets one element at a time.
Fix: Words are exploded in generated code, without the added filter. Only the first two words of a run are hashed and joined; the whole run is then compared word for word. Results are the same on 51,282 documents.
Effect: at 0.6 GB of input CPU 728 -> 278 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 55 -> 13 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5682 -> 1097 s, shuffle 0.21 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 188 -> 23 s, peak JVM execution memory of a task 50 -> 50 MB; with hot keys, at 0.6 GB of input CPU 311 -> 226 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 21 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -1,13 +1,13 @@
 """License notices in texts, found by voting along diagonals.
 
-Every run of a few words in a text is hashed and joined to the same runs in a
-small table of known notices. A match at word i of the text and word j of a
-notice votes for the diagonal i - j: where the notice would start in the text.
-An unbroken copy puts all its votes on one diagonal; words put in or left out
-move later votes to a diagonal close by, so neighbouring diagonals are merged.
-The span is then verified: a vote's first word is compared besides the hash,
-and each place of the notice counts once, however often the text repeats it. A
-span counts if it holds enough of the notice's places.
+Notices are known by their runs of a few words. The first two words of every run
+are hashed and joined to the hashes of all neighbouring words in a text, and the
+whole run is then compared word for word. A match at word i of the text and word
+j of a notice votes for the diagonal i - j: where the notice would start in the
+text. An unbroken copy puts all its votes on one diagonal; words put in or left
+out move later votes to a diagonal close by, so neighbouring diagonals are merged.
+In a span each place of the notice counts once, however often the text repeats
+it. A span counts if it holds enough of the notice's places.
 
 Phrases that name a license must match word for word, with all votes on one
 diagonal. Sentences from license texts may differ in part.
@@ -62,42 +62,37 @@ LEAST_SHARE = 0.6
 MOST_PLACES = 63
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_SEPARATORS = "".join(c for c in map(chr, range(1, 128)) if not c.isalnum() and c != " ")
+#: All ASCII characters but digits and letters.
+_SEPARATORS = r"[\x00-/:-@\[-`{-\x7F]+"
 
 
 def words_of(text: Column) -> Column:
-    """The words of a text as an array; an empty one where there are none."""
-    # A character NUL can't stand in translate's list, as it marks deletion there.
-    plain = F.translate(F.replace(F.coalesce(text, F.lit("")), F.lit("\0"), F.lit(" ")), _UPPER + _SEPARATORS,
-                        _UPPER.lower() + " " * len(_SEPARATORS))
-    trimmed = F.trim(plain)
-    return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, " +"))
-
-
-def _runs(words: Column, size: int) -> Column:
-    """(at, word, gram) for every run of ``size`` words: its first word and a hash of all."""
-    def run(word, at):
-        return F.struct(at.alias("at"), word.alias("word"), F.xxhash64(
-            F.lit(size), word, *[F.get(words, at + i) for i in range(1, size)]).alias("gram"))
-    whole = F.slice(words, F.lit(1), F.greatest(F.size(words) - (size - 1), F.lit(0)))
-    return F.transform(whole, run)
-
-
-def _notice_grams(spark: SparkSession, notices: list[tuple[Notice, int, bool]]) -> DataFrame:
-    """A row for each word run of each notice: a few hundred, whatever the data."""
-    for notice, size, _ in notices:
-        if len(notice.words.split(" ")) - size + 1 > MOST_PLACES:
+    """The words of a text as an array, with their letters as they are; an empty one where there are none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), _SEPARATORS), "")
+
+
+def _pair(word: Column, following: Column) -> Column:
+    """A hash of two neighbouring words that is the same in any case."""
+    return F.xxhash64(F.lower(word), F.lower(following))
+
+
+def _run(words: Column, at: Column, size: Column) -> Column:
+    """The ``size`` words from place ``at`` on, counted from 0, with letters A-Z lower-cased."""
+    return F.translate(F.array_join(F.slice(words, at + 1, size), " "), _UPPER, _UPPER.lower())
+
+
+def _notice_runs(spark: SparkSession, notices: list[tuple[Notice, int, bool]]) -> DataFrame:
+    """A row for each word run of each notice: a few hundred, whatever the data. Its words are counted from 1."""
+    rows = []
+    for n, (notice, size, exact) in enumerate(notices):
+        words = notice.words.split(" ")
+        total = len(words) - size + 1
+        if total > MOST_PLACES:
             raise ValueError(f"a notice may hold at most {MOST_PLACES + size - 1} words: {notice.words[:60]}...")
-    rows = [(n, notice.label, exact, size, notice.words) for n, (notice, size, exact) in enumerate(notices)]
-    table = spark.createDataFrame(rows, "notice int, label string, exact boolean, size int, words string")
-    parts = [table.filter(F.col("size") == size).select(
-        "notice", "label", "exact", F.inline(_runs(F.split("words", " "), size)))
-        for size in sorted({size for _, size, _ in notices})]
-    joined = parts[0]
-    for part in parts[1:]:
-        joined = joined.unionAll(part)
-    total = F.count("*").over(Window.partitionBy("notice"))
-    return joined.withColumn("total", total).withColumnsRenamed({"at": "notice_at", "word": "notice_word"})
+        rows += [(n, notice.label, exact, total, at + 1, size, words[at:at + size]) for at in range(total)]
+    table = spark.createDataFrame(rows, "notice int, label string, exact boolean, total long, notice_at int, size int, "
+                                        "run array<string>")
+    return table.withColumns({"pair": _pair(F.get("run", F.lit(0)), F.get("run", F.lit(1))), "run": F.array_join("run", " ")})
 
 
 def spans(df: DataFrame, key: str, text: str = "text", phrases: tuple = PHRASES,
@@ -108,22 +103,22 @@ def spans(df: DataFrame, key: str, text: str = "text", phrases: tuple = PHRASES,
     ``share`` the part of it that is there, ``exact`` whether it is a phrase.
     """
     notices = [(p, PHRASE_GRAM, True) for p in phrases] + [(s, SENTENCE_GRAM, False) for s in sentences]
-    known = _notice_grams(df.sparkSession, notices)
-    # Each text also carries one mark that always finds a partner, so that texts without notices stay.
-    mark = df.sparkSession.range(1).select(F.lit(-1).alias("notice"), F.lit(None).cast("string").alias("label"),
-                                           F.lit(True).alias("exact"), F.lit(0).alias("notice_at"),
-                                           F.lit("").alias("notice_word"), F.lit(0).cast("long").alias("gram"),
-                                           F.lit(1).cast("long").alias("total"))
-    known = known.select(*mark.columns).unionAll(mark)
+    known = _notice_runs(df.sparkSession, notices)
+    # An empty word before each text always finds this partner, so that texts without notices stay.
+    mark = df.sparkSession.range(1).select(
+        F.lit(-1).alias("notice"), F.lit(None).cast("string").alias("label"), F.lit(True).alias("exact"),
+        F.lit(1).cast("long").alias("total"), F.lit(0).alias("notice_at"), F.lit(1).alias("size"), F.lit("").alias("run"),
+        F.lit(0).cast("long").alias("pair"))
+    known = known.unionByName(mark)
     texts = df.select(F.monotonically_increasing_id().alias("row"), F.col(key).alias("key"),
-                      words_of(F.col(text)).alias("words"))
-    own_mark = F.array(F.struct(F.lit(0).alias("at"), F.lit("").alias("word"), F.lit(0).cast("long").alias("gram")))
-    grams = texts.select("row", "key", F.size("words").cast("long").alias("n_words"), F.inline(
-        F.concat(own_mark, _runs(F.col("words"), PHRASE_GRAM), _runs(F.col("words"), SENTENCE_GRAM))))
+                      F.concat(F.array(F.lit("")), words_of(F.col(text))).alias("words"))
+    # Not the plain posexplode: Spark would first split every text once more, to leave out those without words.
+    places = texts.select("row", "key", (F.size("words") - 1).cast("long").alias("n_words"), "words",
+                          F.posexplode_outer("words").alias("at", "word"))
+    pairs = places.withColumn("pair", F.when(F.col("at") == 0, F.lit(0).cast("long")).otherwise(
+        _pair(F.col("word"), F.get("words", F.col("at") + 1))))
     same = ["row", "key", "n_words", "notice", "label", "exact", "total"]
-    # Compared as two prefixes, as an equality would become a second, slower join key.
-    same_word = F.startswith("word", "notice_word") & F.startswith("notice_word", "word")
-    votes = (grams.join(F.broadcast(known), "gram").filter(same_word)
+    votes = (pairs.join(F.broadcast(known), "pair").filter(_run(F.col("words"), F.col("at"), F.col("size")) == F.col("run"))
              .groupBy(*same, (F.col("at") - F.col("notice_at")).alias("start"))
              .agg(F.expr("bit_or(shiftleft(1L, notice_at))").alias("places")))
     near = Window.partitionBy("row", "notice").orderBy("start").rangeBetween(-NEIGHBOURS, NEIGHBOURS)

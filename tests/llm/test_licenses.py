@@ -28,6 +28,21 @@ def test_phrases_are_found_word_for_word(spark):
     assert licenses.find_licenses(df.limit(0), "doc_id").count() == 0
 
 
+def test_only_letters_a_to_z_change_case(spark):
+    phrases = (licenses.Notice("kind", "kind work"), licenses.Notice("école", "école work"))
+    texts = ["KIND Work", "\u212aind work", "École work", "école WORK", "kind", "work", "kind\u00a0work", "kind work\ud7ffs"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = licenses.find_licenses(df, "doc_id", phrases=phrases)
+    assert {r.key: (r.n_words, r.labels) for r in found.collect()} == {
+        0: (2, "kind"), 1: (2, ""), 2: (2, ""), 3: (2, "école"), 4: (1, ""), 5: (1, ""), 6: (1, ""), 7: (2, "")}
+
+
+def test_a_text_is_split_into_words_once(spark, tmp_path):
+    spark.createDataFrame([(7, "The MIT License")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plan = licenses.license_labels(spark, str(tmp_path))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1
+
+
 def test_sentences_may_differ_in_part(spark):
     whole = licenses.SENTENCES[0].words
     words = whole.split()
