repeat_ratings: count distinct ratings in the same shuffle as the other figures

Symptom: Over 0.05 GB of ratings (3.6 million rows), 223 MB were shuffled to find the pairs rated more than once.
Evidence: The plan had two shuffles. Counting distinct ratings first groups by user, movie and rating (118 MB) and then by user and movie (105 MB), although nearly every pair has one rating only.
Fix: The few different ratings of a pair are collected as a set in the one aggregate by user and movie, which still combines rows before they are sent. NaN counts as one value, as before.
Effect: at 1 GB of input CPU 364 -> 409 s, shuffle 2.28 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.47 GB, longest task 14 -> 23 s, peak JVM execution memory of a task 268 -> 0 MB; at 6 GB of input CPU 1402 -> 1500 s, shuffle 13.90 -> 7.23 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 2.81 GB, longest task 17 -> 31 s, peak JVM execution memory of a task 336 -> 0 MB; with hot keys, at 1 GB of input CPU 342 -> 352 s, shuffle 1.79 -> 0.93 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 13 -> 21 s, peak JVM execution memory of a task 268 -> 0 MB.

@@ -100,16 +100,23 @@ def _latest_of_pair():
 
 
 def repeat_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    """(user, movie) pairs rated more than once, with first/last times and the last rating."""
+    """(user, movie) pairs rated more than once, with first/last times and the last rating.
+
+    A pair has few different ratings, so they are collected as a set beside the
+    other figures. ``count_distinct`` would send nearly all rows a second time.
+    """
+    # A set would keep every NaN.
+    is_nan = F.isnan("rating")
     pairs = read_ratings(spark, folder).groupBy("user_id", "movie_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct("rating").alias("n_values"),
+        F.collect_set(F.when(~is_nan, F.col("rating"))).alias("_values"),
+        F.max(is_nan).alias("_has_nan"),
         F.min("ts").alias("first_ts"),
-        F.max("ts").alias("last_ts"),
         _latest_of_pair().alias("_last"))
+    n_values = F.size("_values") + F.col("_has_nan").cast("int")
     return (pairs.filter(F.col("n_rows") >= 2)
-            .select("user_id", "movie_id", "n_rows", "n_values", "first_ts", "last_ts",
-                    F.col("_last.rating").alias("last_rating")))
+            .select("user_id", "movie_id", "n_rows", n_values.cast("bigint").alias("n_values"), "first_ts",
+                    F.col("_last.ts").alias("last_ts"), F.col("_last.rating").alias("last_rating")))
 
 
 REPEAT_RATINGS_SQL = """

@@ -10,7 +10,7 @@ import random
 
 import pytest
 
-from reelstats.plans import cohort, stats, trends
+from reelstats.plans import cohort, quality, stats, trends
 from tests.helpers import write_tables
 from tests.oracle import assert_same, duck
 
@@ -64,6 +64,7 @@ def skew_settings(spark):
     (stats.median_rating_by_movie, stats.MEDIAN_RATING_BY_MOVIE_SQL),
     (stats.user_rating_bias, stats.USER_RATING_BIAS_SQL),
     (trends.rater_retention, trends.RATER_RETENTION_SQL),
+    (quality.repeat_ratings, quality.REPEAT_RATINGS_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_exact_under_heavy_keys(spark, skewed, skew_settings, query, sql):
     assert_same(query(spark, skewed), duck(skewed), sql)
@@ -79,3 +80,18 @@ def test_flagship_reads_ratings_once(spark, skewed):
     for query in (cohort.top_rated_movies, cohort.high_raters):
         plan = query(spark, skewed)._jdf.queryExecution().optimizedPlan().toString()
         assert sum("rating#" in line for line in plan.splitlines() if "Relation [" in line) == 1
+
+
+def final_plan(df) -> str:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_repeats_are_found_after_one_shuffle(spark, tmp_path):
+    t0, nan = dt.datetime(2020, 1, 1), float("nan")
+    values = {1: [nan, nan, 1.0], 2: [0.0, -0.0], 3: [None, None], 4: [None, 2.0, 3.0, 2.0], 5: [5.0], 6: [nan, None]}
+    ratings = [(1, m, r, t0 + dt.timedelta(hours=i) if m != 2 else None) for m, rs in values.items() for i, r in enumerate(rs)]
+    out = quality.repeat_ratings(spark, write_tables(spark, str(tmp_path), ratings=ratings))
+    assert final_plan(out).count("Exchange hashpartitioning") == 1
+    assert {r.movie_id: (r.n_rows, r.n_values, r.last_rating) for r in out.collect()} == {
+        1: (3, 2, 1.0), 2: (2, 1, 0.0), 3: (2, 0, None), 4: (4, 2, 2.0), 6: (2, 1, None)}
