next_rated_movies: deal ratings out by user once, cut only heavy users into ranges

Symptom: Over 0.05 GB of ratings (3.6 million rows), 192 MB were shuffled and 248 MB read from shuffles.
Evidence: All rows were sent three times before the counts: by user and movie (56 MB), by range (48 MB) and by range and user (50 MB). Finding the range bounds read the first shuffle again. Only users with very many ratings need ranges.
Fix: Users with over a tenth of a partition's average rows keep that path. All other ratings are dealt out by user once, and each user's movies are summed up and ordered there, in partitions half as large as these two steps share a task.
Effect: at 1 GB of input CPU 470 -> 475 s, shuffle 1.80 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 1.33 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 403 -> 268 MB; at 6 GB of input CPU 1594 -> 1308 s, shuffle 10.82 -> 5.71 GB, spill 0.00 -> 0.00 GB, read 2.81 -> 8.00 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 371 -> 375 s, shuffle 1.32 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 1.30 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -7,11 +7,16 @@ the join come straight from a shuffle, which isn't so for an aggregate such as
 current profiles. The smaller side is therefore written as a table first. That
 also tells Spark its size, so a small one is broadcast, and the ratings are
 read only once.
+
+Where several steps need all rows of a key together, dealing the rows out by that
+key once is enough, but a heavy key would then fill one task. ``split_heavy`` sets
+the rows of such keys apart, for steps that spread them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelstats.session import fresh_dir
 
@@ -26,3 +31,20 @@ def written(df: DataFrame, name: str, file_rows: int = 0) -> DataFrame:
 def join_written(large: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """The rows of ``large.join(small, key, how)``, with ``small`` written as a table first."""
     return large.join(written(small, "join-side"), key, how)
+
+
+#: A key is heavy if it holds more than this part of the rows that a partition gets on average.
+HEAVY_PART = 0.1
+
+
+def split_heavy(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``df`` in two parts: those of keys with few rows, null included, and those of heavy keys.
+
+    A partition has room for at most ``1 / HEAVY_PART`` heavy keys, so their table
+    grows with the number of partitions only and is broadcast.
+    """
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("n_rows"))
+    most = counts.select(F.sum("n_rows") * F.lit(HEAVY_PART / partitions)).scalar()
+    heavy = F.broadcast(written(counts.filter(F.col("n_rows") > most).select(key), "heavy-keys"))
+    return df.join(heavy, key, "left_anti"), df.join(heavy, key, "left_semi")

@@ -9,7 +9,7 @@ from reelstats.functions.text import title_key
 from reelstats.operators.cohort import rated
 from reelstats.operators.groups import smallest_linked
 from reelstats.operators.ranking import range_partitions, top_k_per_group
-from reelstats.operators.skew import join_written, written
+from reelstats.operators.skew import join_written, split_heavy, written
 from reelstats.sources.tables import read_movies, read_ratings
 
 
@@ -71,11 +71,25 @@ def successors(rows: DataFrame, key: str, order: list[str], value: str) -> DataF
             .filter(F.col(f"next_{value}").isNotNull()))
 
 
+def _first_times(ratings: DataFrame) -> DataFrame:
+    return ratings.groupBy("user_id", "movie_id").agg(F.min("ts").alias("first_ts"))
+
+
 def next_rated_movies(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """For every movie, the k movies that most users rate right after it."""
+    """For every movie, the k movies that most users rate right after it.
+
+    Ratings are dealt out by user once; each user's movies are then summed up and
+    put in order where they are. Only heavy users are cut into ranges.
+    """
     timed = rated(read_ratings(spark, folder)).filter("ts IS NOT NULL")
-    firsts = timed.groupBy("user_id", "movie_id").agg(F.min("ts").alias("first_ts"))
-    pairs = successors(firsts, "user_id", ["first_ts", "movie_id"], "movie_id")
+    few, many = split_heavy(timed, "user_id")
+    order = ["first_ts", "movie_id"]
+    after = F.lead("movie_id").over(Window.partitionBy("user_id").orderBy(*order))
+    # One task now holds its rows for two steps at a time, so it gets half as many.
+    partitions = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    pairs = (_first_times(few.repartition(partitions, "user_id")).select("movie_id", after.alias("next_movie_id"))
+             .filter("next_movie_id IS NOT NULL")
+             .unionByName(successors(_first_times(many), "user_id", order, "movie_id")))
     counts = pairs.groupBy("movie_id", "next_movie_id").agg(F.count("*").alias("n_users"))
     best = top_k_per_group(counts, ["movie_id"], k, [F.desc("n_users"), F.asc("next_movie_id")])
     return best.select("movie_id", F.col("rank").cast("int").alias("rank"), "next_movie_id", "n_users")

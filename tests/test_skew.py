@@ -10,7 +10,8 @@ import random
 
 import pytest
 
-from reelstats.plans import cohort, quality, stats, trends
+from reelstats.operators.skew import split_heavy
+from reelstats.plans import cohort, films, quality, stats, trends
 from tests.helpers import write_tables
 from tests.oracle import assert_same, duck
 
@@ -65,6 +66,7 @@ def skew_settings(spark):
     (stats.user_rating_bias, stats.USER_RATING_BIAS_SQL),
     (trends.rater_retention, trends.RATER_RETENTION_SQL),
     (quality.repeat_ratings, quality.REPEAT_RATINGS_SQL),
+    (films.next_rated_movies, films.NEXT_RATED_MOVIES_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_exact_under_heavy_keys(spark, skewed, skew_settings, query, sql):
     assert_same(query(spark, skewed), duck(skewed), sql)
@@ -82,6 +84,22 @@ def test_flagship_reads_ratings_once(spark, skewed):
         assert sum("rating#" in line for line in plan.splitlines() if "Relation [" in line) == 1
 
 
+def test_rows_of_heavy_keys_are_set_apart(spark):
+    rows = [(1, i) for i in range(300)] + [(None, i) for i in range(300)] + [(2 + i % 200, i) for i in range(400)]
+    few, many = split_heavy(spark.createDataFrame(rows, "k long, v long"), "k")
+    assert sorted(map(tuple, many.collect())) == rows[:300]
+    assert sorted(map(tuple, few.collect()), key=str) == sorted(rows[300:], key=str)
+    assert [part.count() for part in split_heavy(spark.createDataFrame([], "k long, v long"), "k")] == [0, 0]
+
+
+@pytest.fixture
+def light(spark, tmp_path):
+    """Ratings of 300 users with four rows each, so that no user is heavy."""
+    t0 = dt.datetime(2020, 1, 1)
+    ratings = [(u, m, float(1 + (u + i) % 5), t0 + dt.timedelta(hours=i)) for u in range(300) for i, m in enumerate((7, u % 9, 7, 20))]
+    return write_tables(spark, str(tmp_path), ratings=ratings)
+
+
 def final_plan(df) -> str:
     df.collect()
     return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
@@ -95,3 +113,10 @@ def test_repeats_are_found_after_one_shuffle(spark, tmp_path):
     assert final_plan(out).count("Exchange hashpartitioning") == 1
     assert {r.movie_id: (r.n_rows, r.n_values, r.last_rating) for r in out.collect()} == {
         1: (3, 2, 1.0), 2: (2, 1, 0.0), 3: (2, 0, None), 4: (4, 2, 2.0), 6: (2, 1, None)}
+
+
+def test_movies_of_light_users_follow_each_other_after_one_shuffle(spark, light):
+    out = films.next_rated_movies(spark, light)
+    plan = final_plan(out)
+    assert plan.count("Exchange hashpartitioning(user_id") == 1 and "hashpartitioning(_pid" not in plan
+    assert_same(out, duck(light), films.NEXT_RATED_MOVIES_SQL)
